@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kessler.session import checkpoint_root
+
 CHECKPOINT_EVERY = 1
 
 
@@ -22,6 +24,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     Raises if labels still change after ``max_rounds`` rounds rather than
     returning partial components.
     """
+    checkpoint_root(edges.sparkSession)
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
