@@ -100,20 +100,96 @@ def check_active_count_stable(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.active_count_stable(TableSet(spark, tables_dir).gp_snapshots)
 
 
-def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every table and snapshot check in one report (see :func:`quality.publish_allowed`)."""
+def quality_report(tables: dict[str, DataFrame], gp_snapshots: DataFrame, satcat_snapshots: DataFrame) -> DataFrame:
+    """Every table check over the named warehouse tables present, plus the snapshot checks."""
+    t = tables
+    ek, pk = quality.element_key(), quality.pair_key()
+    checks: dict[str, DataFrame] = {}
+    keyed = {n: t[n] for n in ("build_catalogue_latest", "build_object_dimension") if n in t}
+    if keyed:
+        checks["unique_keys"] = quality.unique_keys(keyed)
+    nn = [
+        (n, t[n], c)
+        for n, c in [
+            ("build_catalogue_latest", "norad_cat_id"),
+            ("build_object_dimension", "norad_cat_id"),
+            ("build_element_sets", "norad_cat_id"),
+            ("build_element_sets", "epoch"),
+            ("build_object_history", "valid_from"),
+            ("detect_manoeuvres", "change_type"),
+        ]
+        if n in t
+    ]
+    if nn:
+        checks["not_null"] = quality.not_null(nn)
+    av = [
+        (n, t[n], c, v)
+        for n, c, v in [
+            ("build_catalogue_latest", "object_type", OBJECT_TYPES),
+            ("build_object_dimension", "orbit_regime", REGIMES),
+            ("detect_manoeuvres", "change_type", elements.CHANGE_TYPES),
+        ]
+        if n in t
+    ]
+    if av:
+        checks["accepted_values"] = quality.accepted_values(av)
+    vr = []
+    if "build_element_sets" in t:
+        s = t["build_element_sets"]
+        vr += [
+            ("build_element_sets", s, ek, "eccentricity", 0.0, 0.9999),
+            ("build_element_sets", s, ek, "inclination", 0.0, 180.0),
+            ("build_element_sets", s, ek, "mean_motion", 0.05, 17.5),
+            ("build_element_sets", s, ek, "perigee_km", -200.0, 500000.0),
+        ]
+    if "name_close_approaches" in t:
+        a = t["name_close_approaches"]
+        vr += [
+            ("name_close_approaches", a, pk, "miss_km", 0.0, 50.0),
+            ("name_close_approaches", a, pk, "relative_speed_kms", 0.0, 22.0),
+        ]
+    if vr:
+        checks["value_ranges"] = quality.value_ranges(vr)
+    uc = [
+        (n, t[n], k)
+        for n, k in [
+            ("build_catalogue_changes", ["norad_cat_id", "snapshot_date"]),
+            ("build_object_history", ["norad_cat_id", "version"]),
+            ("build_object_history", ["norad_cat_id", "valid_from"]),
+            ("build_element_sets", ["norad_cat_id", "epoch"]),
+            ("build_orbit_population", ["snapshot_date", "object_type", "orbit_regime"]),
+        ]
+        if n in t
+    ]
+    if uc:
+        checks["unique_combinations"] = quality.unique_combinations(uc)
+    if "build_object_history" in t:
+        checks["history_contiguous"] = quality.history_contiguous(t["build_object_history"])
+    if "build_element_sets" in t:
+        checks["perigee_below_apogee"] = quality.perigee_below_apogee(t["build_element_sets"])
     return quality.check_report(
+        checks,
         {
-            "unique_keys": check_unique_keys(spark, tables_dir),
-            "not_null": check_not_null(spark, tables_dir),
-            "accepted_values": check_accepted_values(spark, tables_dir),
-            "value_ranges": check_value_ranges(spark, tables_dir),
-            "unique_combinations": check_unique_combinations(spark, tables_dir),
-            "history_contiguous": check_history_contiguous(spark, tables_dir),
-            "perigee_below_apogee": check_perigee_below_apogee(spark, tables_dir),
-        },
-        {
-            "catalogue_complete": (check_catalogue_complete(spark, tables_dir), "error"),
-            "active_count_stable": (check_active_count_stable(spark, tables_dir), "warn"),
+            "catalogue_complete": (quality.catalogue_complete(satcat_snapshots), "error"),
+            "active_count_stable": (quality.active_count_stable(gp_snapshots), "warn"),
         },
     )
+
+
+def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table and snapshot check in one report (see :func:`quality.publish_allowed`).
+
+    Each table is built once in the plan and shared by all checks that read it.
+    """
+    t = TableSet(spark, tables_dir)
+    tables = {
+        "build_catalogue_latest": warehouse.catalogue_latest(spark, tables_dir),
+        "build_object_dimension": warehouse.object_dimension(spark, tables_dir),
+        "build_element_sets": warehouse.element_sets(spark, tables_dir),
+        "build_catalogue_changes": warehouse.catalogue_changes(spark, tables_dir),
+        "build_object_history": warehouse.object_history(spark, tables_dir),
+        "build_orbit_population": warehouse.orbit_population(spark, tables_dir),
+        "detect_manoeuvres": warehouse.manoeuvres(spark, tables_dir),
+        "name_close_approaches": screening_jobs.name_close_approaches(spark, tables_dir),
+    }
+    return quality_report(tables, t.gp_snapshots, t.satcat_snapshots)
