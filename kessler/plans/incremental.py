@@ -83,27 +83,46 @@ def merge_element_batch(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
     return elements.merge_sightings(prior.unionByName(batch))
 
 
-def refresh_element_sets(spark: SparkSession, path: str, gp_snapshots: DataFrame) -> int:
-    """Upsert the stored element sets from newer snapshots; returns the rows merged."""
-    stored = read_element_sets(spark, path)
-    high = stored.agg(F.max("last_seen_at").alias("h"))
-    batch_rows = new_snapshots(gp_snapshots.crossJoin(F.broadcast(high)), F.col("h")).drop("h")
+def upsert_element_rows(spark: SparkSession, path: str, batch_rows: DataFrame) -> int:
+    """Merge snapshot rows into the stored element sets; returns the keys merged.
+
+    Only the epoch days holding touched keys are read (partition pruning on
+    the few touched days) and rewritten; a missing table is created.
+    """
+    batch_rows = batch_rows.checkpoint()
+    days = [r[0] for r in batch_rows.select(utc_date("epoch").alias("d")).distinct().collect()]
+    if not days:
+        return 0
+    exists = _exists(spark, path)
+    if exists:
+        stored_days = spark.read.parquet(path).where(F.col(ELEMENT_PARTITION).isin(days))
+    else:
+        stored_days = None
+    stored = (
+        stored_days.select(*elements.COLUMNS)
+        if stored_days is not None
+        else spark.createDataFrame([], elements.build_element_sets(batch_rows).schema)
+    )
     merged = merge_element_batch(stored, batch_rows).withColumn(ELEMENT_PARTITION, utc_date("epoch"))
     merged = merged.checkpoint()
     n = merged.count()
-    if n == 0:
-        return 0
-    days = merged.select(ELEMENT_PARTITION).distinct()
-    kept = (
-        spark.read.parquet(path)
-        .join(F.broadcast(days), ELEMENT_PARTITION, "left_semi")
-        .join(merged.select(*elements.KEY), elements.KEY, "left_anti")
-    )
-    rewrite = kept.select(*elements.COLUMNS, ELEMENT_PARTITION).unionByName(merged).checkpoint()
+    if stored_days is not None:
+        kept = stored_days.join(merged.select(*elements.KEY), elements.KEY, "left_anti")
+        rewrite = kept.select(*elements.COLUMNS, ELEMENT_PARTITION).unionByName(merged).checkpoint()
+    else:
+        rewrite = merged
     _overwrite_partitions(rewrite, path, ELEMENT_PARTITION)
     return n
 
 
+def refresh_element_sets(spark: SparkSession, path: str, gp_snapshots: DataFrame) -> int:
+    """Upsert the stored element sets from snapshots after its newest sighting."""
+    high = spark.read.parquet(path).agg(F.max("last_seen_at")).first()[0]
+    h = F.lit(high) if high is not None else None
+    batch_rows = new_snapshots(gp_snapshots, h if h is not None else F.lit(None).cast("timestamp"))
+    return upsert_element_rows(spark, path, batch_rows)
+
+
 def merge_element_sets(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Element sets built from snapshots before ``cutoff``, then refreshed with the rest."""
     gp = TableSet(spark, tables_dir).gp_snapshots
