@@ -45,3 +45,21 @@ class TableSet:
         if name in TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table folder (or a single Parquet file) as a file stream with its declared schema.
+
+    A single file is streamed through a glob that matches only that file,
+    since a file stream watches folders.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    source = path
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        source = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
