@@ -120,7 +120,9 @@ def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
         F.col("norad_cat_id").alias("p_id"),
         *[F.col(c).alias(f"p_{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
     )
-    j = home.join(probe, ["step", "cell"]).where(
+    # Both sides grow with objects x steps, so never broadcast: a sort-merge
+    # join spills and lets adaptive execution split crowded cells.
+    j = home.join(probe.hint("merge"), ["step", "cell"]).where(
         ~F.col("same_cell") | (F.col("h_id") < F.col("p_id"))
     )
     h_first = F.col("h_id") < F.col("p_id")
