@@ -6,13 +6,14 @@ that move together, and keep each pair's closest hit.
 
 Candidate search. A pair can only come within the threshold during a step if
 it is within ``R = threshold + speed_bound * step / 2`` at the step's instant.
-Space is cut into cubes of side ``R``; any pair within ``R`` lies in the same
+Space is cut into cubes of side ``2R``; any pair within ``R`` lies in the same
 or in adjacent cubes. Each state is joined on ``(step, cube)`` against the
-states of its own cube and of the 13 "forward" neighbours (half of the 26),
-so every unordered pair meets exactly once: same-cube pairs keep only
-``a < b``, and of two adjacent cubes only one sees the other as forward. The
-join is a plain equi-join planned by Catalyst (sort-merge with adaptive skew
-splitting for crowded cubes); no Cartesian product is formed.
+states of its own cube and of those "forward" neighbours (half of the 26)
+whose shared faces are within ``R`` of it, so every unordered pair meets
+exactly once: same-cube pairs keep only ``a < b``, and of two adjacent cubes
+only one sees the other as forward. The join is a plain equi-join planned by
+Catalyst (sort-merge with adaptive skew splitting for crowded cubes); no
+Cartesian product is formed.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ BLOCK_STEPS = 90
 _CUBE_BITS = 21
 _CUBE_BIAS = 1 << (_CUBE_BITS - 1)
 
+# Cube side as a multiple of the search radius. With cubes twice the radius a
+# state can only reach the neighbour cubes on its near side of each axis, so
+# it is copied to about 4.5 of the 14 candidate cubes instead of all 14.
+CUBE_FACTOR = 2.0
+
 # Own cube and the 13 neighbours that are lexicographically after it.
 FORWARD_OFFSETS = [(0, 0, 0)] + [
     o for o in itertools.product((-1, 0, 1), repeat=3) if o > (0, 0, 0)
@@ -93,12 +99,12 @@ def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
     Output columns: ``step, t, norad_a, norad_b`` and ``ax..avz``, ``bx..bvz``
     (``norad_a < norad_b``).
     """
-    r = F.lit(float(radius_km))
+    r = float(radius_km)
+    side = F.lit(CUBE_FACTOR * r)
+    reach = F.lit(r * (1.0 + 1e-9))
     cube = states.select(
         "norad_cat_id", "step", "t", "x", "y", "z", "vx", "vy", "vz",
-        F.floor(F.col("x") / r).alias("cx"),
-        F.floor(F.col("y") / r).alias("cy"),
-        F.floor(F.col("z") / r).alias("cz"),
+        *[F.floor(F.col(a) / side).alias(f"c{a}") for a in ("x", "y", "z")],
     )
     home = cube.select(
         "step",
@@ -111,14 +117,29 @@ def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
         *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
           for dx, dy, dz in FORWARD_OFFSETS]
     )
-    probe = cube.select("*", F.explode(offsets).alias("o")).select(
-        "step",
-        _pack(F.col("cx") + F.col("o.dx"), F.col("cy") + F.col("o.dy"), F.col("cz") + F.col("o.dz")).alias(
-            "cell"
-        ),
-        ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("same_cell"),
-        F.col("norad_cat_id").alias("p_id"),
-        *[F.col(c).alias(f"p_{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
+
+    def within_reach(a: str) -> Column:
+        # A neighbour cube along axis ``a`` can hold a partner only if the
+        # state lies within the search radius of the face they share.
+        d, lo = F.col(f"o.d{a}"), F.col(f"c{a}") * side
+        return (
+            (d == 0)
+            | ((d == 1) & (lo + side - F.col(a) <= reach))
+            | ((d == -1) & (F.col(a) - lo <= reach))
+        )
+
+    probe = (
+        cube.select("*", F.explode(offsets).alias("o"))
+        .where(within_reach("x") & within_reach("y") & within_reach("z"))
+        .select(
+            "step",
+            _pack(F.col("cx") + F.col("o.dx"), F.col("cy") + F.col("o.dy"), F.col("cz") + F.col("o.dz")).alias(
+                "cell"
+            ),
+            ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("same_cell"),
+            F.col("norad_cat_id").alias("p_id"),
+            *[F.col(c).alias(f"p_{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
+        )
     )
     # Both sides grow with objects x steps, so never broadcast: a sort-merge
     # join spills and lets adaptive execution split crowded cells.
@@ -127,7 +148,7 @@ def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
     )
     h_first = F.col("h_id") < F.col("p_id")
 
-    def side(first: str, second: str, c: str) -> Column:
+    def pick(first: str, second: str, c: str) -> Column:
         return F.when(h_first, F.col(f"{first}_{c}")).otherwise(F.col(f"{second}_{c}"))
 
     pairs = j.select(
@@ -135,12 +156,12 @@ def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
         "t",
         F.least("h_id", "p_id").alias("norad_a"),
         F.greatest("h_id", "p_id").alias("norad_b"),
-        *[side("h", "p", c).alias(f"a{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
-        *[side("p", "h", c).alias(f"b{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
+        *[pick("h", "p", c).alias(f"a{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
+        *[pick("p", "h", c).alias(f"b{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
     )
     dx, dy, dz = (F.col(f"b{c}") - F.col(f"a{c}") for c in ("x", "y", "z"))
     dist2 = dx * dx + dy * dy + dz * dz
-    return pairs.where(dist2 <= r * r)
+    return pairs.where(dist2 <= F.lit(r * r))
 
 
 def _relative(pairs: DataFrame) -> DataFrame:

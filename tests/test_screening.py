@@ -40,6 +40,11 @@ def test_grid_join_equals_brute_force_on_cell_borders(spark):
             rows.append(_state(norad % 60 + 1, step, base, [rng.uniform(-1, 1) for _ in range(3)]))
         rows.append(_state(1000, step, [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]))
         rows.append(_state(1001, step, [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]))
+        # Exactly one radius apart across cube faces, and diagonally across an edge.
+        rows.append(_state(2000, step, [r, -3 * r, 5.0], [0.0, 0.0, 0.0]))
+        rows.append(_state(2001, step, [2 * r, -3 * r, 5.0], [0.0, 0.0, 0.0]))
+        rows.append(_state(2002, step, [-2 * r + 1.0, 2 * r - 1.0, -7.0], [0.0, 0.0, 0.0]))
+        rows.append(_state(2003, step, [-2 * r - 1.0, 2 * r + 1.0, -7.0], [0.0, 0.0, 0.0]))
     # Keep one row per (object, step).
     uniq = {}
     for row in rows:
@@ -58,7 +63,7 @@ def test_grid_join_equals_brute_force_on_cell_borders(spark):
                 if d <= r:
                     want.add((a[1], a[0], b[0]))
     assert got == want
-    assert (0, 1000, 1001) in got
+    assert (0, 1000, 1001) in got and (1, 2000, 2001) in got and (2, 2002, 2003) in got
 
 
 def test_plan_has_no_cartesian_product(spark):
