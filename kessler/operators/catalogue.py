@@ -116,13 +116,11 @@ def append_changes(stored: DataFrame, satcat: DataFrame, today=DEFAULT_TODAY) ->
     compared with its newest stored hash. Running it again after appending
     finds nothing new.
     """
-    high = stored.agg(F.max("snapshot_date").alias("d"))
+    high = F.coalesce(stored.agg(F.max("snapshot_date")).scalar(), F.lit(EMPTY_LOG_DAY))
     seed = stored.groupBy("norad_cat_id").agg(
         F.max_by("attr_hash", "snapshot_date").alias("prev_hash")
     )
-    batch = hashed_days(satcat, today).crossJoin(F.broadcast(high)).where(
-        F.col("snapshot_date") > F.coalesce(F.col("d"), F.lit(EMPTY_LOG_DAY))
-    ).drop("d")
+    batch = hashed_days(satcat, today).where(F.col("snapshot_date") > high)
     return keep_changes(batch, seed)
 
 

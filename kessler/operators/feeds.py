@@ -111,15 +111,18 @@ def orbit_feed_header(
             )
         ).alias("pairs")
     )
-    doc = snapshot.crossJoin(headline).crossJoin(pairs).select(
+    counts = F.struct(
+        *[headline.select(c).scalar().alias(c) for c in ("in_orbit", "payloads", "debris", "rocket_bodies", "pairs_5km")]
+    )
+    doc = snapshot.select(
         F.to_json(
             F.struct(
                 _utc_seconds("snapshot_at").alias("snapshot_at"),
                 F.col("snapshot_date").cast("string").alias("snapshot_date"),
                 F.array(*[F.lit(f) for f in ORBIT_FEED_FIELDS]).alias("fields"),
                 F.array(*[F.lit(t) for t in TYPE_NAMES]).alias("types"),
-                F.struct("in_orbit", "payloads", "debris", "rocket_bodies", "pairs_5km").alias("counts"),
-                F.coalesce("pairs", F.array()).alias("closest_pairs"),
+                counts.alias("counts"),
+                F.coalesce(pairs.select("pairs").scalar(), F.array()).alias("closest_pairs"),
             ),
             JSON_OPTIONS,
         ).alias("document")
@@ -163,10 +166,7 @@ def statistics_document(
             ["_neg", "_null", "owner"], owners.columns, "owners",
         ),
     ]
-    one = snapshot.select(_utc_seconds("snapshot_at").alias("snapshot_at"))
-    for s in sections:
-        one = one.crossJoin(s)
-    names = [c for c in one.columns]
-    return one.select(
-        F.to_json(F.struct(*[F.col(c) for c in names]), JSON_OPTIONS).alias("document")
-    )
+    fields = [_utc_seconds("snapshot_at").alias("snapshot_at")] + [
+        s.select(s.columns[0]).scalar().alias(s.columns[0]) for s in sections
+    ]
+    return snapshot.select(F.to_json(F.struct(*fields), JSON_OPTIONS).alias("document"))

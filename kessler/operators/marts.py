@@ -90,11 +90,9 @@ def build_reentries(dimension: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("norad_cat_id")
         .agg(F.min("valid_from").alias("first_decay_report"))
     )
-    tracking_start = history.agg(F.min("valid_from").alias("tracking_start"))
+    tracking_start = history.agg(F.min("valid_from")).scalar()
     decayed = dimension.where(F.col("decay_date").isNotNull())
-    j = decayed.join(first_report, "norad_cat_id", "left").crossJoin(
-        F.broadcast(tracking_start)
-    )
+    j = decayed.join(first_report, "norad_cat_id", "left").withColumn("tracking_start", tracking_start)
     reported = F.coalesce("first_decay_report", "catalogue_as_of")
     return j.select(
         "norad_cat_id",

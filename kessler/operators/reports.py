@@ -1,8 +1,8 @@
 """Report views: top-k lists, trailing-week slices, headline figures and estimates.
 
 Trailing windows are anchored on the data (the newest epoch or decay date),
-computed as a one-row aggregate and joined back by broadcast, so the whole
-view stays one lazy plan.
+computed as a scalar subquery over the same plan, so the whole view stays one
+lazy plan.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def _minus_days(ts: Column, days: int) -> Column:
 
 
 def with_anchor(df: DataFrame, source: DataFrame, column: str, name: str = "_anchor") -> DataFrame:
-    """Attach the maximum of ``source[column]`` to every row (one-row broadcast)."""
-    return df.crossJoin(F.broadcast(source.agg(F.max(column).alias(name))))
+    """Attach the maximum of ``source[column]`` to every row (a scalar subquery)."""
+    return df.withColumn(name, source.agg(F.max(column)).scalar())
 
 
 def trailing_manoeuvres(manoeuvres: DataFrame, element_sets: DataFrame) -> DataFrame:
@@ -146,8 +146,7 @@ def headline_counts(dimension: DataFrame, named: DataFrame) -> DataFrame:
         F.count_if(t == "DEB").alias("debris"),
         F.count_if(t == "R/B").alias("rocket_bodies"),
     )
-    pairs = named.agg(F.count("*").alias("pairs_5km"))
-    return counts.crossJoin(pairs)
+    return counts.withColumn("pairs_5km", named.agg(F.count("*")).scalar())
 
 
 def snapshot_time(element_sets: DataFrame) -> DataFrame:
@@ -168,8 +167,8 @@ def manoeuvres_by_owner(manoeuvres: DataFrame, dimension: DataFrame) -> DataFram
 
 def tracking_staleness(dimension: DataFrame, as_of: DataFrame) -> DataFrame:
     """In-orbit objects with their element-set age against ``as_of(snapshot_at)``."""
-    j = dimension.where(F.col("is_in_orbit")).crossJoin(
-        F.broadcast(as_of.select(F.col("snapshot_at").alias("_as_of")))
+    j = dimension.where(F.col("is_in_orbit")).withColumn(
+        "_as_of", as_of.agg(F.max("snapshot_at")).scalar()
     )
     age = days_between("_as_of", "latest_epoch")
     return j.select(

@@ -256,15 +256,16 @@ def screening_summary(
     states: DataFrame, approaches: DataFrame, co_moving: DataFrame, failed: DataFrame
 ) -> DataFrame:
     """One row: screened, skipped, co-moving pairs, approaches, closest miss, fastest pair."""
-    objects = states.agg(F.count_distinct("norad_cat_id").alias("objects"))
-    skipped = failed.agg(F.count("*").alias("skipped"))
-    co = co_moving.agg(F.count("*").alias("co_moving"))
-    appr = approaches.agg(
+    one = approaches.agg(
         F.count("*").alias("approaches"),
         F.min("miss_km").alias("closest_miss_km"),
         F.max("relative_speed_kms").alias("fastest_kms"),
+    ).select(
+        "*",
+        states.agg(F.count_distinct("norad_cat_id")).scalar().alias("objects"),
+        failed.agg(F.count("*")).scalar().alias("skipped"),
+        co_moving.agg(F.count("*")).scalar().alias("co_moving"),
     )
-    one = objects.crossJoin(skipped).crossJoin(co).crossJoin(appr)
     return one.select(
         (F.col("objects") - F.col("skipped")).alias("screened"),
         "skipped",

@@ -138,10 +138,8 @@ def merge_element_sets(spark: SparkSession, tables_dir: str, cutoff: str = DEFAU
 
 def refresh_catalogue_latest(stored: DataFrame, satcat: DataFrame) -> DataFrame:
     """Upsert stored latest rows from catalogue rows after the stored newest snapshot."""
-    high = stored.agg(F.max("snapshot_at").alias("h"))
-    rows = satcat.crossJoin(F.broadcast(high))
-    h = F.coalesce(F.col("h"), utc_timestamp_literal(EPOCH_ALL))
-    batch = rows.where((F.col("snapshot_at") > h) & (F.col("snapshot_date") >= utc_date(h))).drop("h")
+    h = F.coalesce(stored.agg(F.max("snapshot_at")).scalar(), utc_timestamp_literal(EPOCH_ALL))
+    batch = satcat.where((F.col("snapshot_at") > h) & (F.col("snapshot_date") >= utc_date(h)))
     return catalogue.upsert_latest(stored, batch)
 
 
