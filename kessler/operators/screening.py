@@ -356,7 +356,7 @@ timed AS (
   FROM timed
 ), missed AS (
   SELECT step, norad_a, norad_b,
-    make_timestamp(epoch_us(t) + CAST(floor(ts * 1000000) AS BIGINT)) AS tca,
+    timezone('UTC', make_timestamp(epoch_us(t) + CAST(floor(ts * 1000000) AS BIGINT))) AS tca,
     sqrt((rx + wx * ts) * (rx + wx * ts) + (ry + wy * ts) * (ry + wy * ts)
       + (rz + wz * ts) * (rz + wz * ts)) AS miss_km,
     sqrt(ww) AS relative_speed_kms
