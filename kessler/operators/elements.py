@@ -46,6 +46,9 @@ LOWER_MIN_PERIGEE_KM = 300.0
 PLANE_CHANGE_DEG = 0.02
 MAX_GAP_DAYS = 3.0
 
+# Attributes that manoeuvre detection reads from each element set.
+MANOEUVRE_INPUTS = ["object_name", "mean_motion", "eccentricity", "inclination"]
+
 MANOEUVRE_COLUMNS = [
     "norad_cat_id",
     "object_name",
@@ -76,39 +79,62 @@ def with_orbit_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def sightings(gp_snapshots: DataFrame) -> DataFrame:
+def attribute_prefix(needed: list[str] | None) -> list[str]:
+    """The shortest prefix of ``ATTRIBUTES`` holding every needed attribute.
+
+    Carrying a prefix keeps the first-sighting tie-break identical to the full
+    build while shuffling fewer columns.
+    """
+    if needed is None:
+        return list(ATTRIBUTES)
+    last = max([ATTRIBUTES.index(c) for c in needed if c in ATTRIBUTES], default=-1)
+    return ATTRIBUTES[: last + 1]
+
+
+def sightings(gp_snapshots: DataFrame, attributes: list[str] | None = None) -> DataFrame:
     """Snapshot rows as sightings: each is first and last seen at its snapshot."""
+    attrs = ATTRIBUTES if attributes is None else attributes
     return gp_snapshots.select(
         *KEY,
-        *ATTRIBUTES,
+        *attrs,
         "source_group",
         F.col("snapshot_at").alias("first_seen_at"),
         F.col("snapshot_at").alias("last_seen_at"),
     )
 
 
-def merge_sightings(rows: DataFrame) -> DataFrame:
+def merge_sightings(rows: DataFrame, attributes: list[str] | None = None) -> DataFrame:
     """One row per (object, epoch) from sightings or stored element sets.
 
     The earliest sighting (then the smallest group) gives the attributes; the
     seen-span is the union of all spans. ``min`` over a struct is a mergeable
     aggregate, so each map task folds its re-sent copies before the shuffle.
     """
-    first = F.min(F.struct("first_seen_at", "source_group", *ATTRIBUTES)).alias("_first")
+    attrs = ATTRIBUTES if attributes is None else attributes
+    first = F.min(F.struct("first_seen_at", "source_group", *attrs)).alias("_first")
     agg = rows.groupBy(*KEY).agg(first, F.max("last_seen_at").alias("last_seen_at"))
     flat = agg.select(
         *KEY,
-        *[F.col(f"_first.{c}").alias(c) for c in ATTRIBUTES],
+        *[F.col(f"_first.{c}").alias(c) for c in attrs],
         F.col("_first.source_group").alias("source_group"),
         F.col("_first.first_seen_at").alias("first_seen_at"),
         "last_seen_at",
     )
-    return with_orbit_columns(flat).select(*COLUMNS)
+    if attributes is None:
+        return with_orbit_columns(flat).select(*COLUMNS)
+    if "mean_motion" in attrs and "eccentricity" in attrs:
+        flat = with_orbit_columns(flat)
+    return flat
+
 
+def build_element_sets(gp_snapshots: DataFrame, needed: list[str] | None = None) -> DataFrame:
+    """Distinct element sets with first and last sighting, orbit size and regime.
 
-def build_element_sets(gp_snapshots: DataFrame) -> DataFrame:
-    """Distinct element sets with first and last sighting, orbit size and regime."""
-    return merge_sightings(sightings(gp_snapshots))
+    ``needed`` narrows the carried attributes (see :func:`attribute_prefix`);
+    by default every column is built.
+    """
+    attrs = None if needed is None else attribute_prefix(needed)
+    return merge_sightings(sightings(gp_snapshots, attrs), attrs)
 
 
 def latest_element_sets(element_sets: DataFrame) -> DataFrame:

@@ -33,7 +33,11 @@ def with_anchor(df: DataFrame, source: DataFrame, column: str, name: str = "_anc
 
 
 def trailing_manoeuvres(manoeuvres: DataFrame, element_sets: DataFrame) -> DataFrame:
-    """Manoeuvres with epoch in the week ending at the newest element-set epoch."""
+    """Manoeuvres with epoch in the week ending at the newest element-set epoch.
+
+    Only ``max(epoch)`` of ``element_sets`` is read, so the raw snapshot table
+    (same epochs) serves as well.
+    """
     j = with_anchor(manoeuvres, element_sets, "epoch")
     return j.where(F.col("epoch") >= _minus_days(F.col("_anchor"), TRAILING_DAYS)).drop("_anchor")
 
@@ -149,10 +153,14 @@ def headline_counts(dimension: DataFrame, named: DataFrame) -> DataFrame:
     return counts.withColumn("pairs_5km", named.agg(F.count("*")).scalar())
 
 
-def snapshot_time(element_sets: DataFrame) -> DataFrame:
-    """The newest sighting, or the current time when there is none."""
-    t = F.coalesce(F.max("last_seen_at"), F.current_timestamp())
-    one = element_sets.agg(t.alias("snapshot_at"))
+def snapshot_time(sightings: DataFrame, column: str = "last_seen_at") -> DataFrame:
+    """The newest sighting, or the current time when there is none.
+
+    Equal over element sets (``last_seen_at``) and over the raw snapshots
+    (``snapshot_at``); the latter needs only one pruned column.
+    """
+    t = F.coalesce(F.max(column), F.current_timestamp())
+    one = sightings.agg(t.alias("snapshot_at"))
     return one.select("snapshot_at", utc_date("snapshot_at").alias("snapshot_date"))
 
 

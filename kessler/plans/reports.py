@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kessler.functions.time import utc_timestamp_literal
-from kessler.operators import reports
+from kessler.operators import elements, reports
 from kessler.plans import screening as screening_jobs
 from kessler.plans import warehouse
 from kessler.sources.tables import TableSet
@@ -31,7 +31,7 @@ def lowest_perigees(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFr
 def largest_manoeuvres(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
     """The trailing week's largest orbit changes."""
     return reports.largest_manoeuvres(
-        warehouse.manoeuvres(spark, tables_dir), warehouse.element_sets(spark, tables_dir), k
+        warehouse.manoeuvres(spark, tables_dir), TableSet(spark, tables_dir).gp_snapshots, k
     )
 
 
@@ -55,7 +55,7 @@ def manoeuvres_this_week(spark: SparkSession, tables_dir: str, now: str = DEFAUL
 def manoeuvres_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trailing week's manoeuvres counted by type."""
     return reports.manoeuvres_by_type(
-        warehouse.manoeuvres(spark, tables_dir), warehouse.element_sets(spark, tables_dir)
+        warehouse.manoeuvres(spark, tables_dir), TableSet(spark, tables_dir).gp_snapshots
     )
 
 
@@ -69,7 +69,7 @@ def headline_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The time the published data describes."""
-    return reports.snapshot_time(warehouse.element_sets(spark, tables_dir))
+    return reports.snapshot_time(TableSet(spark, tables_dir).gp_snapshots, "snapshot_at")
 
 
 def manoeuvres_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +98,7 @@ def approx_objects_seen_per_day(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_update_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th-percentile hours between element sets per object type."""
+    gp = TableSet(spark, tables_dir).gp_snapshots
     return reports.approx_update_gap_quantiles(
-        warehouse.element_sets(spark, tables_dir), warehouse.object_dimension(spark, tables_dir)
+        elements.build_element_sets(gp, needed=[]), warehouse.object_dimension(spark, tables_dir)
     )

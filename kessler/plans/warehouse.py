@@ -32,7 +32,8 @@ def element_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manoeuvres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raises, lowerings and plane changes between consecutive element sets."""
-    return elements.detect_manoeuvres(element_sets(spark, tables_dir))
+    gp = _tables(spark, tables_dir).gp_snapshots
+    return elements.detect_manoeuvres(elements.build_element_sets(gp, elements.MANOEUVRE_INPUTS))
 
 
 def catalogue_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,10 @@ def test_first_sighting_wins_and_span(spark):
     assert latest.count() == 1
     assert set(elements.build_element_sets(gp).columns) == set(elements.COLUMNS)
     assert gp.select(F.count("*")).first()[0] == 4
+
+
+def test_manoeuvre_job_with_narrow_sets_matches_sql(spark, sf_mid, odd_dir):
+    from kessler.plans import warehouse
+
+    for d in (sf_mid, odd_dir):
+        assert_same_rows(warehouse.manoeuvres(spark, d), duck(d), elements.MANOEUVRES_SQL)
