@@ -246,3 +246,10 @@ WITH history AS ({history_sql(today)})
 SELECT version, object_name, owner, ops_status_code, decay_date, valid_from, valid_to
 FROM history WHERE norad_cat_id = {int(norad_cat_id)} ORDER BY version
 """
+
+
+# Statements with the warehouse defaults.
+CHANGES_SQL = changes_sql()
+HISTORY_SQL = history_sql()
+AS_OF_SQL = as_of_sql(dt.date(2026, 10, 20))
+HISTORY_LOOKUP_SQL = history_lookup_sql(48213)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kessler.functions.orbit import round_half_away, type_code
 from kessler.functions.time import utc_iso_micros
+from kessler.operators import elements, marts
 
 OMM_COLUMNS = [
     "NORAD_CAT_ID",
@@ -170,3 +171,45 @@ def statistics_document(
         s.select(s.columns[0]).scalar().alias(s.columns[0]) for s in sections
     ]
     return snapshot.select(F.to_json(F.struct(*fields), JSON_OPTIONS).alias("document"))
+
+
+def _latest_sets_sql(element_sets_sql: str) -> str:
+    return f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY norad_cat_id ORDER BY epoch DESC) AS rn
+  FROM ({element_sets_sql}) AS e) WHERE rn = 1
+"""
+
+
+def omm_projection_sql(element_sets_sql: str) -> str:
+    """DuckDB statement of the orbit-message projection."""
+    return f"""
+SELECT norad_cat_id AS NORAD_CAT_ID, object_name AS OBJECT_NAME, object_id AS OBJECT_ID,
+  strftime(timezone('UTC', epoch), '%Y-%m-%dT%H:%M:%S.%f') AS EPOCH,
+  mean_motion AS MEAN_MOTION, eccentricity AS ECCENTRICITY, inclination AS INCLINATION,
+  ra_of_asc_node AS RA_OF_ASC_NODE, arg_of_pericenter AS ARG_OF_PERICENTER, mean_anomaly AS MEAN_ANOMALY,
+  ephemeris_type AS EPHEMERIS_TYPE, classification_type AS CLASSIFICATION_TYPE,
+  element_set_no AS ELEMENT_SET_NO, rev_at_epoch AS REV_AT_EPOCH, bstar AS BSTAR,
+  mean_motion_dot AS MEAN_MOTION_DOT, mean_motion_ddot AS MEAN_MOTION_DDOT
+FROM ({_latest_sets_sql(element_sets_sql)}) AS l
+"""
+
+
+def orbit_feed_sql(element_sets_sql: str, dimension_sql: str) -> str:
+    """DuckDB statement of the orbit feed rows."""
+    return f"""
+SELECT l.norad_cat_id AS norad, l.object_name AS name, epoch_us(l.epoch) // 1000 AS epoch_ms,
+  round(l.mean_motion, 8) AS mean_motion, round(l.eccentricity, 7) AS ecc,
+  round(l.inclination, 4) AS incl, round(l.ra_of_asc_node, 4) AS raan,
+  round(l.arg_of_pericenter, 4) AS argp, round(l.mean_anomaly, 4) AS mean_anomaly,
+  CAST(printf('%.4e', l.bstar) AS DOUBLE) AS bstar,
+  CAST(CASE d.object_type WHEN 'PAY' THEN 0 WHEN 'DEB' THEN 1 WHEN 'R/B' THEN 2 ELSE 3 END AS INTEGER) AS type,
+  d.owner
+FROM ({_latest_sets_sql(element_sets_sql)}) AS l
+LEFT JOIN ({dimension_sql}) AS d ON d.norad_cat_id = l.norad_cat_id
+WHERE l.mean_motion > 0 ORDER BY norad
+"""
+
+
+# Statements with the warehouse defaults.
+OMM_PROJECTION_SQL = omm_projection_sql(elements.ELEMENT_SETS_SQL)
+ORBIT_FEED_SQL = orbit_feed_sql(elements.ELEMENT_SETS_SQL, marts.DIMENSION_SQL)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kessler.functions import orbit
-from kessler.operators import catalogue
+from kessler.operators import catalogue, elements
 from kessler.operators.catalogue import DEFAULT_TODAY
 
 DIMENSION_COLUMNS = [
@@ -315,3 +315,13 @@ SELECT snapshot_date, object_type, orbit_regime, objects,
   lag(objects) OVER w AS previous, objects - lag(objects) OVER w AS change
 FROM pop WINDOW w AS (PARTITION BY object_type, orbit_regime ORDER BY snapshot_date)
 """
+
+
+# Statements with the warehouse defaults.
+DIMENSION_SQL = dimension_sql(elements.ELEMENT_SETS_SQL)
+REENTRIES_SQL = reentries_sql(elements.ELEMENT_SETS_SQL)
+REENTRY_WATCH_SQL = reentry_watch_sql(elements.ELEMENT_SETS_SQL)
+POPULATION_SQL = population_sql()
+POPULATION_CHANGE_SQL = population_change_sql()
+LAUNCHES_SQL = launches_sql(elements.ELEMENT_SETS_SQL)
+OWNERS_SQL = owners_sql(elements.ELEMENT_SETS_SQL)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kessler.functions.time import utc_iso_micros
+from kessler.operators import catalogue, elements
 
 PERIGEE_TOLERANCE_KM = 0.001
 MIN_CATALOGUE_ROWS = 60_000
@@ -209,3 +210,43 @@ def publish_allowed(report: DataFrame) -> bool:
     """True when every error-severity check passed (warnings do not block)."""
     blocking = report.where((F.col("severity") == "error") & ~F.col("passed")).limit(1).count()
     return blocking == 0
+
+
+# DuckDB statements of the checks, over the table statements they read.
+def perigee_below_apogee_sql(element_sets_sql: str) -> str:
+    return f"""
+SELECT norad_cat_id, epoch, perigee_km, apogee_km FROM ({element_sets_sql}) AS e
+WHERE perigee_km > apogee_km + 0.001
+"""
+
+
+def history_contiguous_sql(history_sql: str) -> str:
+    return f"""
+WITH h AS ({history_sql})
+SELECT a.norad_cat_id, a.version, a.valid_to, b.valid_from AS next_valid_from
+FROM h AS a JOIN h AS b ON a.norad_cat_id = b.norad_cat_id AND b.version = a.version + 1
+WHERE a.valid_to IS DISTINCT FROM b.valid_from
+"""
+
+
+CATALOGUE_COMPLETE_SQL = """
+WITH n AS (SELECT max(snapshot_at) AS s FROM satcat_snapshots)
+SELECT n.s AS snapshot_at, (SELECT count(*) FROM satcat_snapshots WHERE snapshot_at = n.s) AS rows,
+  (SELECT count(*) FROM satcat_snapshots WHERE snapshot_at = n.s) >= 60000 AS passed
+FROM n
+"""
+
+ACTIVE_COUNT_STABLE_SQL = """
+WITH c AS (
+  SELECT snapshot_at, count(*) AS n FROM gp_snapshots WHERE source_group = 'active' GROUP BY 1
+), t AS (SELECT * FROM c ORDER BY snapshot_at DESC LIMIT 2),
+p AS (SELECT count(*) AS k, arg_max(n, snapshot_at) AS latest, arg_min(n, snapshot_at) AS previous FROM t)
+SELECT CASE WHEN k = 2 THEN previous END AS previous, CASE WHEN k = 2 THEN latest END AS latest,
+  CASE WHEN k = 2 AND previous <> 0 THEN round(100.0 * (latest - previous) / previous, 2) END AS change_pct,
+  CASE WHEN k = 2 AND previous <> 0 THEN 100.0 * (latest - previous) / previous > -10 ELSE true END AS passed
+FROM p
+"""
+
+
+PERIGEE_BELOW_APOGEE_SQL = perigee_below_apogee_sql(elements.ELEMENT_SETS_SQL)
+HISTORY_CONTIGUOUS_SQL = history_contiguous_sql(catalogue.HISTORY_SQL)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kessler.functions.orbit import round_half_away, round_half_up
 from kessler.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, days_between, utc_date
+from kessler.operators import elements, marts, screening
 from kessler.operators.sequence import with_previous
 
 TRAILING_DAYS = 7
@@ -261,3 +262,132 @@ def approx_update_gap_quantiles(element_sets: DataFrame, dimension: DataFrame) -
     return agg.select(
         "object_type", "gaps", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours")
     )
+
+
+# DuckDB statements of the report views, composed from the table statements.
+WEEK_US = 7 * MICROS_PER_DAY
+
+
+def trailing_manoeuvres_sql() -> str:
+    return f"""
+SELECT * FROM ({elements.MANOEUVRES_SQL}) AS m
+WHERE epoch_us(epoch) >= (SELECT epoch_us(max(epoch)) FROM gp_snapshots) - {WEEK_US}
+"""
+
+
+def manoeuvres_by_type_sql() -> str:
+    return f"SELECT change_type, count(*) AS n FROM ({trailing_manoeuvres_sql()}) AS w GROUP BY 1"
+
+
+def largest_manoeuvres_sql(k: int = 12) -> str:
+    return f"""
+SELECT norad_cat_id AS norad, object_name AS name, change_type,
+  round(delta_semi_major_axis_km, 2) AS delta_km, round(perigee_km) AS perigee_km,
+  epoch_us(epoch) // 1000 AS epoch_ms
+FROM ({trailing_manoeuvres_sql()}) AS w
+ORDER BY abs(delta_semi_major_axis_km) DESC NULLS LAST, norad_cat_id, epoch LIMIT {int(k)}
+"""
+
+
+def manoeuvres_this_week_sql(now: str = "2026-11-05 00:00:00") -> str:
+    return f"""
+SELECT norad_cat_id, object_name, change_type, round(delta_semi_major_axis_km, 2) AS km, epoch
+FROM ({elements.MANOEUVRES_SQL}) AS m
+WHERE epoch_us(epoch) >= epoch_us(TIMESTAMPTZ '{now}+00') - {WEEK_US}
+ORDER BY epoch DESC, norad_cat_id
+"""
+
+
+def top_owners_sql(k: int = 10) -> str:
+    return f"""
+SELECT * FROM ({marts.owners_sql(elements.ELEMENT_SETS_SQL)}) AS o
+ORDER BY objects DESC, owner NULLS LAST LIMIT {int(k)}
+"""
+
+
+def launch_series_sql() -> str:
+    return f"""
+SELECT launch_year AS year, launches, payloads, starlink_payloads
+FROM ({marts.launches_sql(elements.ELEMENT_SETS_SQL)}) AS l WHERE launch_year >= 1957 ORDER BY year
+"""
+
+
+def lowest_perigees_sql(k: int = 25) -> str:
+    return f"""
+SELECT norad_cat_id AS norad, object_name AS name, object_type AS type, owner,
+  round(perigee_km) AS perigee_km, round(apogee_km) AS apogee_km
+FROM ({marts.reentry_watch_sql(elements.ELEMENT_SETS_SQL)}) AS w
+ORDER BY round(perigee_km), norad_cat_id LIMIT {int(k)}
+"""
+
+
+def recent_reentries_sql(k: int = 40) -> str:
+    return f"""
+WITH r AS ({marts.reentries_sql(elements.ELEMENT_SETS_SQL)})
+SELECT norad_cat_id AS norad, object_name AS name, object_type AS type, owner,
+  strftime(decay_date, '%Y-%m-%d') AS decay_date, days_in_orbit
+FROM r WHERE decay_date >= (SELECT max(decay_date) FROM r) - 7
+ORDER BY r.decay_date DESC, norad_cat_id LIMIT {int(k)}
+"""
+
+
+SNAPSHOT_TIME_SQL = """
+SELECT max(snapshot_at) AS snapshot_at, CAST(timezone('UTC', max(snapshot_at)) AS DATE) AS snapshot_date
+FROM gp_snapshots
+"""
+
+
+def headline_counts_sql() -> str:
+    return f"""
+SELECT count(*) AS in_orbit,
+  count(*) FILTER (WHERE object_type = 'PAY') AS payloads,
+  count(*) FILTER (WHERE object_type = 'DEB') AS debris,
+  count(*) FILTER (WHERE object_type = 'R/B') AS rocket_bodies,
+  (SELECT count(*) FROM ({screening.APPROACHES_SQL}) AS a) AS pairs_5km
+FROM ({marts.dimension_sql(elements.ELEMENT_SETS_SQL)}) AS d WHERE is_in_orbit
+"""
+
+
+def manoeuvres_by_owner_sql() -> str:
+    return f"""
+SELECT d.owner, m.change_type, count(*) AS manoeuvres, count(DISTINCT m.norad_cat_id) AS objects
+FROM ({elements.MANOEUVRES_SQL}) AS m
+LEFT JOIN ({marts.dimension_sql(elements.ELEMENT_SETS_SQL)}) AS d USING (norad_cat_id)
+GROUP BY 1, 2
+"""
+
+
+def tracking_staleness_sql() -> str:
+    return f"""
+WITH d AS ({marts.dimension_sql(elements.ELEMENT_SETS_SQL)}),
+a AS (SELECT epoch_us(max(snapshot_at)) AS as_of FROM gp_snapshots)
+SELECT norad_cat_id, object_type, latest_epoch,
+  (a.as_of - epoch_us(latest_epoch)) / {float(MICROS_PER_DAY)} AS age_days,
+  latest_epoch IS NULL OR abs((a.as_of - epoch_us(latest_epoch)) / {float(MICROS_PER_DAY)}) > 14 AS stale
+FROM d, a WHERE is_in_orbit
+"""
+
+
+DOWNLOAD_REDUNDANCY_SQL = """
+WITH g AS (
+  SELECT source_group, count(*) AS rows, count(DISTINCT snapshot_at) AS snapshots,
+    count(DISTINCT norad_cat_id) AS objects, count(DISTINCT (norad_cat_id, epoch)) AS element_sets
+  FROM gp_snapshots GROUP BY 1
+), u AS (SELECT source_group, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM gp_snapshots) GROUP BY 1)
+SELECT g.source_group, rows, snapshots, objects, element_sets, rows - distinct_rows AS repeated_rows,
+  rows / element_sets AS resend_ratio
+FROM g JOIN u USING (source_group)
+"""
+
+
+# Statements with the report defaults.
+MANOEUVRES_BY_TYPE_SQL = manoeuvres_by_type_sql()
+LARGEST_MANOEUVRES_SQL = largest_manoeuvres_sql()
+MANOEUVRES_THIS_WEEK_SQL = manoeuvres_this_week_sql()
+TOP_OWNERS_SQL = top_owners_sql()
+LAUNCH_SERIES_SQL = launch_series_sql()
+LOWEST_PERIGEES_SQL = lowest_perigees_sql()
+RECENT_REENTRIES_SQL = recent_reentries_sql()
+HEADLINE_COUNTS_SQL = headline_counts_sql()
+MANOEUVRES_BY_OWNER_SQL = manoeuvres_by_owner_sql()
+TRACKING_STALENESS_SQL = tracking_staleness_sql()

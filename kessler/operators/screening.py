@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kessler.functions.time import MICROS_PER_SECOND
+from kessler.operators import marts
 
 THRESHOLD_KM = 5.0
 STEP_S = 20.0
@@ -381,3 +382,61 @@ ranked AS (
 SELECT norad_a, norad_b, step, tca, miss_km, relative_speed_kms FROM ranked
 WHERE rn = 1 AND NOT slow
 """
+
+
+def named_approaches_sql(dimension_sql: str) -> str:
+    """DuckDB statement of the named approaches over a dimension statement."""
+    return f"""
+WITH a AS ({APPROACHES_SQL}), d AS ({dimension_sql})
+SELECT a.norad_a, a.norad_b, a.tca, a.miss_km, a.relative_speed_kms,
+  da.object_name AS object_a, da.object_type AS type_a, da.owner AS owner_a,
+  db.object_name AS object_b, db.object_type AS type_b, db.owner AS owner_b
+FROM a LEFT JOIN d AS da ON da.norad_cat_id = a.norad_a LEFT JOIN d AS db ON db.norad_cat_id = a.norad_b
+"""
+
+
+def owner_pairs_sql(dimension_sql: str) -> str:
+    return f"""
+WITH n AS ({named_approaches_sql(dimension_sql)}),
+o AS (
+  SELECT CASE WHEN owner_a IS NULL THEN owner_b WHEN owner_b IS NULL THEN owner_a
+              WHEN owner_a <= owner_b THEN owner_a ELSE owner_b END AS owner_1,
+         CASE WHEN owner_a IS NULL OR owner_b IS NULL THEN NULL
+              WHEN owner_a <= owner_b THEN owner_b ELSE owner_a END AS owner_2,
+         miss_km, relative_speed_kms
+  FROM n
+)
+SELECT owner_1, owner_2, count(*) AS pairs, min(miss_km) AS closest_miss_km,
+  max(relative_speed_kms) AS fastest_kms
+FROM o GROUP BY 1, 2
+"""
+
+
+def top_approaches_sql(dimension_sql: str, k: int = 25) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY miss_km, norad_a, norad_b) AS INTEGER) AS rank,
+  epoch_us(tca) // 1000 AS tca_ms,
+  floor(miss_km * 1000 + 0.5) / 1000 AS miss_km,
+  floor(relative_speed_kms * 100 + 0.5) / 100 AS speed_kms,
+  norad_a, object_a, type_a, owner_a, norad_b, object_b, type_b, owner_b
+FROM ({named_approaches_sql(dimension_sql)}) AS n
+ORDER BY miss_km, norad_a, norad_b LIMIT {int(k)}
+"""
+
+
+SUMMARY_SQL = f"""
+WITH f AS ({MASK_SQL}), a AS ({APPROACHES_SQL}), c AS ({CO_MOVING_SQL})
+SELECT (SELECT count(DISTINCT norad_cat_id) FROM state_vectors) - (SELECT count(*) FROM f) AS screened,
+  (SELECT count(*) FROM f) AS skipped,
+  (SELECT count(*) FROM c) AS co_moving,
+  (SELECT count(*) FROM a) AS approaches,
+  (SELECT min(miss_km) FROM a) AS closest_miss_km,
+  (SELECT max(relative_speed_kms) FROM a) AS fastest_kms,
+  coalesce((SELECT max(relative_speed_kms) FROM a) > 22, false) AS speed_warning
+"""
+
+
+# Statements with the warehouse defaults.
+NAMED_APPROACHES_SQL = named_approaches_sql(marts.DIMENSION_SQL)
+OWNER_PAIRS_SQL = owner_pairs_sql(marts.DIMENSION_SQL)
+TOP_APPROACHES_SQL = top_approaches_sql(marts.DIMENSION_SQL)

@@ -217,3 +217,14 @@ def split_late_snapshots(spark: SparkSession, tables_dir: str, high_water: str =
     return gp.select(
         "norad_cat_id", "source_group", "snapshot_at", "epoch", (F.col("snapshot_at") <= h).alias("late")
     )
+
+
+def split_late_sql(high_water: str = DEFAULT_HIGH_WATER) -> str:
+    """DuckDB statement of the late-row split."""
+    return f"""
+SELECT norad_cat_id, source_group, snapshot_at, epoch, snapshot_at <= TIMESTAMPTZ '{high_water}+00' AS late
+FROM gp_snapshots
+"""
+
+
+SPLIT_LATE_SQL = split_late_sql()
