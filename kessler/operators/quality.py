@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kessler.functions.time import utc_iso_micros
-from kessler.operators import catalogue, elements
+from kessler.operators import catalogue, elements, screening
 
 PERIGEE_TOLERANCE_KM = 0.001
 MIN_CATALOGUE_ROWS = 60_000
@@ -250,3 +250,25 @@ FROM p
 
 PERIGEE_BELOW_APOGEE_SQL = perigee_below_apogee_sql(elements.ELEMENT_SETS_SQL)
 HISTORY_CONTIGUOUS_SQL = history_contiguous_sql(catalogue.HISTORY_SQL)
+
+
+def value_ranges_sql(element_sets_sql: str, named_sql: str) -> str:
+    """DuckDB statement of the range check over element sets and named approaches."""
+    key = "norad_cat_id::VARCHAR || '@' || strftime(timezone('UTC', epoch), '%Y-%m-%dT%H:%M:%S.%f')"
+    pair = "norad_a::VARCHAR || '-' || norad_b::VARCHAR"
+    parts = []
+    for col, lo, hi in [("eccentricity", 0, 0.9999), ("inclination", 0, 180), ("mean_motion", 0.05, 17.5),
+                        ("perigee_km", -200, 500000)]:
+        parts.append(
+            f"SELECT 'build_element_sets' AS table_name, '{col}' AS column_name, {key} AS row_key, "
+            f"CAST({col} AS DOUBLE) AS value FROM e WHERE {col} IS NOT NULL AND NOT ({col} BETWEEN {lo} AND {hi})"
+        )
+    for col, lo, hi in [("miss_km", 0, 50), ("relative_speed_kms", 0, 22)]:
+        parts.append(
+            f"SELECT 'name_close_approaches', '{col}', {pair}, CAST({col} AS DOUBLE) FROM n "
+            f"WHERE {col} IS NOT NULL AND NOT ({col} BETWEEN {lo} AND {hi})"
+        )
+    return f"WITH e AS ({element_sets_sql}), n AS ({named_sql})\n" + "\nUNION ALL\n".join(parts)
+
+
+VALUE_RANGES_SQL = value_ranges_sql(elements.ELEMENT_SETS_SQL, screening.NAMED_APPROACHES_SQL)

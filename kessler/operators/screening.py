@@ -440,3 +440,4 @@ SELECT (SELECT count(DISTINCT norad_cat_id) FROM state_vectors) - (SELECT count(
 NAMED_APPROACHES_SQL = named_approaches_sql(marts.DIMENSION_SQL)
 OWNER_PAIRS_SQL = owner_pairs_sql(marts.DIMENSION_SQL)
 TOP_APPROACHES_SQL = top_approaches_sql(marts.DIMENSION_SQL)
+

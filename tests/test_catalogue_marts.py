@@ -95,3 +95,37 @@ def test_docked_complexes(spark):
     comps = graph.connected_components(catalogue.docking_links(catalogue.build_catalogue_latest(df)))
     got = {r["node"]: (r["component"], r["component_size"]) for r in comps.collect()}
     assert got == {10: (10, 3), 11: (10, 3), 12: (10, 3), 13: (13, 2), 99: (13, 2)}
+
+
+def _union_find_complexes(latest_rows):
+    parent = {}
+
+    def find(a):
+        while parent.setdefault(a, a) != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    for r in latest_rows:
+        centre = (r["orbit_center"] or "").strip()
+        if centre.isdigit() and centre.isascii():
+            a, b = find(r["norad_cat_id"]), find(int(centre))
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for node in parent:
+        groups.setdefault(find(node), []).append(node)
+    out = {}
+    for members in groups.values():
+        if len(members) > 1:
+            for m in members:
+                out[m] = (min(members), len(members))
+    return out
+
+
+def test_docked_complexes_match_union_find(spark, sf_mid, odd_dir):
+    for d in (sf_mid, odd_dir):
+        latest = warehouse.catalogue_latest(spark, d).collect()
+        want = _union_find_complexes(latest)
+        got = {r["norad_cat_id"]: (r["complex_id"], r["complex_size"]) for r in warehouse.docked_complexes(spark, d).collect()}
+        assert got == want
