@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kessler.operators import catalogue, elements, marts, quality, screening
+from kessler.operators import catalogue, elements, marts, propagation, quality, screening
 from kessler.plans import incremental
 from kessler.plans import ingest as ingest_jobs
 from kessler.plans import quality as quality_jobs
@@ -91,9 +91,18 @@ def _stored_file_bytes(spark: SparkSession, path: str) -> int:
 
 
 def build_tables(
-    wh: Warehouse, gp: DataFrame, satcat: DataFrame, states: DataFrame | None, today
+    wh: Warehouse,
+    gp: DataFrame,
+    satcat: DataFrame,
+    states: DataFrame | None,
+    today,
+    screen_start: dt.datetime | None = None,
 ) -> list[tuple]:
-    """Bring every warehouse table up to date; returns report rows."""
+    """Bring every warehouse table up to date; returns report rows.
+
+    Close approaches come from ``states`` when given, otherwise from
+    propagating each object's latest element set from ``screen_start``.
+    """
     spark = wh.spark
     out = []
     sets_path = wh.table("build_element_sets")
@@ -142,8 +151,14 @@ def build_tables(
     wh.write("build_reentry_watch", marts.build_reentry_watch(dim))
     wh.write("build_launches_by_year", marts.build_launches_by_year(dim))
     wh.write("build_owners_in_orbit", marts.build_owners_in_orbit(dim))
+    approaches = None
     if states is not None:
-        wh.write("name_close_approaches", screening.name_pairs(screening.screen_state_vectors(states), dim))
+        approaches = screening.screen_state_vectors(states)
+    elif screen_start is not None:
+        approaches, _ = propagation.screen(latest_sets, screen_start)
+    if approaches is not None:
+        wh.write("close_approaches", approaches)
+        wh.write("name_close_approaches", screening.name_pairs(wh.read("close_approaches"), dim))
     for name in [
         "build_object_history", "build_object_dimension", "detect_manoeuvres", "build_reentries",
         "build_reentry_watch", "build_launches_by_year", "build_owners_in_orbit", "name_close_approaches",
@@ -195,8 +210,15 @@ def refresh(
     root: str,
     today=catalogue.DEFAULT_TODAY,
     publish: bool = True,
+    screen_from: str = "states",
+    screen_start: dt.datetime | None = None,
 ) -> DataFrame:
-    """One refresh over the captured downloads and snapshot tables of ``tables_dir``."""
+    """One refresh over the captured downloads and snapshot tables of ``tables_dir``.
+
+    ``screen_from`` is ``"states"`` (the state-vector table) or ``"elements"``
+    (propagate the latest element sets from ``screen_start``, by default the
+    current time in whole seconds).
+    """
     wh = Warehouse(spark, root)
     t = TableSet(spark, tables_dir)
     report = []
@@ -210,7 +232,11 @@ def refresh(
 
     gp = read_snapshots(spark, [f"{tables_dir}/gp_snapshots.parquet", wh.bronze("gp")], "gp_snapshots")
     satcat = read_snapshots(spark, [f"{tables_dir}/satcat_snapshots.parquet", wh.bronze("satcat")], "satcat_snapshots")
-    report += build_tables(wh, gp, satcat, t.state_vectors, today)
+    if screen_from == "elements":
+        start = screen_start or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        report += build_tables(wh, gp, satcat, None, today, start)
+    else:
+        report += build_tables(wh, gp, satcat, t.state_vectors, today)
 
     checks = stored_checks(wh, gp, satcat).checkpoint()
     allowed = quality.publish_allowed(checks)

@@ -37,3 +37,13 @@ def test_compact_warehouse_job(spark, sf_small):
     assert dim == warehouse.object_dimension(spark, sf_small).count()
     assert all(r["row_count"] >= 0 for r in out)
     assert F is not None
+
+
+def test_refresh_screening_by_propagation(spark, sf_small, scratch_dir):
+    import datetime as dt
+
+    start = dt.datetime(2026, 11, 5, tzinfo=dt.timezone.utc)
+    out = refresh.refresh(spark, sf_small, scratch_dir, publish=False, screen_from="elements", screen_start=start)
+    assert any(r["table_name"] == "name_close_approaches" for r in out.collect())
+    wh = refresh.Warehouse(spark, scratch_dir)
+    assert set(wh.read("close_approaches").columns) >= {"norad_a", "norad_b", "tca", "miss_km", "screened_at"}
