@@ -192,15 +192,25 @@ SELECT * FROM (
         ops_status_code DESC NULLS LAST, owner DESC NULLS LAST, decay_date DESC NULLS LAST,
         orbit_type DESC NULLS LAST, data_status_code DESC NULLS LAST) AS rn
   FROM satcat_snapshots
-  WHERE CAST(timezone('UTC', snapshot_at) AS DATE) < DATE '{today}'
+  WHERE CAST(timezone('UTC', snapshot_at) AS DATE) < {today}
 ) WHERE rn = 1
 """
 
 
+def _day_sql(day) -> str:
+    """A DuckDB date expression: a date literal, or SQL text passed through."""
+    return day if isinstance(day, str) else f"DATE '{day}'"
+
+
+# The UTC day of the newest catalogue snapshot, for results built with "today"
+# set to the day still open in a stream.
+NEWEST_SNAPSHOT_DAY_SQL = "(SELECT CAST(timezone('UTC', max(snapshot_at)) AS DATE) FROM satcat_snapshots)"
+
+
 def changes_sql(today=DEFAULT_TODAY) -> str:
     """DuckDB statement of the change log built with ``today``."""
     return f"""
-WITH daily AS ({_DAILY_SQL.format(today=today)}),
+WITH daily AS ({_DAILY_SQL.format(today=_day_sql(today))}),
 hashed AS (
   SELECT *, md5(concat_ws('|', object_name, object_type, ops_status_code, owner,
     strftime(decay_date, '%Y-%m-%d'), orbit_type, data_status_code)) AS attr_hash

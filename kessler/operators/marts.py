@@ -269,7 +269,7 @@ WITH daily AS (
         ORDER BY snapshot_at DESC, object_type DESC NULLS LAST, decay_date DESC NULLS LAST,
         perigee_km DESC NULLS LAST, apogee_km DESC NULLS LAST, period_min DESC NULLS LAST) AS rn
     FROM satcat_snapshots
-    WHERE CAST(timezone('UTC', snapshot_at) AS DATE) < DATE '{today}'
+    WHERE CAST(timezone('UTC', snapshot_at) AS DATE) < {catalogue._day_sql(today)}
   ) WHERE rn = 1
 )
 SELECT snapshot_date, object_type,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kessler.functions.time import utc_iso_micros
-from kessler.operators import catalogue, elements, screening
+from kessler.operators import catalogue, elements, marts, screening
 
 PERIGEE_TOLERANCE_KM = 0.001
 MIN_CATALOGUE_ROWS = 60_000
@@ -272,3 +272,63 @@ def value_ranges_sql(element_sets_sql: str, named_sql: str) -> str:
 
 
 VALUE_RANGES_SQL = value_ranges_sql(elements.ELEMENT_SETS_SQL, screening.NAMED_APPROACHES_SQL)
+
+
+# Statements of the key, null, code and combination checks.
+UNIQUE_KEYS_SQL = f"""
+SELECT 'build_catalogue_latest' AS table_name, norad_cat_id, count(*) AS occurrences
+FROM ({catalogue.LATEST_SQL}) AS l WHERE norad_cat_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'build_object_dimension', norad_cat_id, count(*)
+FROM ({marts.DIMENSION_SQL}) AS d WHERE norad_cat_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+NOT_NULL_SQL = f"""
+SELECT * FROM (
+  SELECT 'build_catalogue_latest' AS table_name, 'norad_cat_id' AS column_name,
+    count(*) FILTER (WHERE norad_cat_id IS NULL) AS null_rows FROM ({catalogue.LATEST_SQL}) AS a
+  UNION ALL SELECT 'build_object_dimension', 'norad_cat_id', count(*) FILTER (WHERE norad_cat_id IS NULL)
+    FROM ({marts.DIMENSION_SQL}) AS b
+  UNION ALL SELECT 'build_element_sets', 'norad_cat_id', count(*) FILTER (WHERE norad_cat_id IS NULL)
+    FROM ({elements.ELEMENT_SETS_SQL}) AS c
+  UNION ALL SELECT 'build_element_sets', 'epoch', count(*) FILTER (WHERE epoch IS NULL)
+    FROM ({elements.ELEMENT_SETS_SQL}) AS d
+  UNION ALL SELECT 'build_object_history', 'valid_from', count(*) FILTER (WHERE valid_from IS NULL)
+    FROM ({catalogue.HISTORY_SQL}) AS e
+  UNION ALL SELECT 'detect_manoeuvres', 'change_type', count(*) FILTER (WHERE change_type IS NULL)
+    FROM ({elements.MANOEUVRES_SQL}) AS f
+) WHERE null_rows > 0
+"""
+
+ACCEPTED_VALUES_SQL = f"""
+SELECT 'build_catalogue_latest' AS table_name, 'object_type' AS column_name, object_type AS bad_value,
+  count(*) AS rows
+FROM ({catalogue.LATEST_SQL}) AS a
+WHERE object_type IS NOT NULL AND object_type NOT IN ('PAY', 'R/B', 'DEB', 'UNK') GROUP BY 3
+UNION ALL
+SELECT 'build_object_dimension', 'orbit_regime', orbit_regime, count(*) FROM ({marts.DIMENSION_SQL}) AS b
+WHERE orbit_regime IS NOT NULL AND orbit_regime NOT IN ('LEO', 'MEO', 'GEO', 'HEO', 'OTHER') GROUP BY 3
+UNION ALL
+SELECT 'detect_manoeuvres', 'change_type', change_type, count(*) FROM ({elements.MANOEUVRES_SQL}) AS c
+WHERE change_type IS NOT NULL AND change_type NOT IN ('raise', 'lower', 'plane_change') GROUP BY 3
+"""
+
+UNIQUE_COMBINATIONS_SQL = f"""
+SELECT 'build_catalogue_changes' AS table_name, 'norad_cat_id,snapshot_date' AS key_columns,
+  norad_cat_id::VARCHAR || '|' || snapshot_date::VARCHAR AS key_value, count(*) AS occurrences
+FROM ({catalogue.CHANGES_SQL}) AS a GROUP BY norad_cat_id, snapshot_date HAVING count(*) > 1
+UNION ALL
+SELECT 'build_object_history', 'norad_cat_id,version', norad_cat_id::VARCHAR || '|' || version::VARCHAR, count(*)
+FROM ({catalogue.HISTORY_SQL}) AS b GROUP BY norad_cat_id, version HAVING count(*) > 1
+UNION ALL
+SELECT 'build_object_history', 'norad_cat_id,valid_from', norad_cat_id::VARCHAR || '|' || valid_from::VARCHAR, count(*)
+FROM ({catalogue.HISTORY_SQL}) AS c GROUP BY norad_cat_id, valid_from HAVING count(*) > 1
+UNION ALL
+SELECT 'build_element_sets', 'norad_cat_id,epoch', norad_cat_id::VARCHAR || '|' || epoch::VARCHAR, count(*)
+FROM ({elements.ELEMENT_SETS_SQL}) AS d GROUP BY norad_cat_id, epoch HAVING count(*) > 1
+UNION ALL
+SELECT 'build_orbit_population', 'snapshot_date,object_type,orbit_regime',
+  coalesce(snapshot_date::VARCHAR, 'null') || '|' || coalesce(object_type, 'null') || '|' || coalesce(orbit_regime, 'null'),
+  count(*)
+FROM ({marts.POPULATION_SQL}) AS e GROUP BY snapshot_date, object_type, orbit_regime HAVING count(*) > 1
+"""

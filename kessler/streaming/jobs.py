@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kessler.functions import orbit
 from kessler.functions.time import utc_date
-from kessler.operators import catalogue, elements
+from kessler.operators import catalogue, elements, marts
 from kessler.plans import incremental
 from kessler.schemas import CATALOGUE_FIELDS, TRACKED_FIELDS
 from kessler.session import scratch_path
@@ -279,3 +279,9 @@ def stream_manoeuvre_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-manoeuvres")
     run_manoeuvre_alert_stream(spark, table_path(tables_dir, "gp_snapshots"), root, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/alerts").select(*elements.MANOEUVRE_COLUMNS)
+
+
+# DuckDB statements of the streams' final results: the batch builds with the
+# newest snapshot's UTC day still open.
+STREAM_CHANGES_SQL = catalogue.changes_sql(catalogue.NEWEST_SNAPSHOT_DAY_SQL)
+STREAM_POPULATION_SQL = marts.population_sql(catalogue.NEWEST_SNAPSHOT_DAY_SQL)
