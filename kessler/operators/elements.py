@@ -148,6 +148,20 @@ def latest_element_sets(element_sets: DataFrame) -> DataFrame:
     ).select(*element_sets.columns)
 
 
+def latest_from_snapshots(gp_snapshots: DataFrame) -> DataFrame:
+    """Each object's latest element set, straight from the snapshots.
+
+    Equal to ``latest_element_sets(build_element_sets(gp))`` but without
+    deduplicating every element set: the newest epoch per object is a small
+    one-row-per-object table, the semi join against it filters the snapshots
+    before any wide shuffle (adaptive execution broadcasts it when measured
+    small), and only the sightings of each newest set are folded.
+    """
+    newest = gp_snapshots.groupBy("norad_cat_id").agg(F.max("epoch").alias("epoch"))
+    rows = gp_snapshots.join(newest, KEY, "left_semi")
+    return merge_sightings(sightings(rows))
+
+
 def change_type(delta_a, delta_i, later_perigee) -> F.Column:
     """First matching manoeuvre type; null deltas match nothing."""
     return (

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kessler.operators import elements, feeds
 from kessler.plans import reports, warehouse
+from kessler.sources.tables import TableSet
 
 
 def omm_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each object's latest element set in upper-case orbit-message layout."""
-    return feeds.omm_projection(elements.latest_element_sets(warehouse.element_sets(spark, tables_dir)))
+    return feeds.omm_projection(elements.latest_from_snapshots(TableSet(spark, tables_dir).gp_snapshots))
 
 
 def export_orbit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orbit feed rows: latest elements in feed precision with type code and owner."""
-    latest = elements.latest_element_sets(warehouse.element_sets(spark, tables_dir))
+    latest = elements.latest_from_snapshots(TableSet(spark, tables_dir).gp_snapshots)
     return feeds.orbit_feed_rows(latest, warehouse.object_dimension(spark, tables_dir))
 
 

@@ -67,7 +67,7 @@ def object_history_lookup(
 
 def object_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current object dimension: catalogue joined to the latest element set."""
-    latest = elements.latest_element_sets(element_sets(spark, tables_dir))
+    latest = elements.latest_from_snapshots(_tables(spark, tables_dir).gp_snapshots)
     return marts.build_object_dimension(catalogue_latest(spark, tables_dir), latest)
 
 

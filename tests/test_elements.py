@@ -99,3 +99,13 @@ def test_manoeuvre_job_with_narrow_sets_matches_sql(spark, sf_mid, odd_dir):
 
     for d in (sf_mid, odd_dir):
         assert_same_rows(warehouse.manoeuvres(spark, d), duck(d), elements.MANOEUVRES_SQL)
+
+
+def test_latest_from_snapshots_equals_latest_of_all_sets(spark, odd_dir, sf_mid):
+    from tests.oracle import spark_rows
+
+    for d in (odd_dir, sf_mid):
+        gp = read_table(spark, d, "gp_snapshots")
+        a = sorted(spark_rows(elements.latest_from_snapshots(gp)), key=repr)
+        b = sorted(spark_rows(elements.latest_element_sets(elements.build_element_sets(gp))), key=repr)
+        assert a == b
