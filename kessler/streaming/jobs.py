@@ -8,7 +8,8 @@ leaves a table that equals the batch build over all input seen:
   each micro-batch merges into the epoch days it touches (``foreachBatch``);
 * the latest catalogue keeps the newest row per object in the streaming
   state store and upserts the keys each micro-batch changes;
-* the change log recomputes only closed UTC days touched by a micro-batch;
+* the change log appends the days a micro-batch closes, seeded with each
+  object's newest stored state (recomputing only if a day closes late);
 * the daily population uses event-time day windows with a watermark, so a
   day is appended once, when a later day's row has arrived;
 * payload ingest parses each micro-batch and skips payloads already written.
@@ -101,9 +102,12 @@ def run_catalogue_changes_stream(spark: SparkSession, source: str, root: str, ch
     """Close UTC days as later days arrive and keep the change log of closed days.
 
     State lives in tables under ``root``: ``rows`` (catalogue rows by day),
-    ``daily`` (each object's attribute hash per closed day) and ``changes``.
-    A micro-batch recomputes only closed days it touched, so days arriving
-    out of order still give the batch result.
+    ``daily`` (each object's attribute hash per closed day) and ``changes``
+    (by ``snapshot_date``). When newly closed days all follow the days already
+    closed, which is the usual case, each object's first new day is compared
+    with its newest stored hash and only the new day partitions are written.
+    A day that closes out of order makes the log be recomputed from the daily
+    hashes, so any arrival order gives the batch result.
     """
     stream = stream_table(spark, source, "satcat_snapshots", max_files)
     rows_path, daily_path, changes_path = f"{root}/rows", f"{root}/daily", f"{root}/changes"
@@ -119,16 +123,37 @@ def run_catalogue_changes_stream(spark: SparkSession, source: str, root: str, ch
         prev_max = s.read.parquet(rows_path).agg(F.max("day")).first()[0] if had else None
         rows.write.mode("append").partitionBy("day").parquet(rows_path)
         new_max = max([d for d in [prev_max, *batch_days] if d is not None])
-        touched = {d for d in batch_days | ({prev_max} if prev_max else set()) if d < new_max}
+        touched = sorted({d for d in batch_days | ({prev_max} if prev_max else set()) if d < new_max})
         if not touched:
             return
-        closed = s.read.parquet(rows_path).where(F.col("day").isin(sorted(touched)))
+        closed_before = (
+            s.read.parquet(daily_path).agg(F.max("snapshot_date")).first()[0]
+            if incremental._exists(s, daily_path)
+            else None
+        )
+        closed = s.read.parquet(rows_path).where(F.col("day").isin(touched))
         daily = catalogue.daily_last(closed, TRACKED_FIELDS).withColumn(
             "attr_hash", catalogue.attr_hash(*TRACKED_FIELDS)
-        )
+        ).checkpoint()
         incremental._overwrite_partitions(daily, daily_path, "snapshot_date")
-        hashed = s.read.parquet(daily_path).select("norad_cat_id", "snapshot_date", *TRACKED_FIELDS, "attr_hash")
-        _replace(catalogue.keep_changes(hashed), changes_path)
+        if closed_before is None or touched[0] > closed_before:
+            seed = None
+            if incremental._exists(s, changes_path):
+                seed = s.read.parquet(changes_path).groupBy("norad_cat_id").agg(
+                    F.max_by("attr_hash", "snapshot_date").alias("prev_hash")
+                )
+            new = catalogue.keep_changes(daily.select(*catalogue.CHANGE_COLUMNS), seed).checkpoint()
+            incremental._overwrite_partitions(new, changes_path, "snapshot_date")
+        else:
+            hashed = s.read.parquet(daily_path).select(*catalogue.CHANGE_COLUMNS)
+            (
+                catalogue.keep_changes(hashed)
+                .checkpoint()
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("snapshot_date")
+                .parquet(changes_path)
+            )
 
     _run(stream.writeStream.foreachBatch(close_days), checkpoint)
 

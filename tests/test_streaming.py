@@ -109,3 +109,18 @@ def test_manoeuvre_alert_stream_equals_batch(spark, sf_mid, scratch_dir):
     _same(spark.read.parquet(scratch_dir + "/alerts").select(*elements.MANOEUVRE_COLUMNS), want)
     log = spark.read.parquet(scratch_dir + "/alert_log")
     assert log.where("action = 'retract'").count() >= 0
+
+
+def test_catalogue_changes_stream_in_day_order(spark, odd_dir, scratch_dir):
+    files = _split(odd_dir, "satcat_snapshots", scratch_dir + "/in", 6, "snapshot_at")
+    _land(files[:2])
+    ck = scratch_dir + "/ck"
+    jobs.run_catalogue_changes_stream(spark, scratch_dir + "/in", scratch_dir, ck, max_files=1)
+    _land(files[2:])
+    jobs.run_catalogue_changes_stream(spark, scratch_dir + "/in", scratch_dir, ck, max_files=1)
+    satcat = read_table(spark, odd_dir, "satcat_snapshots")
+    newest_day = satcat.agg(F.max("snapshot_at")).first()[0].date()
+    _same(
+        spark.read.parquet(scratch_dir + "/changes").select(*catalogue.CHANGE_COLUMNS),
+        catalogue.build_catalogue_changes(satcat, newest_day),
+    )
