@@ -17,10 +17,13 @@ leaves a table that equals the batch build over all input seen:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kessler.functions import orbit
+from kessler.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE
 from kessler.functions.time import utc_date
 from kessler.operators import catalogue, elements, marts
 from kessler.plans import incremental
@@ -30,6 +33,10 @@ from kessler.sources import payloads
 from kessler.sources.tables import stream_table, table_path
 
 
+# Manoeuvre pairs span at most three days (of minute boundaries).
+ALERT_REACH_US = 3 * MICROS_PER_DAY + MICROS_PER_MINUTE
+
+
 def _run(query_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -259,30 +266,53 @@ def stream_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ manoeuvre alerts
 
 
+def _utc_day(micros: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
+def _alert_window(batch: DataFrame) -> tuple[int, int]:
+    """Epochs (µs) whose alerts a batch can change: from its first new set to
+    three days and a minute after its last (a pair further apart is no
+    manoeuvre, so no older or later alert depends on the new sets)."""
+    lo, hi = batch.agg(F.min(F.unix_micros("epoch")), F.max(F.unix_micros("epoch"))).first()
+    return lo, hi + ALERT_REACH_US
+
+
 def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
     """Keep the alert table equal to the manoeuvres of all element sets seen.
 
-    Per micro-batch: merge the snapshots into the element sets, recompute the
-    manoeuvres of the objects touched, log new alerts and retractions (a late
-    set that splits a pair retracts that pair's alert), and replace those
-    objects' alerts.
+    Per micro-batch: merge the snapshots into the element sets; for the
+    objects touched, recompute the manoeuvres whose later set lies in the
+    batch's alert window, reading only the element-set days that window
+    needs; log new alerts and retractions (a late set that splits a pair
+    retracts that pair's alert) and replace those alerts.
     """
     sets_path, alerts_path, log_path = f"{root}/sets", f"{root}/alerts", f"{root}/alert_log"
     stream = stream_table(spark, source, "gp_snapshots", max_files)
 
-
     def alert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         batch = batch.checkpoint()
         if incremental.upsert_element_rows(s, sets_path, batch) == 0:
             return
+        lo, hi = _alert_window(batch)
+        read_lo = lo - ALERT_REACH_US
         touched = batch.select("norad_cat_id").distinct()
-        sets = incremental.read_element_sets(s, sets_path).join(touched, "norad_cat_id", "left_semi")
-        fresh = elements.detect_manoeuvres(sets).checkpoint()
+        sets = (
+            s.read.parquet(sets_path)
+            .where(F.col(incremental.ELEMENT_PARTITION).between(_utc_day(read_lo), _utc_day(hi)))
+            .where(F.unix_micros("epoch").between(read_lo, hi))
+            .select(*elements.COLUMNS)
+            .join(touched, "norad_cat_id", "left_semi")
+        )
+        in_window = F.unix_micros("epoch").between(lo, hi)
+        fresh = elements.detect_manoeuvres(sets).where(in_window).checkpoint()
+        flag = touched.withColumn("_touched", F.lit(True))
         if incremental._exists(s, alerts_path):
-            stored = s.read.parquet(alerts_path)
-            old = stored.join(touched, "norad_cat_id", "left_semi")
-            kept = stored.join(touched, "norad_cat_id", "left_anti")
+            stored = s.read.parquet(alerts_path).join(flag, "norad_cat_id", "left")
+            hit = F.col("_touched").isNotNull() & in_window
+            old = stored.where(hit).drop("_touched")
+            kept = stored.where(~hit).drop("_touched")
         else:
             old = fresh.limit(0)
             kept = fresh.limit(0)
@@ -293,8 +323,7 @@ def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, chec
             raised = fresh.exceptAll(old).withColumn("action", F.lit("alert"))
             retracted = old.exceptAll(fresh).withColumn("action", F.lit("retract"))
             raised.unionByName(retracted).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
-        _replace(kept.unionByName(fresh).select(*elements.MANOEUVRE_COLUMNS), alerts_path)
-
+        _replace(kept.select(*elements.MANOEUVRE_COLUMNS).unionByName(fresh), alerts_path)
 
     _run(stream.writeStream.foreachBatch(alert), checkpoint)
 

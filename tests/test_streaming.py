@@ -124,3 +124,16 @@ def test_catalogue_changes_stream_in_day_order(spark, odd_dir, scratch_dir):
         spark.read.parquet(scratch_dir + "/changes").select(*catalogue.CHANGE_COLUMNS),
         catalogue.build_catalogue_changes(satcat, newest_day),
     )
+
+
+def test_manoeuvre_alert_stream_with_late_sets_in_odd_rows(spark, odd_dir, scratch_dir):
+    # Epoch-ordered halves landed in reverse, so later sets arrive first and
+    # earlier ones split existing pairs.
+    files = _split(odd_dir, "gp_snapshots", scratch_dir + "/in", 3, "epoch")
+    _land(files[2:])
+    ck = scratch_dir + "/ck"
+    jobs.run_manoeuvre_alert_stream(spark, scratch_dir + "/in", scratch_dir, ck)
+    _land(files[:2])
+    jobs.run_manoeuvre_alert_stream(spark, scratch_dir + "/in", scratch_dir, ck, max_files=1)
+    want = elements.detect_manoeuvres(elements.build_element_sets(read_table(spark, odd_dir, "gp_snapshots")))
+    _same(spark.read.parquet(scratch_dir + "/alerts").select(*elements.MANOEUVRE_COLUMNS), want)
