@@ -70,6 +70,8 @@ def test_plan_has_no_cartesian_product(spark):
     df = spark.createDataFrame([_state(1, 0, [0.0, 0.0, 0.0], [1.0, 0.0, 0.0])], STATE_VECTORS)
     plan = screening.find_candidate_pairs(df, 225.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # The state join grows with objects x steps, so it must stay a shuffle join.
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
 def test_masking_co_moving_and_closest(spark):
