@@ -159,6 +159,20 @@ def population_new_days(stored: DataFrame, satcat: DataFrame, today=DEFAULT_TODA
     return count_population(population_days(satcat, today, after=high))
 
 
+def build_population_by_owner(satcat: DataFrame, today=DEFAULT_TODAY) -> DataFrame:
+    """Objects in orbit per completed UTC day, owner and catalogue regime.
+
+    Uses each object's last catalogue row of the day, like the population
+    mart; a null owner is its own group.
+    """
+    cols = ["owner", "decay_date", "perigee_km", "apogee_km", "period_min"]
+    daily = catalogue.daily_last(catalogue.completed_days(satcat, today), cols)
+    in_orbit = daily.where(
+        F.col("decay_date").isNull() | (F.col("decay_date") > F.col("snapshot_date"))
+    ).withColumn("orbit_regime", orbit.catalogue_regime("perigee_km", "apogee_km", "period_min"))
+    return in_orbit.groupBy("snapshot_date", "owner", "orbit_regime").agg(F.count("*").alias("objects"))
+
+
 def build_launches_by_year(dimension: DataFrame) -> DataFrame:
     """Distinct launches, payloads, constellation payloads and debris per launch year."""
     rows = dimension.where(F.col("launch_date").isNotNull() & F.col("object_id").isNotNull())
@@ -283,6 +297,30 @@ GROUP BY ALL
 """
 
 
+def population_by_owner_sql(today=DEFAULT_TODAY) -> str:
+    return f"""
+WITH daily AS (
+  SELECT * FROM (
+    SELECT norad_cat_id, CAST(timezone('UTC', snapshot_at) AS DATE) AS snapshot_date,
+      owner, decay_date, perigee_km, apogee_km, period_min,
+      row_number() OVER (PARTITION BY norad_cat_id, CAST(timezone('UTC', snapshot_at) AS DATE)
+        ORDER BY snapshot_at DESC, owner DESC NULLS LAST, decay_date DESC NULLS LAST,
+        perigee_km DESC NULLS LAST, apogee_km DESC NULLS LAST, period_min DESC NULLS LAST) AS rn
+    FROM satcat_snapshots
+    WHERE CAST(timezone('UTC', snapshot_at) AS DATE) < {catalogue._day_sql(today)}
+  ) WHERE rn = 1
+)
+SELECT snapshot_date, owner,
+  CASE WHEN apogee_km < 2000 THEN 'LEO'
+       WHEN period_min BETWEEN 1400 AND 1480 THEN 'GEO'
+       WHEN perigee_km >= 2000 AND apogee_km < 35586 THEN 'MEO'
+       ELSE 'OTHER' END AS orbit_regime,
+  count(*) AS objects
+FROM daily WHERE decay_date IS NULL OR decay_date > snapshot_date
+GROUP BY ALL
+"""
+
+
 def launches_sql(element_sets_sql: str) -> str:
     return f"""
 WITH dim AS ({dimension_sql(element_sets_sql)})
@@ -323,5 +361,6 @@ REENTRIES_SQL = reentries_sql(elements.ELEMENT_SETS_SQL)
 REENTRY_WATCH_SQL = reentry_watch_sql(elements.ELEMENT_SETS_SQL)
 POPULATION_SQL = population_sql()
 POPULATION_CHANGE_SQL = population_change_sql()
+POPULATION_BY_OWNER_SQL = population_by_owner_sql()
 LAUNCHES_SQL = launches_sql(elements.ELEMENT_SETS_SQL)
 OWNERS_SQL = owners_sql(elements.ELEMENT_SETS_SQL)

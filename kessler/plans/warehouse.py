@@ -88,6 +88,11 @@ def orbit_population(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY)
     return marts.build_orbit_population(_tables(spark, tables_dir).satcat_snapshots, today)
 
 
+def population_by_owner(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+    """Objects in orbit per completed day, owner and regime."""
+    return marts.build_population_by_owner(_tables(spark, tables_dir).satcat_snapshots, today)
+
+
 def population_change(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:
     """Day-over-day change of each population series."""
     return marts.population_change(orbit_population(spark, tables_dir, today))
