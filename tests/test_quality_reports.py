@@ -119,3 +119,20 @@ def test_trailing_week_views(spark, sf_mid):
     assert week.where(F.col("epoch") < F.lit(anchor - dt.timedelta(days=7))).count() == 0
     by_type = {r["change_type"]: r["n"] for r in rjobs.manoeuvres_by_type(spark, sf_mid).collect()}
     assert sum(by_type.values()) == week.count()
+
+
+def test_gate_opens_when_blocking_checks_pass_and_ignores_warnings(spark, sf_small):
+    from kessler.sources.tables import read_table
+
+    satcat = read_table(spark, sf_small, "satcat_snapshots")
+    gp = read_table(spark, sf_small, "gp_snapshots")
+    report = quality.check_report(
+        {"unique_keys": quality.unique_keys({"t": warehouse.catalogue_latest(spark, sf_small)})},
+        {
+            "catalogue_complete": (quality.catalogue_complete(satcat, min_rows=1), "error"),
+            "always_warns": (quality.active_count_stable(gp, min_change_pct=1e9), "warn"),
+        },
+    )
+    rows = {r["check_name"]: r for r in report.collect()}
+    assert rows["catalogue_complete"]["passed"] and not rows["always_warns"]["passed"]
+    assert quality.publish_allowed(report) is True
