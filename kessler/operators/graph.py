@@ -1,11 +1,14 @@
-"""Connected components of an undirected edge list by min-label propagation.
-
-Every node starts with its own id as label; each round, a node takes the least
-label among itself and its neighbours. Rounds repeat until no label changes,
-which takes as many rounds as the longest shortest path in a component. Each
-round is one join and one partially aggregated ``groupBy``, so a hub with many
-links is folded map-side. Each round's labels are written with ``checkpoint()``
-to the shared checkpoint folder, so lineage never grows across rounds.
+"""Connected components of an undirected edge list by alternating star contraction.
+
+Each pass rewrites the links so that every node points closer to the least id of
+its component: first a node's larger neighbours are hung on its least neighbour,
+then a node's smaller neighbours are. The links end as one star per component.
+The number of passes grows with the logarithm of a component's length, so a long
+chain settles in a few passes.
+
+Every pass stores its links in the shared checkpoint folder: lineage stays short,
+a lost executor costs no earlier pass, and the join back from a node to its least
+neighbour reads two stored tables, so adaptive execution can split a hub's rows.
 """
 
 from __future__ import annotations
@@ -13,51 +16,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kessler.session import checkpoint_root
-
-CHECKPOINT_EVERY = 1
+from kessler.session import stored
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``edges(src, dst)`` to ``(node, component, component_size)``; component = least id.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` to ``(node, root)``: the least id that each linked node reaches.
 
-    Raises if labels still change after ``max_rounds`` rounds rather than
-    returning partial components.
+    Nodes without a link to another node have no row; links with a null end are
+    ignored, and repeated links count once.
     """
-    checkpoint_root(edges.sparkSession)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
+    links = stored(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
+        .distinct(),
+        "links",
     )
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-    labels = labels.select(F.col("src").alias("node"), "label")
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels, both["dst"] == labels["node"]).select(
-            both["src"].alias("node"), labels["label"].alias("offer")
-        )
-        nxt = (
-            labels.join(offered, "node", "left")
-            .groupBy("node")
-            .agg(F.least(F.min("label"), F.min("offer")).alias("label"))
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
+    mark = _fingerprint(links)
+    while mark[0]:
+        links = _small_star(_large_star(links))
+        before, mark = mark, _fingerprint(links)
+        if mark == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component"), "component_size"
+    return links
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` to ``(node, component, component_size)``; component = least id."""
+    roots = component_roots(edges)
+    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    sizes = members.groupBy("root").agg(F.count("*").alias("component_size"))
+    return members.join(sizes, "root").select(
+        "node", F.col("root").alias("component"), "component_size"
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on the least of the node and its neighbours."""
+    both = links.union(links.select("root", "node"))
+    low = stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low")), "least")
+    moved = both.join(low, "node").where(F.col("root") > F.col("node"))
+    return stored(moved.select(F.col("root").alias("node"), F.col("low").alias("root")).distinct(), "links")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the least of them."""
+    low = stored(links.groupBy("node").agg(F.min("root").alias("low")), "least")
+    moved = links.join(low, "node").where(F.col("root") != F.col("low"))
+    return stored(
+        moved.select(F.col("root").alias("node"), F.col("low").alias("root")).union(low).distinct(), "links"
     )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
