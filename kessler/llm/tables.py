@@ -39,3 +39,10 @@ def vector_rows(df: DataFrame, vec_id: str, embedding: str) -> DataFrame:
 def usable_vectors(df: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """``(vec_id, embedding)`` of the rows that can be compared by angle."""
     return vector_rows(df, vec_id, embedding).where("usable").drop("usable")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, nulls being equal. ``right`` adds its other columns, which ``left`` doesn't have."""
+    renamed = right.select(*[F.col(c).alias(f"right_{c}") if c in keys else F.col(c) for c in right.columns])
+    condition = [F.col(c).eqNullSafe(F.col(f"right_{c}")) for c in keys]
+    return left.join(renamed, condition, how).drop(*[f"right_{c}" for c in keys])
