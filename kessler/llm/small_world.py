@@ -7,8 +7,8 @@ what a beam search returns is verified by cosine in double precision.
 
 Each task audits itself: some of its queries are also compared with the whole
 shard, and the beam widens until it finds every link the comparison does. A query
-whose whole beam consists of links may have more of them, so it is compared with
-the whole shard, in blocks.
+whose beam is half full of links stands in a crowd and may have more of them, so it is
+compared with the whole shard, in blocks.
 
 Links inside a crowd of near copies grow with the square of its size, so tasks do
 not emit them. They count each vector's links and emit a star per connected part,
@@ -29,8 +29,9 @@ from kessler.session import stored
 
 MIN_COSINE = 0.9
 NEIGHBOURS = 16
+SPARE = 4
 BUILD_BEAM = 32
-FIRST_BEAM = 16
+FIRST_BEAM = 24
 AUDIT_QUERIES = 256
 SHARDS = 8
 SHARD_ROWS = 100_000
@@ -130,7 +131,7 @@ def build_layers(unit: np.ndarray, width: int = NEIGHBOURS, beam: int = BUILD_BE
         done = 0
         if upper:
             done = len(upper[0])
-            links[:done] = upper[0]
+            links[:done] = upper[0][:, :width]
         while done < size:
             new = np.arange(done, min(size, done + max(4 * width, min(done, _CHUNK))))
             within = unit[new] @ unit[new].T
@@ -143,7 +144,7 @@ def build_layers(unit: np.ndarray, width: int = NEIGHBOURS, beam: int = BUILD_BE
             links[new] = _spread(unit, places, scores, width)
             _link_back(unit, links, new)
             done = new[-1] + 1
-        upper.insert(0, links)
+        upper.insert(0, _adopt(links))
     return upper
 
 
@@ -188,6 +189,22 @@ def _link_back(unit: np.ndarray, links: np.ndarray, new: np.ndarray) -> None:
         links[who] = _spread(unit, places, scores, width)
 
 
+def _adopt(links: np.ndarray) -> np.ndarray:
+    """Give vectors that no other one points to a place in the spare columns of their neighbours.
+
+    Inside a crowd a vector can lose all links to it, and no search would reach it.
+    """
+    links = np.hstack([links, np.full((len(links), SPARE), -1, np.int32)])
+    orphans = np.setdiff1d(np.arange(len(links)), links[links >= 0])
+    for orphan in orphans:
+        for neighbour in links[orphan, :-SPARE]:
+            free = np.flatnonzero(links[neighbour] < 0)
+            if neighbour >= 0 and len(free):
+                links[neighbour, free[0]] = orphan
+                break
+    return links
+
+
 def search_layers(unit: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """``(places, scores)`` of the ``beam`` nearest vectors found for each query, unordered, padded with -inf."""
     places = np.zeros((len(queries), 1), np.int64)
@@ -247,9 +264,9 @@ def _search_shard(shard: pd.DataFrame, block: pd.DataFrame, min_cosine: float) -
         return verified(rows[near], places)
 
     def beam_links(rows: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Links of ``rows``; those whose beam holds nothing but links are compared with the whole shard."""
+        """Links of ``rows``; those whose beam is half full of links are compared with the whole shard."""
         places, scores = search_layers(unit, layers, asked[rows].astype(np.float32), beam)
-        full = scores.min(axis=1) >= loose
+        full = 2 * (scores >= loose).sum(axis=1) >= beam
         near, column = np.nonzero((scores >= loose) & ~full[:, None])
         found, rest = verified(rows[near], places[near, column]), scan(rows[full])
         return np.concatenate([found[0], rest[0]]), np.concatenate([found[1], rest[1]])
@@ -258,6 +275,7 @@ def _search_shard(shard: pd.DataFrame, block: pd.DataFrame, min_cosine: float) -
     truth, beam = len(scan(audit)[0]), FIRST_BEAM
     while 2 * beam < len(ids) and len(beam_links(audit, beam)[0]) < truth:
         beam *= 2
+    beam *= 2  # a margin for the queries that the audit doesn't see
     find = scan if 2 * beam >= len(ids) else lambda rows: beam_links(rows, beam)
 
     counts, stars = np.zeros(len(asked_ids), np.int64), []
