@@ -165,7 +165,7 @@ def docking_links(latest: DataFrame) -> DataFrame:
     """Undirected links from docked objects to the host id in their orbit centre."""
     centre = F.regexp_replace(F.col("orbit_center"), r"^\s+|\s+$", "")
     return latest.where(centre.rlike("^[0-9]+$")).select(
-        F.col("norad_cat_id").alias("src"), centre.cast("long").alias("dst")
+        F.col("norad_cat_id").alias("src"), centre.try_cast("long").alias("dst")
     ).where(F.col("dst").isNotNull())
 
 

@@ -149,17 +149,22 @@ def latest_element_sets(element_sets: DataFrame) -> DataFrame:
 
 
 def latest_from_snapshots(gp_snapshots: DataFrame) -> DataFrame:
-    """Each object's latest element set, straight from the snapshots.
+    """Each object's latest element set, straight from the snapshots in one scan.
 
-    Equal to ``latest_element_sets(build_element_sets(gp))`` but without
-    deduplicating every element set: the newest epoch per object is a small
-    one-row-per-object table, the semi join against it filters the snapshots
-    before any wide shuffle (adaptive execution broadcasts it when measured
-    small), and only the sightings of each newest set are folded.
+    Equal to ``latest_element_sets(build_element_sets(gp))``: the greatest epoch's
+    earliest sighting gives the attributes, its latest one ends the seen-span. Both
+    are ordered structs, so map tasks fold their rows before the only shuffle.
     """
-    newest = gp_snapshots.groupBy("norad_cat_id").agg(F.max("epoch").alias("epoch"))
-    rows = gp_snapshots.join(newest, KEY, "left_semi")
-    return merge_sightings(sightings(rows))
+    rows = gp_snapshots.where(F.col("epoch").isNotNull())
+    first = F.min(F.struct(-F.unix_micros("epoch"), "epoch", "snapshot_at", "source_group", *ATTRIBUTES)).alias("_first")
+    last = F.max(F.struct("epoch", "snapshot_at")).alias("_last")
+    flat = rows.groupBy("norad_cat_id").agg(first, last).select(
+        "norad_cat_id",
+        *[F.col(f"_first.{c}").alias(c) for c in ["epoch", *ATTRIBUTES, "source_group"]],
+        F.col("_first.snapshot_at").alias("first_seen_at"),
+        F.col("_last.snapshot_at").alias("last_seen_at"),
+    )
+    return with_orbit_columns(flat).select(*COLUMNS)
 
 
 def change_type(delta_a, delta_i, later_perigee) -> F.Column:

@@ -83,6 +83,21 @@ def build_object_dimension(latest_catalogue: DataFrame, latest_elements: DataFra
     )
 
 
+def catalogued_objects(latest_catalogue: DataFrame) -> DataFrame:
+    """The object dimension's catalogue columns, for tables that need no element sets."""
+    return latest_catalogue.select(
+        "norad_cat_id",
+        "object_name",
+        "object_id",
+        "object_type",
+        "owner",
+        "launch_date",
+        "decay_date",
+        F.col("decay_date").isNull().alias("is_in_orbit"),
+        F.col("snapshot_date").alias("catalogue_as_of"),
+    )
+
+
 def build_reentries(dimension: DataFrame, history: DataFrame) -> DataFrame:
     """Objects with a decay date, when it was first reported and for how long they flew."""
     first_report = (

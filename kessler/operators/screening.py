@@ -165,6 +165,47 @@ def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
     return pairs.where(dist2 <= F.lit(r * r))
 
 
+def reachable_pairs(
+    states: DataFrame,
+    step_s: float = STEP_S,
+    threshold_km: float = THRESHOLD_KM,
+    speed_bound_kms: float = SPEED_BOUND_KMS,
+) -> DataFrame:
+    """Candidate pairs that can pass within the threshold half a step from each instant.
+
+    The grid finds all pairs up to the speed bound. A faster pair needs a state faster
+    than half of it, which no bound orbit has for long; these few states are compared
+    with the others of their step, up to the distance that their speeds can close.
+    """
+    radius = search_radius_km(threshold_km, step_s, speed_bound_kms)
+    axes = ("x", "y", "z", "vx", "vy", "vz")
+    speed = F.sqrt(F.col("vx") ** 2 + F.col("vy") ** 2 + F.col("vz") ** 2)
+    moving = states.withColumn("speed", speed)
+    is_fast = (F.col("speed") > speed_bound_kms / 2) & _finite("speed")
+    fast = moving.where(is_fast).select(
+        "step", "t", F.col("norad_cat_id").alias("f_id"), F.col("speed").alias("f_speed"), *[F.col(c).alias(f"f_{c}") for c in axes]
+    )
+    others = moving.select(
+        "step", F.col("norad_cat_id").alias("o_id"), F.col("speed").alias("o_speed"), is_fast.alias("o_fast"),
+        *[F.col(c).alias(f"o_{c}") for c in axes],
+    )
+    apart = F.sqrt(sum((F.col(f"f_{c}") - F.col(f"o_{c}")) ** 2 for c in ("x", "y", "z")))
+    reach = threshold_km + (F.col("f_speed") + F.col("o_speed")) * step_s / 2
+    met = fast.join(others, "step").where(
+        (F.col("f_id") != F.col("o_id")) & (~F.col("o_fast") | (F.col("f_id") < F.col("o_id"))) & (apart > radius) & (apart <= reach)
+    )
+    first = F.col("f_id") < F.col("o_id")
+    beyond = met.select(
+        "step",
+        "t",
+        F.least("f_id", "o_id").alias("norad_a"),
+        F.greatest("f_id", "o_id").alias("norad_b"),
+        *[F.when(first, F.col(f"f_{c}")).otherwise(F.col(f"o_{c}")).alias(f"a{c}") for c in axes],
+        *[F.when(first, F.col(f"o_{c}")).otherwise(F.col(f"f_{c}")).alias(f"b{c}") for c in axes],
+    )
+    return candidate_pairs(states, radius).unionByName(beyond)
+
+
 def _relative(pairs: DataFrame) -> DataFrame:
     cols = {}
     for c in ("x", "y", "z"):
@@ -213,10 +254,9 @@ def refine_closest_approach(
     speed_bound_kms: float = SPEED_BOUND_KMS,
     block_steps: int = BLOCK_STEPS,
 ) -> DataFrame:
-    """All hits per step and pair, co-moving pairs included."""
-    radius = search_radius_km(threshold_km, step_s, speed_bound_kms)
+    """All hits per step and pair, co-moving pairs included, at any relative speed."""
     usable = usable_states(states, block_steps)
-    return refine(candidate_pairs(usable, radius), step_s, threshold_km)
+    return refine(reachable_pairs(usable, step_s, threshold_km, speed_bound_kms), step_s, threshold_km)
 
 
 def co_moving_pairs(hits: DataFrame, co_moving_kms: float = CO_MOVING_KMS) -> DataFrame:

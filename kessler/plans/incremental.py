@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kessler.functions.time import utc_date, utc_timestamp_literal
 from kessler.operators import catalogue, elements, marts
 from kessler.session import scratch_path
-from kessler.sources.tables import TableSet
+from kessler.sources.tables import TableSet, path_exists
 
 EPOCH_ALL = "1970-01-01 00:00:00"
 DEFAULT_CUTOFF = "2026-10-21 00:00:00"
@@ -34,28 +34,23 @@ DEFAULT_HIGH_WATER = "2026-10-28 00:00:00"
 ELEMENT_PARTITION = "epoch_date"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition: str, whole: bool = False) -> None:
+    """Replace the partitions that ``df`` has rows for, or the whole table."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(partition)
         .option("compression", "zstd")
         .parquet(path)
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ------------------------------------------------------------------ element sets
 
 
-def write_element_sets(element_sets: DataFrame, path: str) -> None:
+def write_element_sets(element_sets: DataFrame, path: str, whole: bool = False) -> None:
     """Store element sets partitioned by UTC epoch day."""
-    _overwrite_partitions(element_sets.withColumn(ELEMENT_PARTITION, utc_date("epoch")), path, ELEMENT_PARTITION)
+    _overwrite_partitions(element_sets.withColumn(ELEMENT_PARTITION, utc_date("epoch")), path, ELEMENT_PARTITION, whole)
 
 
 def read_element_sets(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +88,7 @@ def upsert_element_rows(spark: SparkSession, path: str, batch_rows: DataFrame) -
     days = [r[0] for r in batch_rows.select(utc_date("epoch").alias("d")).distinct().collect()]
     if not days:
         return 0
-    exists = _exists(spark, path)
+    exists = path_exists(spark, path)
     if exists:
         stored_days = spark.read.parquet(path).where(F.col(ELEMENT_PARTITION).isin(days))
     else:

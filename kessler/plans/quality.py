@@ -2,15 +2,48 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kessler.functions.orbit import OBJECT_TYPES, REGIMES
-from kessler.operators import elements, quality
+from kessler.operators import catalogue, elements, marts, quality, screening
 from kessler.plans import screening as screening_jobs
 from kessler.plans import warehouse
+from kessler.session import stored
 from kessler.sources.tables import TableSet
 
 
+NOT_NULL = [
+    ("build_catalogue_latest", "norad_cat_id"),
+    ("build_object_dimension", "norad_cat_id"),
+    ("build_element_sets", "norad_cat_id"),
+    ("build_element_sets", "epoch"),
+    ("build_object_history", "valid_from"),
+    ("detect_manoeuvres", "change_type"),
+]
+ACCEPTED = [
+    ("build_catalogue_latest", "object_type", OBJECT_TYPES),
+    ("build_object_dimension", "orbit_regime", REGIMES),
+    ("detect_manoeuvres", "change_type", elements.CHANGE_TYPES),
+]
+SET_RANGES = [
+    ("eccentricity", 0.0, 0.9999),
+    ("inclination", 0.0, 180.0),
+    ("mean_motion", 0.05, 17.5),
+    ("perigee_km", -200.0, 500000.0),
+]
+APPROACH_RANGES = [("miss_km", 0.0, 50.0), ("relative_speed_kms", 0.0, 22.0)]
+COMBINATIONS = [
+    ("build_catalogue_changes", ["norad_cat_id", "snapshot_date"]),
+    ("build_object_history", ["norad_cat_id", "version"]),
+    ("build_object_history", ["norad_cat_id", "valid_from"]),
+    ("build_element_sets", ["norad_cat_id", "epoch"]),
+    ("build_orbit_population", ["snapshot_date", "object_type", "orbit_regime"]),
+]
+
+
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object ids occurring twice in the latest catalogue or the dimension."""
     return quality.unique_keys(
@@ -110,25 +143,14 @@ def quality_report(tables: dict[str, DataFrame], gp_snapshots: DataFrame, satcat
         checks["unique_keys"] = quality.unique_keys(keyed)
     nn = [
         (n, t[n], c)
-        for n, c in [
-            ("build_catalogue_latest", "norad_cat_id"),
-            ("build_object_dimension", "norad_cat_id"),
-            ("build_element_sets", "norad_cat_id"),
-            ("build_element_sets", "epoch"),
-            ("build_object_history", "valid_from"),
-            ("detect_manoeuvres", "change_type"),
-        ]
+        for n, c in NOT_NULL
         if n in t
     ]
     if nn:
         checks["not_null"] = quality.not_null(nn)
     av = [
         (n, t[n], c, v)
-        for n, c, v in [
-            ("build_catalogue_latest", "object_type", OBJECT_TYPES),
-            ("build_object_dimension", "orbit_regime", REGIMES),
-            ("detect_manoeuvres", "change_type", elements.CHANGE_TYPES),
-        ]
+        for n, c, v in ACCEPTED
         if n in t
     ]
     if av:
@@ -136,29 +158,15 @@ def quality_report(tables: dict[str, DataFrame], gp_snapshots: DataFrame, satcat
     vr = []
     if "build_element_sets" in t:
         s = t["build_element_sets"]
-        vr += [
-            ("build_element_sets", s, ek, "eccentricity", 0.0, 0.9999),
-            ("build_element_sets", s, ek, "inclination", 0.0, 180.0),
-            ("build_element_sets", s, ek, "mean_motion", 0.05, 17.5),
-            ("build_element_sets", s, ek, "perigee_km", -200.0, 500000.0),
-        ]
+        vr += [("build_element_sets", s, ek, *r) for r in SET_RANGES]
     if "name_close_approaches" in t:
         a = t["name_close_approaches"]
-        vr += [
-            ("name_close_approaches", a, pk, "miss_km", 0.0, 50.0),
-            ("name_close_approaches", a, pk, "relative_speed_kms", 0.0, 22.0),
-        ]
+        vr += [("name_close_approaches", a, pk, *r) for r in APPROACH_RANGES]
     if vr:
         checks["value_ranges"] = quality.value_ranges(vr)
     uc = [
         (n, t[n], k)
-        for n, k in [
-            ("build_catalogue_changes", ["norad_cat_id", "snapshot_date"]),
-            ("build_object_history", ["norad_cat_id", "version"]),
-            ("build_object_history", ["norad_cat_id", "valid_from"]),
-            ("build_element_sets", ["norad_cat_id", "epoch"]),
-            ("build_orbit_population", ["snapshot_date", "object_type", "orbit_regime"]),
-        ]
+        for n, k in COMBINATIONS
         if n in t
     ]
     if uc:
@@ -176,20 +184,71 @@ def quality_report(tables: dict[str, DataFrame], gp_snapshots: DataFrame, satcat
     )
 
 
-def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every table and snapshot check in one report (see :func:`quality.publish_allowed`).
-
-    Each table is built once in the plan and shared by all checks that read it.
-    """
+def checked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The warehouse tables that checks read, each built once from those it depends on and stored."""
     t = TableSet(spark, tables_dir)
-    tables = {
-        "build_catalogue_latest": warehouse.catalogue_latest(spark, tables_dir),
-        "build_object_dimension": warehouse.object_dimension(spark, tables_dir),
-        "build_element_sets": warehouse.element_sets(spark, tables_dir),
-        "build_catalogue_changes": warehouse.catalogue_changes(spark, tables_dir),
-        "build_object_history": warehouse.object_history(spark, tables_dir),
+    latest = stored(catalogue.build_catalogue_latest(t.satcat_snapshots), "catalogue-latest")
+    sets = stored(elements.build_element_sets(t.gp_snapshots), "element-sets")
+    changes = stored(warehouse.catalogue_changes(spark, tables_dir), "catalogue-changes")
+    approaches = screening.screen_state_vectors(t.state_vectors)
+    built = {
+        "build_object_dimension": marts.build_object_dimension(latest, elements.latest_element_sets(sets)),
+        "build_object_history": catalogue.build_object_history(changes),
         "build_orbit_population": warehouse.orbit_population(spark, tables_dir),
-        "detect_manoeuvres": warehouse.manoeuvres(spark, tables_dir),
-        "name_close_approaches": screening_jobs.name_close_approaches(spark, tables_dir),
+        "detect_manoeuvres": elements.detect_manoeuvres(sets),
+        "name_close_approaches": screening.name_pairs(approaches, latest),
     }
-    return quality_report(tables, t.gp_snapshots, t.satcat_snapshots)
+    return {
+        "build_catalogue_latest": latest,
+        "build_element_sets": sets,
+        "build_catalogue_changes": changes,
+    } | {name: stored(df, name.replace("_", "-")) for name, df in built.items()}
+
+
+def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table and snapshot check in one report (see :func:`quality.publish_allowed`)."""
+    t = TableSet(spark, tables_dir)
+    return quality_report(checked_tables(spark, tables_dir), t.gp_snapshots, t.satcat_snapshots)
+
+
+def quality_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per check, table and column, with its violations.
+
+    ``(check_name, table_name, column_names, violations, severity, passed)``.
+    """
+    t, source = checked_tables(spark, tables_dir), TableSet(spark, tables_dir)
+    sets, approaches = "build_element_sets", "name_close_approaches"
+    found = [
+        ("check_unique_keys", n, "norad_cat_id", quality.unique_keys({n: t[n]}))
+        for n in ("build_catalogue_latest", "build_object_dimension")
+    ]
+    found += [("check_not_null", n, c, t[n].where(F.col(c).isNull())) for n, c in NOT_NULL]
+    found += [
+        ("check_accepted_values", n, c, t[n].where(F.col(c).isNotNull() & ~F.col(c).isin(values)).select(c).distinct())
+        for n, c, values in ACCEPTED
+    ]
+    found += [
+        ("check_value_ranges", n, c, quality.value_ranges([(n, t[n], F.lit(""), c, low, high)]))
+        for n, c, low, high in [(sets, *r) for r in SET_RANGES] + [(approaches, *r) for r in APPROACH_RANGES]
+    ]
+    found += [
+        ("check_unique_combinations", n, ",".join(c), quality.unique_combinations([(n, t[n], c)])) for n, c in COMBINATIONS
+    ]
+    found += [
+        ("check_history_contiguous", "build_object_history", "valid_to", quality.history_contiguous(t["build_object_history"])),
+        ("check_perigee_below_apogee", sets, "perigee_km", quality.perigee_below_apogee(t[sets])),
+        ("check_catalogue_complete", "satcat_snapshots", "snapshot_at", quality.catalogue_complete(source.satcat_snapshots).where("not passed")),
+        ("check_active_count_stable", "gp_snapshots", "snapshot_at", quality.active_count_stable(source.gp_snapshots).where("not passed")),
+    ]
+    rows = [
+        df.agg(F.count("*").alias("violations")).select(
+            F.lit(check).alias("check_name"),
+            F.lit(table).alias("table_name"),
+            F.lit(columns).alias("column_names"),
+            "violations",
+            F.lit("warn" if check == "check_active_count_stable" else "error").alias("severity"),
+            (F.col("violations") == 0).alias("passed"),
+        )
+        for check, table, columns, df in found
+    ]
+    return reduce(DataFrame.unionByName, rows)

@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kessler.functions.time import utc_date
 from kessler.operators import catalogue, elements, marts, propagation, quality, screening
 from kessler.plans import incremental
 from kessler.plans import ingest as ingest_jobs
 from kessler.plans import quality as quality_jobs
-from kessler.session import scratch_path
-from kessler.sources.tables import TableSet, read_snapshots
+from kessler.session import scratch_path, stored
+from kessler.sources.tables import TableSet, path_exists, read_snapshots
 
+DEFAULT_LATE_DAY = dt.date(2026, 10, 14)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Keys that order each table's compacted copy.
@@ -79,15 +81,17 @@ class Warehouse:
         return self.spark.read.parquet(self.table(name))
 
     def exists(self, name: str) -> bool:
-        return incremental._exists(self.spark, self.table(name))
+        return path_exists(self.spark, self.table(name))
 
     def write(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").option("compression", "zstd").parquet(self.table(name))
 
 
 def _stored_file_bytes(spark: SparkSession, path: str) -> int:
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
-    return int(files.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0])
+    """Size of a stored table's files, also of one without rows."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p).getLength()
 
 
 def build_tables(
@@ -97,24 +101,27 @@ def build_tables(
     states: DataFrame | None,
     today,
     screen_start: dt.datetime | None = None,
+    full: bool = False,
 ) -> list[tuple]:
     """Bring every warehouse table up to date; returns report rows.
 
     Close approaches come from ``states`` when given, otherwise from
-    propagating each object's latest element set from ``screen_start``.
+    propagating each object's latest element set from ``screen_start``. With
+    ``full`` nothing stored is reused, which takes in snapshots that landed too
+    late for the incremental runs.
     """
     spark = wh.spark
     out = []
     sets_path = wh.table("build_element_sets")
-    if wh.exists("build_element_sets"):
+    if not full and wh.exists("build_element_sets"):
         n = incremental.refresh_element_sets(spark, sets_path, gp)
         out.append(("tables", "build_element_sets", n, "merged", "incremental"))
     else:
-        incremental.write_element_sets(elements.build_element_sets(gp), sets_path)
+        incremental.write_element_sets(elements.build_element_sets(gp), sets_path, whole=True)
         out.append(("tables", "build_element_sets", None, "built", "full"))
     sets = incremental.read_element_sets(spark, sets_path)
 
-    if wh.exists("build_catalogue_latest"):
+    if not full and wh.exists("build_catalogue_latest"):
         fresh = incremental.refresh_catalogue_latest(wh.read("build_catalogue_latest"), satcat).checkpoint()
         wh.write("build_catalogue_latest", fresh)
         out.append(("tables", "build_catalogue_latest", None, "upserted", "incremental"))
@@ -123,19 +130,19 @@ def build_tables(
         out.append(("tables", "build_catalogue_latest", None, "built", "full"))
 
     changes_path = wh.table("build_catalogue_changes")
-    if wh.exists("build_catalogue_changes"):
+    if not full and wh.exists("build_catalogue_changes"):
         n = incremental.refresh_catalogue_changes(spark, changes_path, satcat, today)
         out.append(("tables", "build_catalogue_changes", n, "appended", "incremental"))
     else:
-        incremental._overwrite_partitions(catalogue.build_catalogue_changes(satcat, today), changes_path, "snapshot_date")
+        incremental._overwrite_partitions(catalogue.build_catalogue_changes(satcat, today), changes_path, "snapshot_date", whole=True)
         out.append(("tables", "build_catalogue_changes", None, "built", "full"))
 
     pop_path = wh.table("build_orbit_population")
-    if wh.exists("build_orbit_population"):
+    if not full and wh.exists("build_orbit_population"):
         n = incremental.refresh_orbit_population(spark, pop_path, satcat, today)
         out.append(("tables", "build_orbit_population", n, "appended", "incremental"))
     else:
-        incremental._overwrite_partitions(marts.build_orbit_population(satcat, today), pop_path, "snapshot_date")
+        incremental._overwrite_partitions(marts.build_orbit_population(satcat, today), pop_path, "snapshot_date", whole=True)
         out.append(("tables", "build_orbit_population", None, "built", "full"))
 
     changes = spark.read.parquet(changes_path).select(*catalogue.CHANGE_COLUMNS)
@@ -155,7 +162,8 @@ def build_tables(
     if states is not None:
         approaches = screening.screen_state_vectors(states)
     elif screen_start is not None:
-        approaches, _ = propagation.screen(latest_sets, screen_start)
+        approaches, summary = propagation.screen(latest_sets, screen_start)
+        wh.write("screening_summary", summary)
     if approaches is not None:
         wh.write("close_approaches", approaches)
         wh.write("name_close_approaches", screening.name_pairs(wh.read("close_approaches"), dim))
@@ -212,21 +220,28 @@ def refresh(
     publish: bool = True,
     screen_from: str = "states",
     screen_start: dt.datetime | None = None,
+    full: bool = False,
+    fail_on_errors: bool = False,
 ) -> DataFrame:
     """One refresh over the captured downloads and snapshot tables of ``tables_dir``.
 
     ``screen_from`` is ``"states"`` (the state-vector table) or ``"elements"``
     (propagate the latest element sets from ``screen_start``, by default the
-    current time in whole seconds).
+    current time in whole seconds). ``full`` rebuilds every table from all
+    snapshots. With ``fail_on_errors`` a run in which downloads failed raises
+    :class:`~kessler.plans.ingest.IngestFailed` once everything else is saved;
+    otherwise the report says so.
     """
     wh = Warehouse(spark, root)
     t = TableSet(spark, tables_dir)
     report = []
+    failure = None
     try:
         ing = ingest_jobs.ingest_element_downloads(spark, t.payloads, wh.raw, wh.bronze("gp"))
         report.append(("ingest", "bronze gp", ing.agg(F.sum("rows_written")).first()[0], "written", None))
     except ingest_jobs.IngestFailed as failed:
-        report.append(("ingest", "bronze gp", None, "failed", str(failed)[:500]))
+        failure = failed
+        report.append(("ingest", "bronze gp", None, "failed", str(failed)))
     cat = ingest_jobs.ingest_catalogue_downloads(spark, t.payloads, t.satcat_snapshots, wh.raw, wh.bronze("satcat"))
     report.append(("ingest", "bronze satcat", cat.agg(F.sum("objects")).first()[0], "written", None))
 
@@ -234,9 +249,9 @@ def refresh(
     satcat = read_snapshots(spark, [f"{tables_dir}/satcat_snapshots.parquet", wh.bronze("satcat")], "satcat_snapshots")
     if screen_from == "elements":
         start = screen_start or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        report += build_tables(wh, gp, satcat, None, today, start)
+        report += build_tables(wh, gp, satcat, None, today, start, full)
     else:
-        report += build_tables(wh, gp, satcat, t.state_vectors, today)
+        report += build_tables(wh, gp, satcat, t.state_vectors, today, full=full)
 
     checks = stored_checks(wh, gp, satcat).checkpoint()
     allowed = quality.publish_allowed(checks)
@@ -249,6 +264,8 @@ def refresh(
             report.append(("publish", r["table_name"], r["row_count"], "published", f"{r['bytes_before']}->{r['bytes_after']} bytes"))
     else:
         report.append(("publish", None, None, "skipped", "blocking checks failed" if not allowed else "disabled"))
+    if failure and fail_on_errors:
+        raise failure
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -257,6 +274,31 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(spark, tables_dir, scratch_path(spark, "warehouse"))
 
 
+def full_refresh(
+    spark: SparkSession, tables_dir: str, late_day=DEFAULT_LATE_DAY, today=catalogue.DEFAULT_TODAY
+) -> DataFrame:
+    """Take in a day of snapshots that landed too late for the incremental runs.
+
+    The stored tables are first built without the snapshots of ``late_day``, then all
+    are rebuilt from everything. Returns for each incrementally kept table its rows
+    before and after, and how many keys came and went.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    t = TableSet(spark, tables_dir)
+    on_time = utc_date("snapshot_at") != F.lit(late_day)
+    build_tables(wh, t.gp_snapshots.where(on_time), t.satcat_snapshots.where(on_time), None, today)
+    names = ["build_element_sets", "build_catalogue_latest", "build_catalogue_changes", "build_orbit_population"]
+    before = {n: stored(wh.read(n).select(*TABLE_KEYS[n]), "keys") for n in names}
+    build_tables(wh, t.gp_snapshots, t.satcat_snapshots, None, today, full=True)
+    rows = []
+    for name in names:
+        old, new = before[name], wh.read(name).select(*TABLE_KEYS[name])
+        rows.append((name, old.count(), new.count(), new.subtract(old).count(), old.subtract(new).count()))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before long, rows_after long, keys_added long, keys_removed long"
+    )
+
+
 def compact_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse tables, then copy each to a new self-contained location.
 

@@ -62,7 +62,7 @@ def manoeuvres_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def headline_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects in orbit by type and the number of close pairs."""
     return reports.headline_counts(
-        warehouse.object_dimension(spark, tables_dir),
+        warehouse.catalogued_objects(spark, tables_dir),
         screening_jobs.name_close_approaches(spark, tables_dir),
     )
 
@@ -75,14 +75,14 @@ def snapshot_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manoeuvres_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manoeuvres and manoeuvring objects per owner and type."""
     return reports.manoeuvres_by_owner(
-        warehouse.manoeuvres(spark, tables_dir), warehouse.object_dimension(spark, tables_dir)
+        warehouse.manoeuvres(spark, tables_dir), warehouse.catalogued_objects(spark, tables_dir)
     )
 
 
 def tracking_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-orbit objects whose newest element set is too old to screen, or missing."""
     return reports.tracking_staleness(
-        warehouse.object_dimension(spark, tables_dir), snapshot_time(spark, tables_dir)
+        warehouse.catalogued_objects(spark, tables_dir), snapshot_time(spark, tables_dir)
     )
 
 
@@ -100,5 +100,5 @@ def approx_update_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     """Median and 90th-percentile hours between element sets per object type."""
     gp = TableSet(spark, tables_dir).gp_snapshots
     return reports.approx_update_gap_quantiles(
-        elements.build_element_sets(gp, needed=[]), warehouse.object_dimension(spark, tables_dir)
+        elements.build_element_sets(gp, needed=[]), warehouse.catalogued_objects(spark, tables_dir)
     )

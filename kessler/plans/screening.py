@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kessler.operators import screening
+from kessler.operators import screening, trends
 from kessler.plans import warehouse
-from kessler.sources.tables import TableSet
+from kessler.sources.tables import TableSet, table_path
 
 
 def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,10 +61,15 @@ def screening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def name_close_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screened approaches with both objects' name, type and owner."""
     return screening.name_pairs(
-        screen_state_vectors(spark, tables_dir), warehouse.object_dimension(spark, tables_dir)
+        screen_state_vectors(spark, tables_dir), warehouse.catalogued_objects(spark, tables_dir)
     )
 
 
 def close_approaches_by_owner_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approaches summarised per pair of owners."""
     return screening.by_owner_pair(name_close_approaches(spark, tables_dir))
+
+
+def conjunction_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each predicted encounter changed from run to run."""
+    return trends.conjunction_trend(spark.read.parquet(table_path(tables_dir, "screening_history")))

@@ -71,10 +71,15 @@ def object_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.build_object_dimension(catalogue_latest(spark, tables_dir), latest)
 
 
+def catalogued_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue columns of the object dimension, without reading element sets."""
+    return marts.catalogued_objects(catalogue_latest(spark, tables_dir))
+
+
 def reentries(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:
     """Objects with a decay date, first report day and days in orbit."""
     return marts.build_reentries(
-        object_dimension(spark, tables_dir), object_history(spark, tables_dir, today)
+        catalogued_objects(spark, tables_dir), object_history(spark, tables_dir, today)
     )
 
 
@@ -100,12 +105,12 @@ def population_change(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY)
 
 def launches_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogued launches per year."""
-    return marts.build_launches_by_year(object_dimension(spark, tables_dir))
+    return marts.build_launches_by_year(catalogued_objects(spark, tables_dir))
 
 
 def owners_in_orbit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects in orbit per owner."""
-    return marts.build_owners_in_orbit(object_dimension(spark, tables_dir))
+    return marts.build_owners_in_orbit(catalogued_objects(spark, tables_dir))
 
 
 def docked_complexes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ leaves a table that equals the batch build over all input seen:
   state store and upserts the keys each micro-batch changes;
 * the change log appends the days a micro-batch closes, seeded with each
   object's newest stored state (recomputing only if a day closes late);
-* the daily population uses event-time day windows with a watermark, so a
-  day is appended once, when a later day's row has arrived;
+* the daily population counts a day when a later day's row has arrived, and
+  again if rows of that day land late;
 * payload ingest parses each micro-batch and skips payloads already written.
 """
 
@@ -22,7 +22,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kessler.functions import orbit
 from kessler.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE
 from kessler.functions.time import utc_date
 from kessler.operators import catalogue, elements, marts
@@ -30,7 +29,7 @@ from kessler.plans import incremental
 from kessler.schemas import CATALOGUE_FIELDS, TRACKED_FIELDS
 from kessler.session import scratch_path
 from kessler.sources import payloads
-from kessler.sources.tables import stream_table, table_path
+from kessler.sources.tables import path_exists, read_stored, stream_table, table_path
 
 
 # Manoeuvre pairs span at most three days (of minute boundaries).
@@ -85,7 +84,7 @@ def run_catalogue_latest_stream(spark: SparkSession, source: str, table: str, ch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if incremental._exists(s, table):
+        if path_exists(s, table):
             stored = s.read.parquet(table)
             merged = stored.join(batch.select("norad_cat_id"), "norad_cat_id", "left_anti").unionByName(batch)
         else:
@@ -105,16 +104,41 @@ def stream_catalogue_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ change log
 
 
+def _store_batch_rows(batch: DataFrame, batch_id: int, columns: list[str], path: str) -> set:
+    """Keep a batch's catalogue rows by batch and UTC day; a replayed batch replaces its own. Returns its days."""
+    rows = batch.select(*columns).withColumns({"batch_id": F.lit(batch_id), "day": utc_date("snapshot_at")})
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", "day")
+        .parquet(path)
+    )
+    if not path_exists(batch.sparkSession, f"{path}/batch_id={batch_id}"):
+        return set()
+    kept = batch.sparkSession.read.parquet(path).where(F.col("batch_id") == batch_id)
+    return {r[0] for r in kept.select("day").distinct().collect()}
+
+
+def _days_to_close(rows: DataFrame, batch_days: set, closed: set) -> tuple[list, dt.date]:
+    """Days before the newest one that this batch changed or that were never closed, and the newest."""
+    days = {r[0] for r in rows.select("day").distinct().collect()}
+    newest = max(days)
+    return sorted(d for d in days if d < newest and (d in batch_days or d not in closed)), newest
+
+
 def run_catalogue_changes_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
     """Close UTC days as later days arrive and keep the change log of closed days.
 
-    State lives in tables under ``root``: ``rows`` (catalogue rows by day),
-    ``daily`` (each object's attribute hash per closed day) and ``changes``
-    (by ``snapshot_date``). When newly closed days all follow the days already
-    closed, which is the usual case, each object's first new day is compared
-    with its newest stored hash and only the new day partitions are written.
-    A day that closes out of order makes the log be recomputed from the daily
-    hashes, so any arrival order gives the batch result.
+    State lives in tables under ``root``: ``rows`` (catalogue rows by batch and
+    day), ``changes`` (by ``snapshot_date``) and ``daily`` (each object's attribute
+    hash per closed day). A day counts as closed once it is in ``daily``, which is
+    written last, so a batch that stopped halfway closes its days again.
+
+    When newly closed days all follow the days already closed, which is the usual
+    case, each object's first new day is compared with its newest stored hash and
+    only the new day partitions are written. A day that closes out of order makes
+    the log be recomputed from the daily hashes, so any arrival order gives the
+    batch result.
     """
     stream = stream_table(spark, source, "satcat_snapshots", max_files)
     rows_path, daily_path, changes_path = f"{root}/rows", f"{root}/daily", f"{root}/changes"
@@ -122,37 +146,28 @@ def run_catalogue_changes_stream(spark: SparkSession, source: str, root: str, ch
 
     def close_days(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = batch.select(*cols).withColumn("day", utc_date("snapshot_at")).checkpoint()
-        batch_days = {r[0] for r in rows.select("day").distinct().collect()}
+        batch_days = _store_batch_rows(batch, batch_id, cols, rows_path)
         if not batch_days:
             return
-        had = incremental._exists(s, rows_path)
-        prev_max = s.read.parquet(rows_path).agg(F.max("day")).first()[0] if had else None
-        rows.write.mode("append").partitionBy("day").parquet(rows_path)
-        new_max = max([d for d in [prev_max, *batch_days] if d is not None])
-        touched = sorted({d for d in batch_days | ({prev_max} if prev_max else set()) if d < new_max})
+        rows = s.read.parquet(rows_path)
+        had = path_exists(s, daily_path)
+        closed = {r[0] for r in s.read.parquet(daily_path).select("snapshot_date").distinct().collect()} if had else set()
+        touched, _ = _days_to_close(rows, batch_days, closed)
         if not touched:
             return
-        closed_before = (
-            s.read.parquet(daily_path).agg(F.max("snapshot_date")).first()[0]
-            if incremental._exists(s, daily_path)
-            else None
-        )
-        closed = s.read.parquet(rows_path).where(F.col("day").isin(touched))
-        daily = catalogue.daily_last(closed, TRACKED_FIELDS).withColumn(
+        daily = catalogue.daily_last(rows.where(F.col("day").isin(touched)), TRACKED_FIELDS).withColumn(
             "attr_hash", catalogue.attr_hash(*TRACKED_FIELDS)
         ).checkpoint()
-        incremental._overwrite_partitions(daily, daily_path, "snapshot_date")
-        if closed_before is None or touched[0] > closed_before:
+        if not closed or touched[0] > max(closed):
             seed = None
-            if incremental._exists(s, changes_path):
-                seed = s.read.parquet(changes_path).groupBy("norad_cat_id").agg(
-                    F.max_by("attr_hash", "snapshot_date").alias("prev_hash")
-                )
+            if path_exists(s, changes_path):
+                before = s.read.parquet(changes_path).where(F.col("snapshot_date") < F.lit(touched[0]))
+                seed = before.groupBy("norad_cat_id").agg(F.max_by("attr_hash", "snapshot_date").alias("prev_hash"))
             new = catalogue.keep_changes(daily.select(*catalogue.CHANGE_COLUMNS), seed).checkpoint()
             incremental._overwrite_partitions(new, changes_path, "snapshot_date")
         else:
-            hashed = s.read.parquet(daily_path).select(*catalogue.CHANGE_COLUMNS)
+            others = s.read.parquet(daily_path).where(~F.col("snapshot_date").isin(touched))
+            hashed = others.select(*catalogue.CHANGE_COLUMNS).unionByName(daily.select(*catalogue.CHANGE_COLUMNS))
             (
                 catalogue.keep_changes(hashed)
                 .checkpoint()
@@ -161,6 +176,7 @@ def run_catalogue_changes_stream(spark: SparkSession, source: str, root: str, ch
                 .partitionBy("snapshot_date")
                 .parquet(changes_path)
             )
+        incremental._overwrite_partitions(daily, daily_path, "snapshot_date")
 
     _run(stream.writeStream.foreachBatch(close_days), checkpoint)
 
@@ -175,48 +191,31 @@ def stream_catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ population
 
 
-def daily_population_stream(stream: DataFrame) -> DataFrame:
-    """In-orbit objects per UTC day, type and regime, emitted once per closed day.
+def run_daily_population_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Count each UTC day's objects in orbit once a later day has arrived.
 
-    The first windowed aggregate keeps each object's last row of the day; the
-    second counts them. With a zero-delay watermark a day closes when a row
-    of a later day arrives.
+    Catalogue rows are kept by batch and day in ``<table>_rows``. A batch counts the
+    days that it closes, and counts anew a closed day that it brings late rows for,
+    replacing that day's partition; so days may land in any order.
     """
-    last = (
-        stream.withWatermark("snapshot_at", "0 seconds")
-        .groupBy(F.window("snapshot_at", "1 day").alias("w"), "norad_cat_id")
-        .agg(
-            F.max(
-                F.struct("snapshot_at", "object_type", "decay_date", "perigee_km", "apogee_km", "period_min")
-            ).alias("r")
-        )
-    )
-    day = utc_date(F.col("w.start"))
-    in_orbit = last.select(
-        F.window_time("w").alias("day_time"),
-        day.alias("snapshot_date"),
-        F.col("r.object_type").alias("object_type"),
-        F.col("r.decay_date").alias("decay_date"),
-        orbit.catalogue_regime("r.perigee_km", "r.apogee_km", "r.period_min").alias("orbit_regime"),
-    ).where(F.col("decay_date").isNull() | (F.col("decay_date") > F.col("snapshot_date")))
-    counts = in_orbit.groupBy(F.window("day_time", "1 day").alias("w2"), "object_type", "orbit_regime").agg(
-        F.count("*").alias("objects")
-    )
-    return counts.select(
-        utc_date(F.col("w2.start")).alias("snapshot_date"), "object_type", "orbit_regime", "objects"
-    )
+    stream = stream_table(spark, source, "satcat_snapshots", max_files)
+    rows_path = f"{table.rstrip('/')}_rows"
+    cols = ["norad_cat_id", "snapshot_at", "object_type", "decay_date", "perigee_km", "apogee_km", "period_min"]
 
+    def count_days(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        batch_days = _store_batch_rows(batch, batch_id, cols, rows_path)
+        if not batch_days:
+            return
+        rows = s.read.parquet(rows_path)
+        had = path_exists(s, table)
+        counted = {r[0] for r in s.read.parquet(table).select("snapshot_date").distinct().collect()} if had else set()
+        touched, newest = _days_to_close(rows, batch_days, counted)
+        if touched:
+            days = rows.where(F.col("day").isin(touched)).withColumn("snapshot_date", F.col("day"))
+            incremental._overwrite_partitions(marts.build_orbit_population(days, newest), table, "snapshot_date")
 
-def run_daily_population_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
-    stream = stream_table(spark, source, "satcat_snapshots", max_files)
-    writer = (
-        daily_population_stream(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", table)
-        .partitionBy("snapshot_date")
-    )
-    _run(writer, checkpoint)
+    _run(stream.writeStream.foreachBatch(count_days), checkpoint)
 
 
 def stream_daily_population(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,10 +240,9 @@ def run_payload_stream(spark: SparkSession, source: str, root: str, checkpoint:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         gp = batch.where(F.col("source") == "gp")
-        if incremental._exists(s, bronze):
-            gp = gp.join(s.read.parquet(bronze).select("payload_id").distinct(), "payload_id", "left_anti")
-        if incremental._exists(s, quarantine):
-            gp = gp.join(s.read.parquet(quarantine).select("payload_id"), "payload_id", "left_anti")
+        for kept in (bronze, quarantine):
+            done = read_stored(s, kept, "payload_id long").distinct()
+            gp = gp.join(done, "payload_id", "left_anti")
         parsed = payloads.parse_gp_payloads(gp).checkpoint()
         payloads.gp_rows(parsed).write.mode("append").partitionBy("snapshot_date").parquet(bronze)
         parsed.where(F.col("outcome") == "failed").select(
@@ -308,7 +306,7 @@ def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, chec
         in_window = F.unix_micros("epoch").between(lo, hi)
         fresh = elements.detect_manoeuvres(sets).where(in_window).checkpoint()
         flag = touched.withColumn("_touched", F.lit(True))
-        if incremental._exists(s, alerts_path):
+        if path_exists(s, alerts_path):
             stored = s.read.parquet(alerts_path).join(flag, "norad_cat_id", "left")
             hit = F.col("_touched").isNotNull() & in_window
             old = stored.where(hit).drop("_touched")
@@ -316,7 +314,7 @@ def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, chec
         else:
             old = fresh.limit(0)
             kept = fresh.limit(0)
-        logged = incremental._exists(s, log_path) and (
+        logged = path_exists(s, log_path) and (
             s.read.parquet(log_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
         )
         if not logged:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLE_NAMES = ["gp_snapshots", "satcat_snapshots", "state_vectors", "payloads"]
+TABLE_NAMES = ["gp_snapshots", "satcat_snapshots", "state_vectors", "payloads", "screening_history"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
