@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,14 +36,37 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: How the vocabulary's texts are cut before pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+UNSPLIT = r"[\s\S]+"
 END_OF_TEXT = "<|endoftext|>"
+#: What \s stands for in SPLIT.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: SPLIT can't match white space of about a million characters, so runs from this length on are cut out first.
+LONG_SPACE = 100_000
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """Byte-level BPE from the lines of a rank file; the end-of-text mark has the next free id."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+    return tiktoken.Encoding("byte-bpe", pat_str=split, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+
+
+def token_ids(text: str, ranks: bytes, long_space: int = LONG_SPACE) -> np.ndarray:
+    """Token ids of a text, however long its white space is."""
+    encode = encoding(ranks).encode_to_numpy
+    if len(text) < long_space:
+        return encode(text, allowed_special="all")
+    parts, done = [], 0
+    for run in re.finditer(f"(?<!{SPACE}){SPACE}{{{long_space},}}", text):
+        # The last character of a run belongs to the word after it.
+        followed = run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end())
+        end = run.end() - followed
+        parts += [
+            encode(text[done : run.start()], allowed_special="all"),
+            encoding(ranks, UNSPLIT).encode_to_numpy(text[run.start() : end]),
+        ]
+        done = end
+    return np.concatenate([*parts, encode(text[done:], allowed_special="all")])
 
 
 def tokenised_pieces(
@@ -63,11 +87,10 @@ def tokenised_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_to_numpy
         for batch in batches:
             rows = []
             for i, value in enumerate(batch.column(1)):
-                ids = np.append(encode(value.as_py() or "", allowed_special="all"), end_token).astype("<u4")
+                ids = np.append(token_ids(value.as_py() or "", ranks.value), end_token).astype("<u4")
                 first = (len(ids) - 1) % sequence_tokens + 1
                 bounds = [0, *range(first, len(ids) + 1, sequence_tokens)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):

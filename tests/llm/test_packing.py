@@ -6,7 +6,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from kessler.llm.packing import RANKS_FILE, best_two_fit, pack, sequences, tokenised_pieces
+from kessler.llm.packing import RANKS_FILE, best_two_fit, pack, sequences, token_ids, tokenised_pieces
 from kessler.session import stored
 
 DIR = os.environ["TOKENIZER_DIR"]
@@ -35,6 +35,19 @@ def test_round_trip_with_the_reference_tokenizer(spark):
     assert pack(stored(tokenised_pieces(df.limit(0), os.path.join(DIR, RANKS_FILE)), "pieces")).count() == 0
 
 
+def test_long_white_space():
+    with open(os.path.join(DIR, RANKS_FILE), "rb") as file:
+        ranks = file.read()
+    tokenizer = Tokenizer.from_file(os.path.join(DIR, "byte_bpe_50k.json"))
+    rng = random.Random(2)
+    parts = ["a", "'s", "7", " ", "  ", "\n", "\t \n", "\u3000", "\x1c", "\x85", "<|endoftext|>", "漢", "-"]
+    for _ in range(2000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        assert token_ids(text, ranks, long_space=2).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"):
+        assert token_ids(text, ranks).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_few_sequences():
     rng = np.random.default_rng(6)
     for lengths in (rng.integers(1, 1025, 4000), np.full(100, 600), np.full(99, 300), np.array([1024, 1, 512, 512]), rng.integers(250, 420, 999)):
