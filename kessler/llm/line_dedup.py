@@ -21,13 +21,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kessler.llm.tables import join_null_safe
 from kessler.session import stored
 
 MIN_WORDS = 50
+BASE = 0x9E3779B97F4A7C15
 
 
 def windows(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,6 +47,30 @@ def windows(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarr
     return hashes, pairs[:, 0], pairs[:, 1]
 
 
+def window_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(fingerprints, contents)`` of windows: the least line hash, and a hash of all lines in order.
+
+    Both come from tables over all lines, so windows that hold many blank lines cost
+    no more than others.
+    """
+    # Contents are polynomials in BASE modulo 2**64, moved to begin at power 0.
+    powers, back = (
+        np.cumprod(np.array([1] + [base] * len(hashes), np.uint64))
+        for base in (BASE, pow(BASE, -1, 1 << 64))
+    )
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])))
+    contents = (sums[last + 1] - sums[first]) * back[first]
+
+    # The least hash of a window is the lesser of two overlapping spans of a power of two.
+    size, least = last - first + 1, np.empty(len(first), np.uint64)
+    span, width = hashes, 1
+    while width <= size.max(initial=0):
+        here = (size >= width) & (size < 2 * width)
+        least[here] = np.minimum(span[first[here]], span[last[here] - width + 1])
+        span, width = np.minimum(span[:-width], span[width:]), 2 * width
+    return least, contents
+
+
 def _window_rows(min_words: int):
     names = ["doc_id", "row_hash", "first_line", "last_line", "fingerprint", "lines"]
 
@@ -57,12 +82,12 @@ def _window_rows(min_words: int):
                 source += [i] * len(starts)
                 first.append(starts)
                 last.append(ends)
-                for a, b in zip(starts, ends + 1):
-                    least.append(hashes[a:b].min())
-                    content.append(xxhash.xxh64_intdigest(hashes[a:b].tobytes()))
+                fingerprints, contents = window_hashes(hashes, starts, ends)
+                least.append(fingerprints)
+                content.append(contents)
             if source:
                 at = pa.array(source, pa.int32())
-                hashed = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (least, content)]
+                hashed = [pa.array(np.concatenate(x).view(np.int64)) for x in (least, content)]
                 spans = [pa.array(np.concatenate(x).astype(np.int32)) for x in (first, last)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *spans, *hashed], names)
 
@@ -108,12 +133,19 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str
         {"doc_id": "_doc_id", "row_hash": "_row_hash", "runs": "_runs"}
     )
     keyed = docs.withColumns({"_doc_id": F.col(doc_id).cast("long"), "_row_hash": F.xxhash64(doc_id, text)})
-    lines = F.split(F.col(text), "\n", -1)
-    kept = F.filter(
-        lines, lambda _, i: ~F.exists("_runs", lambda run: (run["first_line"] <= i) & (run["last_line"] >= i))
+    joined = join_null_safe(keyed, runs, ["_doc_id", "_row_hash"], "left").withColumn(
+        "_lines", F.when(F.col("_runs").isNotNull(), F.split(F.col(text), "\n", -1))
     )
-    joined = join_null_safe(keyed, runs, ["_doc_id", "_row_hash"], "left")
-    return joined.select(
-        *[F.when(F.col("_runs").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c) for c in docs.columns],
-        F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias("dropped_lines"),
+
+    def lines_before(i: Column) -> Column:
+        """Lines between run ``i`` and the one before; no run lies inside another, so both ends ascend."""
+        start = F.coalesce(F.get("_runs", i - 1)["last_line"] + 1, F.lit(0))
+        end = F.coalesce(F.get("_runs", i)["first_line"], F.size("_lines"))
+        return F.slice("_lines", start + 1, F.greatest(end - start, F.lit(0)))
+
+    kept = joined.withColumn("_kept", F.flatten(F.transform(F.sequence(F.lit(0), F.size("_runs")), lines_before)))
+    changed = F.col("_runs").isNotNull()
+    return kept.select(
+        *[F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
+        F.when(changed, F.size("_lines") - F.size("_kept")).otherwise(0).alias("dropped_lines"),
     )

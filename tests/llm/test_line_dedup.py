@@ -2,7 +2,7 @@
 
 import random
 
-from kessler.llm.line_dedup import drop_repeated_lines
+from kessler.llm.line_dedup import drop_repeated_lines, window_hashes, windows
 
 SCHEMA = "doc_id long, text string, runs string, source string"
 
@@ -55,3 +55,30 @@ def test_odd_rows(spark):
         key=str,
     )
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_window_hashes_depend_on_the_lines_alone():
+    rng = random.Random(4)
+    text = "\n".join(rng.choice(["", "", "a b", "c", "d e f g"]) for _ in range(3000))
+    hashes, first, last = windows(text, 5)
+    least, contents = window_hashes(hashes, first, last)
+    assert [int(x) for x in least] == [int(hashes[a : b + 1].min()) for a, b in zip(first, last)]
+    by_lines, by_content = {}, {}
+    for a, b, content in zip(first, last, contents):
+        lines = hashes[a : b + 1].tobytes()
+        assert by_lines.setdefault(lines, content) == content
+        assert by_content.setdefault(content, lines) == lines
+    assert len(by_lines) < len(first)
+
+
+def test_long_documents_with_many_lines(spark):
+    # Invented texts: one with many blank lines, and one with many lines that a later one repeats in part.
+    blank = "\n" * 300_000 + "word " * 60
+    lines = [f"{i} " * 10 for i in range(60_000)]
+    later = ["new"] + lines[:40_000] + ["between"] + lines[50_000:]
+    rows = [(1, blank), (2, "\n".join(lines)), (3, "\n".join(later)), (4, blank + "\nend")]
+    df = spark.createDataFrame([(d, t, "x", None) for d, t in rows], SCHEMA)
+    got = {r.doc_id: r for r in drop_repeated_lines(df).collect()}
+    assert got[1].text == blank and got[2].dropped_lines == 0
+    assert got[3].text == "new\nbetween" and got[3].dropped_lines == 50_000
+    assert got[4].text == "end"
