@@ -112,16 +112,15 @@ def build_catalogue_changes(satcat: DataFrame, today=DEFAULT_TODAY) -> DataFrame
 def append_changes(stored: DataFrame, satcat: DataFrame, today=DEFAULT_TODAY) -> DataFrame:
     """Rows to append to a stored change log: new completed days that change.
 
-    Days after the stored maximum are read; each object's first new day is
-    compared with its newest stored hash. Running it again after appending
-    finds nothing new.
+    Only days after the stored maximum are read from the snapshots; each object's
+    first new day is compared with its newest stored hash. Running it again after
+    appending finds nothing new.
     """
-    high = F.coalesce(stored.agg(F.max("snapshot_date")).scalar(), F.lit(EMPTY_LOG_DAY))
+    high = stored.agg(F.max("snapshot_date")).first()[0] or EMPTY_LOG_DAY
     seed = stored.groupBy("norad_cat_id").agg(
         F.max_by("attr_hash", "snapshot_date").alias("prev_hash")
     )
-    batch = hashed_days(satcat, today).where(F.col("snapshot_date") > high)
-    return keep_changes(batch, seed)
+    return keep_changes(hashed_days(satcat, today, after=high), seed)
 
 
 def build_object_history(changes: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from kessler.operators import catalogue, elements, marts
@@ -37,6 +39,17 @@ def test_append_changes_equals_full_and_is_idempotent(spark, odd_dir, scratch_di
     assert incremental.refresh_catalogue_changes(spark, path, satcat, catalogue.DEFAULT_TODAY) == 0
 
 
+def test_append_changes_reads_new_days_only(spark, odd_dir, scratch_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    read_table(spark, odd_dir, "satcat_snapshots").write.partitionBy("snapshot_date").parquet(scratch_dir + "/in")
+    satcat = spark.read.parquet(scratch_dir + "/in")
+    stored = catalogue.build_catalogue_changes(satcat, incremental.DEFAULT_SPLIT_DAY)
+    newest = stored.agg(F.max("snapshot_date")).first()[0]
+    plan = catalogue.append_changes(stored.checkpoint(), satcat)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(rf"PartitionFilters: \[[^]]*snapshot_date#\d+ >= {newest}", plan)
+
+
 def test_append_population_equals_full(spark, odd_dir, scratch_dir):
     _same(incremental.append_orbit_population(spark, odd_dir), warehouse.orbit_population(spark, odd_dir))
     satcat = read_table(spark, odd_dir, "satcat_snapshots")
