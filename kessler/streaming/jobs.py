@@ -42,9 +42,31 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    """Overwrite a table with contents that may have been read from it."""
-    df.checkpoint().write.mode("overwrite").option("compression", "zstd").parquet(path)
+def _newest_version(spark: SparkSession, table: str) -> int:
+    """Number of the newest finished version of a table that a stream replaces; 0 before the first."""
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
+    fs = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((int(f.getPath().getParent().getName().split("-")[1]) for f in fs.globStatus(finished) or []), default=0)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest finished version of a table that a stream replaces; None before the first."""
+    newest = _newest_version(spark, table)
+    return spark.read.parquet(f"{table}/version-{newest}") if newest else None
+
+
+def _replace(df: DataFrame, table: str, written: list[str]) -> None:
+    """Write a table's next version, so that a stop halfway leaves the last one whole.
+
+    ``written`` lists the versions of this run. Its last two stay, for readers that
+    have just opened the one before; older ones of this run are removed.
+    """
+    path = f"{table}/version-{_newest_version(df.sparkSession, table) + 1}"
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    written.append(path)
+    if len(written) > 2:
+        old = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        old.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
 
 # ---------------------------------------------------------------- element sets
@@ -71,7 +93,11 @@ def stream_element_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_catalogue_latest_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Keep each object's newest catalogue row in state; upsert changed objects per batch."""
+    """Keep each object's newest catalogue row in state; upsert changed objects per batch.
+
+    Read the result with :func:`read_current`.
+    """
+    written: list[str] = []
     rest = [n for n, _ in CATALOGUE_FIELDS if n != "norad_cat_id"]
     stream = stream_table(spark, source, "satcat_snapshots", max_files)
     newest = stream.groupBy("norad_cat_id").agg(F.max(F.struct("snapshot_at", *rest)).alias("_r"))
@@ -84,12 +110,12 @@ def run_catalogue_latest_stream(spark: SparkSession, source: str, table: str, ch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if path_exists(s, table):
-            stored = s.read.parquet(table)
+        stored = read_current(s, table)
+        if stored is not None:
             merged = stored.join(batch.select("norad_cat_id"), "norad_cat_id", "left_anti").unionByName(batch)
         else:
             merged = batch
-        _replace(merged.select(*catalogue.LATEST_COLUMNS), table)
+        _replace(merged.select(*catalogue.LATEST_COLUMNS), table, written)
 
     _run(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -98,7 +124,7 @@ def stream_catalogue_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest catalogue rows maintained from the catalogue table read as a stream."""
     root = scratch_path(spark, "stream-catalogue-latest")
     run_catalogue_latest_stream(spark, table_path(tables_dir, "satcat_snapshots"), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select(*catalogue.LATEST_COLUMNS)
+    return read_current(spark, f"{root}/table").select(*catalogue.LATEST_COLUMNS)
 
 
 # ------------------------------------------------------------------ change log
@@ -283,8 +309,10 @@ def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, chec
     objects touched, recompute the manoeuvres whose later set lies in the
     batch's alert window, reading only the element-set days that window
     needs; log new alerts and retractions (a late set that splits a pair
-    retracts that pair's alert) and replace those alerts.
+    retracts that pair's alert) and replace those alerts. Read ``alerts`` with
+    :func:`read_current`.
     """
+    written: list[str] = []
     sets_path, alerts_path, log_path = f"{root}/sets", f"{root}/alerts", f"{root}/alert_log"
     stream = stream_table(spark, source, "gp_snapshots", max_files)
 
@@ -306,8 +334,9 @@ def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, chec
         in_window = F.unix_micros("epoch").between(lo, hi)
         fresh = elements.detect_manoeuvres(sets).where(in_window).checkpoint()
         flag = touched.withColumn("_touched", F.lit(True))
-        if path_exists(s, alerts_path):
-            stored = s.read.parquet(alerts_path).join(flag, "norad_cat_id", "left")
+        alerts = read_current(s, alerts_path)
+        if alerts is not None:
+            stored = alerts.join(flag, "norad_cat_id", "left")
             hit = F.col("_touched").isNotNull() & in_window
             old = stored.where(hit).drop("_touched")
             kept = stored.where(~hit).drop("_touched")
@@ -321,7 +350,7 @@ def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, chec
             raised = fresh.exceptAll(old).withColumn("action", F.lit("alert"))
             retracted = old.exceptAll(fresh).withColumn("action", F.lit("retract"))
             raised.unionByName(retracted).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
-        _replace(kept.select(*elements.MANOEUVRE_COLUMNS).unionByName(fresh), alerts_path)
+        _replace(kept.select(*elements.MANOEUVRE_COLUMNS).unionByName(fresh), alerts_path, written)
 
     _run(stream.writeStream.foreachBatch(alert), checkpoint)
 
@@ -330,7 +359,7 @@ def stream_manoeuvre_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manoeuvre alerts raised by a stream over the snapshot table."""
     root = scratch_path(spark, "stream-manoeuvres")
     run_manoeuvre_alert_stream(spark, table_path(tables_dir, "gp_snapshots"), root, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/alerts").select(*elements.MANOEUVRE_COLUMNS)
+    return read_current(spark, f"{root}/alerts").select(*elements.MANOEUVRE_COLUMNS)
 
 
 # DuckDB statements of the streams' final results: the batch builds with the

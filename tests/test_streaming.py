@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import random
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kessler.operators import catalogue, elements, marts
 from kessler.plans import ingest
+from kessler.schemas import GP_SNAPSHOTS
 from kessler.sources.tables import read_table
 from kessler.streaming import jobs
 from tests.oracle import spark_rows
@@ -54,7 +56,7 @@ def test_catalogue_latest_stream(spark, odd_dir, scratch_dir):
     _land(files[1:])
     jobs.run_catalogue_latest_stream(spark, scratch_dir + "/in", table, ck, max_files=1)
     full = catalogue.build_catalogue_latest(read_table(spark, odd_dir, "satcat_snapshots"))
-    _same(spark.read.parquet(table).select(*catalogue.LATEST_COLUMNS), full)
+    _same(jobs.read_current(spark, table).select(*catalogue.LATEST_COLUMNS), full)
 
 
 def test_catalogue_changes_stream_days_out_of_order(spark, odd_dir, scratch_dir):
@@ -106,9 +108,44 @@ def test_manoeuvre_alert_stream_equals_batch(spark, sf_mid, scratch_dir):
     _land(files[2:])
     jobs.run_manoeuvre_alert_stream(spark, scratch_dir + "/in", scratch_dir, ck, max_files=1)
     want = elements.detect_manoeuvres(elements.build_element_sets(read_table(spark, sf_mid, "gp_snapshots")))
-    _same(spark.read.parquet(scratch_dir + "/alerts").select(*elements.MANOEUVRE_COLUMNS), want)
-    log = spark.read.parquet(scratch_dir + "/alert_log")
-    assert log.where("action = 'retract'").count() >= 0
+    _same(jobs.read_current(spark, scratch_dir + "/alerts").select(*elements.MANOEUVRE_COLUMNS), want)
+
+
+def test_late_set_that_splits_a_pair_retracts_its_alert(spark, sf_small, scratch_dir):
+    # Made-up sets of one object: its orbit is raised between day 0 and day 2, and the set of day 1 lands late.
+    row = read_table(spark, sf_small, "gp_snapshots").where("mean_motion > 10").first()
+    start = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+
+    def sets(*days_and_motions):
+        made = [
+            row.asDict() | {"epoch": start + dt.timedelta(days=d), "snapshot_at": start + dt.timedelta(days=d, hours=1), "mean_motion": m}
+            for d, m in days_and_motions
+        ]
+        spark.createDataFrame(made, GP_SNAPSHOTS).coalesce(1).write.mode("append").parquet(scratch_dir + "/in")
+        jobs.run_manoeuvre_alert_stream(spark, scratch_dir + "/in", scratch_dir, scratch_dir + "/ck")
+        log = spark.read.parquet(scratch_dir + "/alert_log").collect()
+        return sorted((r["batch_id"], r["action"], (r["prev_epoch"].day, r["epoch"].day)) for r in log)
+
+    first = [(0, "alert", (1, 3))]
+    assert sets((0, 15.0), (2, 14.9)) == first
+    assert sets((1, 14.9)) == first + [(1, "alert", (1, 2)), (1, "retract", (1, 3))]
+    assert [r["epoch"].day for r in jobs.read_current(spark, scratch_dir + "/alerts").collect()] == [2]
+
+
+def test_stop_while_a_table_is_replaced_loses_nothing(spark, odd_dir, scratch_dir):
+    files = _split(odd_dir, "satcat_snapshots", scratch_dir + "/in", 4, "snapshot_at")
+    table, ck = scratch_dir + "/table", scratch_dir + "/ck"
+    _land(files[:2])
+    jobs.run_catalogue_latest_stream(spark, scratch_dir + "/in", table, ck)
+    before = jobs.read_current(spark, table).collect()
+    # What a stopped write leaves: a folder without the mark of a finished one.
+    spark.range(3).write.parquet(table + "/version-2")
+    os.remove(table + "/version-2/_SUCCESS")
+    assert jobs.read_current(spark, table).collect() == before
+    _land(files[2:])
+    jobs.run_catalogue_latest_stream(spark, scratch_dir + "/in", table, ck, max_files=1)
+    full = catalogue.build_catalogue_latest(read_table(spark, odd_dir, "satcat_snapshots"))
+    _same(jobs.read_current(spark, table).select(*catalogue.LATEST_COLUMNS), full)
 
 
 def test_catalogue_changes_stream_in_day_order(spark, odd_dir, scratch_dir):
@@ -136,4 +173,4 @@ def test_manoeuvre_alert_stream_with_late_sets_in_odd_rows(spark, odd_dir, scrat
     _land(files[:2])
     jobs.run_manoeuvre_alert_stream(spark, scratch_dir + "/in", scratch_dir, ck, max_files=1)
     want = elements.detect_manoeuvres(elements.build_element_sets(read_table(spark, odd_dir, "gp_snapshots")))
-    _same(spark.read.parquet(scratch_dir + "/alerts").select(*elements.MANOEUVRE_COLUMNS), want)
+    _same(jobs.read_current(spark, scratch_dir + "/alerts").select(*elements.MANOEUVRE_COLUMNS), want)
