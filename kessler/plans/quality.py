@@ -212,36 +212,43 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per check, table and column, with its violations.
+    """One row per check, table and column, with its violations (see :func:`report_by_column`)."""
+    source = TableSet(spark, tables_dir)
+    return report_by_column(checked_tables(spark, tables_dir), source.gp_snapshots, source.satcat_snapshots)
+
+
+def report_by_column(t: dict[str, DataFrame], gp_snapshots: DataFrame, satcat_snapshots: DataFrame) -> DataFrame:
+    """Every check over the named warehouse tables present and the snapshots.
 
     ``(check_name, table_name, column_names, violations, severity, passed)``.
     """
-    t, source = checked_tables(spark, tables_dir), TableSet(spark, tables_dir)
-    sets, approaches = "build_element_sets", "name_close_approaches"
+    sets, approaches, history = "build_element_sets", "name_close_approaches", "build_object_history"
     found = [
-        ("check_unique_keys", n, "norad_cat_id", quality.unique_keys({n: t[n]}))
+        ("check_unique_keys", n, "norad_cat_id", lambda df, n=n: quality.unique_keys({n: df}))
         for n in ("build_catalogue_latest", "build_object_dimension")
     ]
-    found += [("check_not_null", n, c, t[n].where(F.col(c).isNull())) for n, c in NOT_NULL]
+    found += [("check_not_null", n, c, lambda df, c=c: df.where(F.col(c).isNull())) for n, c in NOT_NULL]
     found += [
-        ("check_accepted_values", n, c, t[n].where(F.col(c).isNotNull() & ~F.col(c).isin(values)).select(c).distinct())
-        for n, c, values in ACCEPTED
+        ("check_accepted_values", n, c, lambda df, c=c, v=v: df.where(F.col(c).isNotNull() & ~F.col(c).isin(v)).select(c).distinct())
+        for n, c, v in ACCEPTED
     ]
     found += [
-        ("check_value_ranges", n, c, quality.value_ranges([(n, t[n], F.lit(""), c, low, high)]))
-        for n, c, low, high in [(sets, *r) for r in SET_RANGES] + [(approaches, *r) for r in APPROACH_RANGES]
+        ("check_value_ranges", n, r[0], lambda df, n=n, r=r: quality.value_ranges([(n, df, F.lit(""), *r)]))
+        for n, r in [(sets, r) for r in SET_RANGES] + [(approaches, r) for r in APPROACH_RANGES]
     ]
     found += [
-        ("check_unique_combinations", n, ",".join(c), quality.unique_combinations([(n, t[n], c)])) for n, c in COMBINATIONS
+        ("check_unique_combinations", n, ",".join(c), lambda df, n=n, c=c: quality.unique_combinations([(n, df, c)]))
+        for n, c in COMBINATIONS
     ]
     found += [
-        ("check_history_contiguous", "build_object_history", "valid_to", quality.history_contiguous(t["build_object_history"])),
-        ("check_perigee_below_apogee", sets, "perigee_km", quality.perigee_below_apogee(t[sets])),
-        ("check_catalogue_complete", "satcat_snapshots", "snapshot_at", quality.catalogue_complete(source.satcat_snapshots).where("not passed")),
-        ("check_active_count_stable", "gp_snapshots", "snapshot_at", quality.active_count_stable(source.gp_snapshots).where("not passed")),
+        ("check_history_contiguous", history, "valid_to", quality.history_contiguous),
+        ("check_perigee_below_apogee", sets, "perigee_km", quality.perigee_below_apogee),
+        ("check_catalogue_complete", "satcat_snapshots", "snapshot_at", lambda df: quality.catalogue_complete(df).where("not passed")),
+        ("check_active_count_stable", "gp_snapshots", "snapshot_at", lambda df: quality.active_count_stable(df).where("not passed")),
     ]
+    t = t | {"satcat_snapshots": satcat_snapshots, "gp_snapshots": gp_snapshots}
     rows = [
-        df.agg(F.count("*").alias("violations")).select(
+        violations(t[table]).agg(F.count("*").alias("violations")).select(
             F.lit(check).alias("check_name"),
             F.lit(table).alias("table_name"),
             F.lit(columns).alias("column_names"),
@@ -249,6 +256,7 @@ def quality_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit("warn" if check == "check_active_count_stable" else "error").alias("severity"),
             (F.col("violations") == 0).alias("passed"),
         )
-        for check, table, columns, df in found
+        for check, table, columns, violations in found
+        if table in t
     ]
     return reduce(DataFrame.unionByName, rows)

@@ -5,12 +5,12 @@ Layout under a warehouse root::
     raw/                 gzip archive of usable downloads (+ _manifest)
     bronze/gp, bronze/satcat   rows ingested from downloads, by snapshot_date
     tables/<name>        the warehouse tables
-    published/<stamp>    compacted copies, made only when the checks pass
+    published/<stamp>    compacted copies and both feeds, made only when the checks pass
 
 The refresh ingests new downloads, then brings every table up to date:
 incrementally where a stored table exists (element sets, latest catalogue,
 change log, population) and by rebuild otherwise; it screens, runs the
-checks, and publishes a compacted copy when all blocking checks pass.
+checks, and publishes a compacted copy and the feeds when all blocking checks pass.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kessler.functions.time import utc_date
-from kessler.operators import catalogue, elements, marts, propagation, quality, screening
+from kessler.operators import catalogue, elements, feeds, marts, propagation, quality, reports, screening
 from kessler.plans import incremental
 from kessler.plans import ingest as ingest_jobs
 from kessler.plans import quality as quality_jobs
@@ -177,9 +177,36 @@ def build_tables(
 
 
 def stored_checks(wh: Warehouse, gp: DataFrame, satcat: DataFrame) -> DataFrame:
-    """The check report over the stored warehouse tables."""
+    """The check report over the stored warehouse tables, a row per check, table and column."""
     t = {name: wh.read(name) for name in TABLE_KEYS if wh.exists(name)}
-    return quality_jobs.quality_report(t, gp, satcat)
+    return quality_jobs.report_by_column(t, gp, satcat)
+
+
+def write_feeds(wh: Warehouse, dest: str) -> None:
+    """Write both feeds from the stored tables.
+
+    ``objects/`` has a JSON line per object and ``header/`` the document that goes
+    with them; ``statistics/`` has the statistics document.
+    """
+    sets = incremental.read_element_sets(wh.spark, wh.table("build_element_sets"))
+    dimension, manoeuvres, named = (
+        wh.read(n) for n in ("build_object_dimension", "detect_manoeuvres", "name_close_approaches")
+    )
+    taken, closest = reports.snapshot_time(sets), reports.top_close_approaches(named)
+    rows = feeds.orbit_feed_rows(elements.latest_element_sets(sets), dimension)
+    statistics = feeds.statistics_document(
+        taken,
+        closest,
+        reports.recent_reentries(wh.read("build_reentries")),
+        reports.lowest_perigees(wh.read("build_reentry_watch")),
+        reports.manoeuvres_by_type(manoeuvres, sets),
+        reports.largest_manoeuvres(manoeuvres, sets),
+        reports.launch_series(wh.read("build_launches_by_year")),
+        reports.top_owners(wh.read("build_owners_in_orbit")),
+    )
+    feeds.orbit_feed_lines(rows).select("line").write.text(f"{dest}/objects")
+    feeds.orbit_feed_header(taken, reports.headline_counts(dimension, named), closest).coalesce(1).write.text(f"{dest}/header")
+    statistics.coalesce(1).write.text(f"{dest}/statistics")
 
 
 def compact_tables(wh: Warehouse, names: list[str], dest: str) -> DataFrame:
@@ -256,12 +283,15 @@ def refresh(
     checks = stored_checks(wh, gp, satcat).checkpoint()
     allowed = quality.publish_allowed(checks)
     for r in checks.collect():
-        report.append(("checks", r["check_name"], r["failures"], "passed" if r["passed"] else "failed", r["severity"]))
+        detail = f"{r['severity']}: {r['check_name']} on {r['column_names']}"
+        report.append(("checks", r["table_name"], r["violations"], "passed" if r["passed"] else "failed", detail))
     if publish and allowed:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
         sizes = compact_tables(wh, [n for n in TABLE_KEYS if wh.exists(n)], f"{wh.root}/published/{stamp}")
         for r in sizes.collect():
             report.append(("publish", r["table_name"], r["row_count"], "published", f"{r['bytes_before']}->{r['bytes_after']} bytes"))
+        write_feeds(wh, f"{wh.root}/published/{stamp}/feeds")
+        report.append(("publish", "feeds", None, "published", f"{wh.root}/published/{stamp}/feeds"))
     else:
         report.append(("publish", None, None, "skipped", "blocking checks failed" if not allowed else "disabled"))
     if failure and fail_on_errors:

@@ -1,3 +1,5 @@
+import json
+
 from pyspark.sql import functions as F
 
 from kessler.plans import refresh, warehouse
@@ -47,3 +49,18 @@ def test_refresh_screening_by_propagation(spark, sf_small, scratch_dir):
     assert any(r["table_name"] == "name_close_approaches" for r in out.collect())
     wh = refresh.Warehouse(spark, scratch_dir)
     assert set(wh.read("close_approaches").columns) >= {"norad_a", "norad_b", "tca", "miss_km", "screened_at"}
+
+
+def test_refresh_publishes_tables_and_feeds_when_checks_pass(spark, sf_small, scratch_dir, monkeypatch):
+    # The small catalogue never passes the completeness check.
+    monkeypatch.setattr(refresh.quality, "publish_allowed", lambda checks: True)
+    out = refresh.refresh(spark, sf_small, scratch_dir).collect()
+    (feeds,) = [r["detail"] for r in out if r["table_name"] == "feeds"]
+    assert {r["table_name"] for r in out if r["step"] == "publish"} == {*refresh.TABLE_KEYS, "feeds"}
+    checks = {r["detail"] for r in out if r["step"] == "checks"}
+    assert {"error: check_not_null on epoch", "warn: check_active_count_stable on snapshot_at"} <= checks
+    objects = refresh.Warehouse(spark, scratch_dir).read("build_element_sets").where("mean_motion > 0")
+    assert spark.read.text(f"{feeds}/objects").count() == objects.select("norad_cat_id").distinct().count()
+    for name, field in (("header", "counts"), ("statistics", "launches_by_year")):
+        (document,) = spark.read.text(f"{feeds}/{name}").collect()
+        assert json.loads(document["value"])[field]
