@@ -41,10 +41,8 @@ def windows(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarr
     end = np.searchsorted(words, words[:-1] + min_words) - 1
     start = np.searchsorted(words, words[1:] - min_words, "right") - 1
     forward, backward = end < len(lines), start >= 0
-    pairs = np.unique(
-        np.vstack([np.column_stack([every, end])[forward], np.column_stack([start, every])[backward]]), axis=0
-    )
-    return hashes, pairs[:, 0], pairs[:, 1]
+    first, last = np.concatenate([every[forward], start[backward]]), np.concatenate([end[forward], every[backward]])
+    return hashes, *np.divmod(np.unique(first * len(lines) + last), len(lines))
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +52,10 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tu
     no more than others.
     """
     # Contents are polynomials in BASE modulo 2**64, moved to begin at power 0.
-    powers, back = (
-        np.cumprod(np.array([1] + [base] * len(hashes), np.uint64))
-        for base in (BASE, pow(BASE, -1, 1 << 64))
-    )
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])))
+    steps = np.full((2, len(hashes)), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
+    steps[:, 0] = 1
+    powers, back = np.cumprod(steps, axis=1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
     contents = (sums[last + 1] - sums[first]) * back[first]
 
     # The least hash of a window is the lesser of two overlapping spans of a power of two.
