@@ -1,11 +1,12 @@
-"""How predictions of one encounter change from one screening run to the next."""
+"""How predictions of an encounter change between screening runs, and who moved because of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kessler.functions.time import MICROS_PER_SECOND
+from kessler.functions.time import MICROS_PER_SECOND, utc_date
+from kessler.operators import elements
 
 SAME_ENCOUNTER_S = 600
 
@@ -47,6 +48,44 @@ def conjunction_trend(history: DataFrame, same_encounter_s: int = SAME_ENCOUNTER
     )
 
 
+def manoeuvres_before_approaches(manoeuvres: DataFrame, history: DataFrame) -> DataFrame:
+    """Manoeuvres between the prediction of a close approach and the approach itself.
+
+    Each is a candidate for collision avoidance, with the number of predictions, the
+    objects on their other side and the closest one. Repeated predictions count once.
+    Predictions meet manoeuvres on object and UTC day, so that an object with a large
+    share of all predictions is spread over the days.
+    """
+    sides = F.array_distinct(
+        F.array(
+            F.struct(F.col("norad_a").alias("id"), F.col("norad_b").alias("other")),
+            F.struct(F.col("norad_b").alias("id"), F.col("norad_a").alias("other")),
+        )
+    )
+    days = F.sequence(utc_date("screened_at"), utc_date("tca"))
+    predicted = (
+        history.distinct()
+        .where(F.col("screened_at") < F.col("tca"))
+        .select("screened_at", "tca", "miss_km", F.explode(sides).alias("side"))
+        .select("screened_at", "tca", "miss_km", "side.*", F.explode(days).alias("day"))
+    )
+    moved = manoeuvres.select("norad_cat_id", "epoch", "change_type", "delta_semi_major_axis_km")
+    between = (F.col("screened_at") < F.col("epoch")) & (F.col("epoch") <= F.col("tca"))
+    same_day = (F.col("id") == F.col("norad_cat_id")) & (F.col("day") == utc_date("epoch"))
+    closest = F.min(F.struct("miss_km", -F.unix_micros("screened_at"), "other", "tca"))
+    found = moved.join(predicted, same_day & between).groupBy(*moved.columns).agg(
+        F.count("*").alias("predictions"), F.count_distinct("other").alias("other_objects"), closest.alias("closest")
+    )
+    return found.select(
+        *moved.columns,
+        "predictions",
+        "other_objects",
+        F.col("closest.other").alias("closest_norad"),
+        F.col("closest.miss_km").alias("closest_miss_km"),
+        F.col("closest.tca").alias("closest_tca"),
+    )
+
+
 CONJUNCTION_TREND_SQL = """
 WITH predictions AS (SELECT DISTINCT norad_a, norad_b, screened_at, tca, miss_km FROM screening_history),
 runs AS (SELECT screened_at, row_number() OVER (ORDER BY screened_at) AS run FROM (SELECT DISTINCT screened_at FROM predictions)),
@@ -66,3 +105,19 @@ SELECT norad_a, norad_b, encounter, screened_at, tca, miss_km,
   run - lag(run) OVER w AS runs_since_previous
 FROM encounters WINDOW w AS (PARTITION BY norad_a, norad_b, encounter ORDER BY run)
 """
+
+MANOEUVRES_BEFORE_APPROACHES_SQL = f"""
+WITH predictions AS (SELECT DISTINCT * FROM screening_history),
+sides AS (
+  SELECT norad_a AS id, norad_b AS other, screened_at, tca, miss_km FROM predictions
+  UNION ALL SELECT norad_b, norad_a, screened_at, tca, miss_km FROM predictions WHERE norad_a <> norad_b
+),
+ranked AS (
+  SELECT m.*, s.*, row_number() OVER (PARTITION BY norad_cat_id, epoch ORDER BY miss_km, screened_at DESC, other, tca) AS place
+  FROM ({elements.MANOEUVRES_SQL}) m JOIN sides s ON id = norad_cat_id AND screened_at < epoch AND epoch <= tca
+)
+SELECT norad_cat_id, epoch, change_type, delta_semi_major_axis_km, count(*) AS predictions,
+  count(DISTINCT other) AS other_objects, max(other) FILTER (place = 1) AS closest_norad,
+  max(miss_km) FILTER (place = 1) AS closest_miss_km, max(tca) FILTER (place = 1) AS closest_tca
+FROM ranked GROUP BY ALL
+"""

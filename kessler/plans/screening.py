@@ -73,3 +73,9 @@ def close_approaches_by_owner_pair(spark: SparkSession, tables_dir: str) -> Data
 def conjunction_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each predicted encounter changed from run to run."""
     return trends.conjunction_trend(spark.read.parquet(table_path(tables_dir, "screening_history")))
+
+
+def manoeuvres_before_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manoeuvres made after a close approach was predicted and before it took place."""
+    history = spark.read.parquet(table_path(tables_dir, "screening_history"))
+    return trends.manoeuvres_before_approaches(warehouse.manoeuvres(spark, tables_dir), history)

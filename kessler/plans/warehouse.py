@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kessler.operators import catalogue, elements, graph, marts
+from kessler.operators import catalogue, elements, graph, low_orbit, marts
+from kessler.session import stored
 from kessler.sources.tables import TableSet
 
 DEFAULT_TODAY = catalogue.DEFAULT_TODAY
@@ -88,6 +89,21 @@ def reentry_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.build_reentry_watch(object_dimension(spark, tables_dir))
 
 
+def reentry_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast watched objects sink and how soon they come down.
+
+    The watch list is stored once; only its objects' snapshots are read for the rates.
+    """
+    watch = stored(reentry_watch(spark, tables_dir), "reentry-watch")
+    gp = _tables(spark, tables_dir).gp_snapshots.join(watch.select("norad_cat_id"), "norad_cat_id", "left_semi")
+    return low_orbit.reentry_outlook(watch, elements.build_element_sets(gp, ["mean_motion", "eccentricity"]))
+
+
+def low_orbit_crowding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects crossing each 50 km shell of low orbit, and in it on average."""
+    return low_orbit.low_orbit_crowding(object_dimension(spark, tables_dir))
+
+
 def orbit_population(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:
     """Objects in orbit per completed day, type and regime."""
     return marts.build_orbit_population(_tables(spark, tables_dir).satcat_snapshots, today)
