@@ -6,6 +6,7 @@ Layout under a warehouse root::
     bronze/gp, bronze/satcat   rows ingested from downloads, by snapshot_date
     tables/<name>        the warehouse tables
     published/<stamp>    compacted copies and both feeds, made only when the checks pass
+    unpublished/<stamp>  both feeds of a run that may not publish
 
 The refresh ingests new downloads, then brings every table up to date:
 incrementally where a stored table exists (element sets, latest catalogue,
@@ -160,11 +161,15 @@ def build_tables(
     wh.write("build_owners_in_orbit", marts.build_owners_in_orbit(dim))
     approaches = None
     if states is not None:
-        approaches = screening.screen_state_vectors(states)
+        hits = stored(screening.refine_closest_approach(states), "hits")
+        approaches = screening.closest_per_pair(hits)
+        summary = screening.screening_summary(
+            states, approaches, screening.co_moving_pairs(hits), screening.failed_objects(states)
+        )
     elif screen_start is not None:
         approaches, summary = propagation.screen(latest_sets, screen_start)
-        wh.write("screening_summary", summary)
     if approaches is not None:
+        wh.write("screening_summary", summary)
         wh.write("close_approaches", approaches)
         wh.write("name_close_approaches", screening.name_pairs(wh.read("close_approaches"), dim))
     for name in [
@@ -173,6 +178,10 @@ def build_tables(
     ]:
         if wh.exists(name):
             out.append(("tables", name, None, "rebuilt", "full"))
+    if approaches is not None:
+        run = wh.read("screening_summary").first()
+        fastest = f"fastest pair {run['fastest_kms']} km/s"
+        out.append(("screening", "screening_summary", run["approaches"], "warned" if run["speed_warning"] else "passed", fastest))
     return out
 
 
@@ -255,22 +264,24 @@ def refresh(
     ``screen_from`` is ``"states"`` (the state-vector table) or ``"elements"``
     (propagate the latest element sets from ``screen_start``, by default the
     current time in whole seconds). ``full`` rebuilds every table from all
-    snapshots. With ``fail_on_errors`` a run in which downloads failed raises
-    :class:`~kessler.plans.ingest.IngestFailed` once everything else is saved;
-    otherwise the report says so.
+    snapshots. With ``fail_on_errors`` a run in which downloads failed publishes
+    nothing and raises :class:`~kessler.plans.ingest.IngestFailed` once everything
+    is saved; otherwise the report says so. ``publish=False`` writes no feeds either.
     """
     wh = Warehouse(spark, root)
     t = TableSet(spark, tables_dir)
-    report = []
-    failure = None
-    try:
-        ing = ingest_jobs.ingest_element_downloads(spark, t.payloads, wh.raw, wh.bronze("gp"))
-        report.append(("ingest", "bronze gp", ing.agg(F.sum("rows_written")).first()[0], "written", None))
-    except ingest_jobs.IngestFailed as failed:
-        failure = failed
-        report.append(("ingest", "bronze gp", None, "failed", str(failed)))
-    cat = ingest_jobs.ingest_catalogue_downloads(spark, t.payloads, t.satcat_snapshots, wh.raw, wh.bronze("satcat"))
-    report.append(("ingest", "bronze satcat", cat.agg(F.sum("objects")).first()[0], "written", None))
+    report, failures = [], []
+    for name, ingest in (
+        ("gp", lambda path: ingest_jobs.ingest_element_downloads(spark, t.payloads, wh.raw, path)),
+        ("satcat", lambda path: ingest_jobs.ingest_catalogue_downloads(spark, t.payloads, t.satcat_snapshots, wh.raw, path)),
+    ):
+        try:
+            rows = ingest(wh.bronze(name)).agg(F.sum("rows_written")).first()[0]
+            report.append(("ingest", f"bronze {name}", rows, "written", None))
+        except ingest_jobs.IngestFailed as failed:
+            failures.append(str(failed))
+            report.append(("ingest", f"bronze {name}", None, "failed", str(failed)))
+    must_fail = bool(failures) and fail_on_errors
 
     gp = read_snapshots(spark, [f"{tables_dir}/gp_snapshots.parquet", wh.bronze("gp")], "gp_snapshots")
     satcat = read_snapshots(spark, [f"{tables_dir}/satcat_snapshots.parquet", wh.bronze("satcat")], "satcat_snapshots")
@@ -285,17 +296,21 @@ def refresh(
     for r in checks.collect():
         detail = f"{r['severity']}: {r['check_name']} on {r['column_names']}"
         report.append(("checks", r["table_name"], r["violations"], "passed" if r["passed"] else "failed", detail))
-    if publish and allowed:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-        sizes = compact_tables(wh, [n for n in TABLE_KEYS if wh.exists(n)], f"{wh.root}/published/{stamp}")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    if publish and allowed and not must_fail:
+        dest = f"{wh.root}/published/{stamp}"
+        sizes = compact_tables(wh, [n for n in TABLE_KEYS if wh.exists(n)], dest)
         for r in sizes.collect():
             report.append(("publish", r["table_name"], r["row_count"], "published", f"{r['bytes_before']}->{r['bytes_after']} bytes"))
-        write_feeds(wh, f"{wh.root}/published/{stamp}/feeds")
-        report.append(("publish", "feeds", None, "published", f"{wh.root}/published/{stamp}/feeds"))
+        write_feeds(wh, f"{dest}/feeds")
+        report.append(("publish", "feeds", None, "published", f"{dest}/feeds"))
+    elif publish:
+        write_feeds(wh, f"{wh.root}/unpublished/{stamp}/feeds")
+        report.append(("publish", None, None, "skipped", "downloads failed" if allowed else "blocking checks failed"))
     else:
-        report.append(("publish", None, None, "skipped", "blocking checks failed" if not allowed else "disabled"))
-    if failure and fail_on_errors:
-        raise failure
+        report.append(("publish", None, None, "skipped", "disabled"))
+    if must_fail:
+        raise ingest_jobs.IngestFailed("; ".join(failures))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
