@@ -19,7 +19,7 @@ The search works on distinct fingerprints, so exact copies never meet each other
 
 A crowd of near copies would emit a pair for every two members. Instead each
 member is first linked to the least fingerprint in its bands if that one is near
-enough. Pairs under the same leader are already connected, so the join only looks
+enough, and otherwise leads itself. Pairs under the same leader are already connected, so the join only looks
 for links between different leaders. The groups are the same as with all pairs.
 """
 
@@ -128,9 +128,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, pivots: int) -> Da
     banded = distinct.select("bits", "pivot_distances", F.explode(_band_pairs(F.col("bits"), max_distance)).alias("band"))
     leaders = stored(banded.groupBy("band").agg(F.min("bits").alias("leader")), "leaders")
     near_leader = F.when(_differing_bits("bits", "leader") <= max_distance, F.col("leader"))
-    led = stored(
-        banded.join(leaders, "band").groupBy("bits").agg(F.min(near_leader).alias("leader")), "led"
-    )
+    # A fingerprint that is near none of its bands' leaders leads itself.
+    own_leader = F.coalesce(F.min(near_leader), F.col("bits")).alias("leader")
+    led = stored(banded.join(leaders, "band").groupBy("bits").agg(own_leader), "led")
     members = stored(
         distinct.join(led, "bits")
         .select("bits", "leader", "pivot_distances")

@@ -5,7 +5,10 @@ import re
 
 import xxhash
 
-from kessler.llm.simhash import near_duplicates
+from pyspark.sql import functions as F
+
+from kessler.llm.simhash import fingerprint_links, near_duplicates, pivot_distances
+from kessler.operators.graph import component_roots
 
 
 def slow_fingerprint(text):
@@ -65,3 +68,17 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or -1, r.component_id) for r in got) == [(-1, 5), (5, 5), (5, 5), (9, 9)]
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_links_without_a_near_leader(spark):
+    # Made-up fingerprints 3 bits apart; for each pair of bands a smaller, distant one shares it.
+    edges = [64 * i // 6 for i in range(7)]
+    bands = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    close = [2**63 - 1, (2**63 - 1) ^ (1 | 1 << edges[1] | 1 << edges[2])]
+    distant = [x ^ (2**64 - 1 - bands[i] - bands[j]) for x in close for i in range(6) for j in range(i)]
+    signed = [x - 2**64 if x >> 63 else x for x in close + distant]
+    df = spark.createDataFrame([(x,) for x in signed], "bits long")
+    links = fingerprint_links(df.withColumn("pivot_distances", pivot_distances(F.col("bits"), 16)), 4, 16)
+    roots = {x: x for x in signed} | {r.node: r.root for r in component_roots(links).collect()}
+    assert roots[close[0]] == roots[close[1]]
+    assert sum(root == roots[close[0]] for root in roots.values()) == 2
