@@ -6,7 +6,9 @@ the right region, the lowest holds every vector. Every vector asks every shard,
 what a beam search returns is verified by cosine in double precision.
 
 Each task audits itself: some of its queries are also compared with the whole
-shard, and the beam widens until it finds every link the comparison does. A query
+shard, and the beam widens until it finds their nearest vectors, linked or not, and
+every link the comparison does. Once a beam costs more than comparing with the whole
+shard, all queries are compared with it. A query
 whose beam is half full of links stands in a crowd and may have more of them, so it is
 compared with the whole shard, in blocks.
 
@@ -33,6 +35,7 @@ SPARE = 4
 BUILD_BEAM = 32
 FIRST_BEAM = 24
 AUDIT_QUERIES = 256
+AUDIT_NEAREST = 2  # the query itself can be one of them
 SHARDS = 8
 SHARD_ROWS = 100_000
 _CHUNK = 1024
@@ -272,11 +275,19 @@ def _search_shard(shard: pd.DataFrame, block: pd.DataFrame, min_cosine: float) -
         return np.concatenate([found[0], rest[0]]), np.concatenate([found[1], rest[1]])
 
     audit = np.argsort((asked_ids * 2654435761) % (1 << 32))[:AUDIT_QUERIES]
-    truth, beam = len(scan(audit)[0]), FIRST_BEAM
-    while 2 * beam < len(ids) and len(beam_links(audit, beam)[0]) < truth:
+    queries, nearest = asked[audit].astype(np.float32), min(AUDIT_NEAREST, len(ids))
+    true_scores = np.sort(queries @ unit.T, axis=1)[:, -nearest:]
+
+    def finds_all(beam: int) -> bool:
+        scores = np.sort(search_layers(unit, layers, queries, beam)[1], axis=1)[:, -nearest:]
+        return (scores >= true_scores - 1e-5).all() and len(beam_links(audit, beam)[0]) >= links
+
+    links, beam = len(scan(audit)[0]), FIRST_BEAM
+    # Each step of a beam compares with all of the beam, so its cost grows with the square.
+    while beam * beam < len(ids) and not finds_all(beam):
         beam *= 2
     beam *= 2  # a margin for the queries that the audit doesn't see
-    find = scan if 2 * beam >= len(ids) else lambda rows: beam_links(rows, beam)
+    find = scan if beam * beam >= len(ids) else lambda rows: beam_links(rows, beam)
 
     counts, stars = np.zeros(len(asked_ids), np.int64), []
     for start in range(0, len(asked_ids), _CHUNK):

@@ -1,6 +1,7 @@
 """Vector search and near-duplicate vectors against brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,20 @@ def test_graph_search_finds_neighbours():
     truth = np.argsort(-(u[queries] @ u.T), axis=1)[:, :5]
     places, _ = small_world.search_layers(u, layers, u[queries], 64)
     assert np.mean([np.isin(t, p).mean() for t, p in zip(truth, places)]) > 0.9
+
+
+def test_rare_links_are_found_when_audited_queries_have_none():
+    # Made-up vectors: the 400 queries with a near copy come after the 256 that are audited.
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x[:400] + 0.14 * rng.standard_normal((400, 64))
+    ids = np.arange(10_000, 10_656)
+    ids = ids[np.argsort((ids * 2654435761) % (1 << 32))]
+    block = pd.DataFrame({"vec_id": ids, "embedding": [*rng.standard_normal((256, 64)), *near]})
+    shard = pd.DataFrame({"shard": 0, "vec_id": np.arange(6000), "copies": 1, "embedding": list(x)})
+    found = small_world._search_shard(small_world._index_shard(shard), block, 0.6)
+    unit = np.stack(block["embedding"])
+    linked = (unit / np.linalg.norm(unit, axis=1, keepdims=True)) @ x.T >= 0.6
+    assert not linked[:256].any() and linked[256:].sum() > 300
+    assert found["n_links"].sum() == linked.sum()
