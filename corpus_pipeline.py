@@ -29,15 +29,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates.
+    """Keep the document with the least id of each group of near duplicates.
 
-    Of rows with the same id one stays. Documents without an id can't be named by a
-    group and all stay.
+    Ids may repeat or be null, so rows are told apart by a number of their own. It is
+    stored, because it would change if the rows were worked out again.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    once = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(docs.where("doc_id is null"))
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(numbered, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = (
+        numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    )
+    return numbered.join(firsts.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,3 +27,11 @@ def test_empty_documents(spark, sf_small):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, sf_small), "stage")
         assert docs.count() == 0
+
+
+def test_one_of_each_group_with_repeated_and_null_ids(spark):
+    # Made-up texts: an id used for two documents, and copies without an id.
+    rows = [(1, "red green blue"), (1, "one two three four"), (2, "red green blue"), (None, "left right"), (None, "left right")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "one two three four"), (1, "red green blue"), (None, "left right")]
