@@ -84,11 +84,11 @@ def nearest(
     is the cosine in double precision. Vectors that are null, empty, zero or hold
     null or non-finite components take no part on either side, nor do null ids or
     vectors of another length than the query's. A query with fewer than ``k``
-    candidates returns them all. Rows with the same id and vector count once. Extra
-    columns are ignored.
+    candidates returns them all. Rows with the same id and vector count once. An id with
+    several vectors is scored by the nearest pair of them. Extra columns are ignored.
     """
     indexed = usable_vectors(vectors, vec_id, embedding)
-    asked = usable_vectors(queries, vec_id, embedding).dropDuplicates(["vec_id"])
+    asked = usable_vectors(queries, vec_id, embedding).dropDuplicates(["vec_id", "embedding"])
     n_shards = shards or parts_for(indexed.count(), SHARDS, SHARD_ROWS)
     n_blocks = parts_for(asked.count(), 1, BLOCK_ROWS)
 
@@ -105,7 +105,10 @@ def nearest(
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.withColumn("rank", F.row_number().over(best))
+        found.repartition("query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
     )
@@ -113,21 +116,27 @@ def nearest(
 
 def _search_shard(shard: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best vectors of one shard for each query of one block."""
-    shard = shard.drop_duplicates("vec_id").sort_values("vec_id", ignore_index=True)
+    shard = shard.sort_values("vec_id", ignore_index=True)
     ids, every = shard["vec_id"].to_numpy(), matrix(shard["embedding"])
-    # Of equal vectors only the k + 1 smallest ids can be among the answers.
     _, same = np.unique(every, axis=0, return_inverse=True)
-    by_vector = np.argsort(same.ravel(), kind="stable")
-    sizes = np.bincount(same.ravel())
+    once = ~pd.DataFrame({"vec_id": ids, "same": same.ravel()}).duplicated().to_numpy()
+    ids, every, same = ids[once], every[once], same.ravel()[once]
+    # Of equal vectors only the k + 1 smallest ids can be among the answers.
+    by_vector = np.argsort(same, kind="stable")
+    sizes = np.bincount(same)
     place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     members = by_vector[place <= k]
     ids, unit = ids[members], unit_rows(every[members])
+    ids_repeat = len(np.unique(ids)) < len(ids)
     asked, asked_ids = unit_rows(matrix(block["embedding"])), block["vec_id"].to_numpy()
 
     def best(i: int, rows: np.ndarray) -> np.ndarray:
         rows = rows[ids[rows] != asked_ids[i]]
         score = cosines(unit[rows], asked[i])
-        top = np.lexsort((ids[rows], -score))[:k]
+        top = np.lexsort((ids[rows], -score))
+        if ids_repeat:
+            top = top[np.sort(np.unique(ids[rows][top], return_index=True)[1])]
+        top = top[:k]
         return np.rec.fromarrays([ids[rows][top], score[top]], names="vec_id,score")
 
     forest = PrefixForest(unit)

@@ -64,6 +64,17 @@ def test_nearest_with_few_candidates(spark):
     assert nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_nearest_with_several_vectors_for_an_id(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 1.0], 0), (3, [1.0, 0.0], 0), (4, [0.0, 1.0], 0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = nearest(df.where("vec_id < 3"), df.where("vec_id > 2"), k=2).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, round(r.score, 3)) for r in got) == [
+        (3, 1, 1, 1.0), (3, 2, 2, 0.707), (4, 1, 1, 1.0), (4, 2, 2, 0.707),
+    ]
+    both = nearest(df.where("vec_id > 2"), df.where("vec_id = 1")).collect()
+    assert sorted((r.vec_id, r.score) for r in both) == [(3, 1.0), (4, 1.0)]
+
+
 def check_groups(x, df):
     got = {r.vec_id: r for r in near_duplicate_vectors(df, shards=2).collect()}
     assert len(got) == len(x) + len(ODD)
