@@ -95,14 +95,15 @@ def format_conversations(
 ) -> DataFrame:
     """``(conv_id, n_turns, cost, turns, rendered)``: one row per conversation.
 
-    Turns are ordered by number, null last, then role and text; rows repeated in full
-    count once. Role names are trimmed and lower-cased. Null texts are empty. A row
+    Turns are ordered by number, null last, then role and text. Numbered rows repeated
+    in full count once; equal turns without a number can be real and all stay. Role names are trimmed and lower-cased. Null texts are empty. A row
     without ``conv_id`` is a conversation of its own. A conversation is one row of the
     result and is put together in one task, so it has to fit in memory. Extra columns
     are ignored.
     """
     alone = F.when(F.col(conv_id).isNull(), F.monotonically_increasing_id())
     known = F.lower(F.trim(F.col(role).cast("string")))
+    numbered, unnumbered = F.when(~F.col("row.unnumbered"), F.col("row")), F.when(F.col("row.unnumbered"), F.col("row"))
     listed = (
         turns.select(
             F.col(conv_id).cast("long").alias("conv_id"),
@@ -115,7 +116,7 @@ def format_conversations(
             ).alias("row"),
         )
         .groupBy("conv_id", "alone")
-        .agg(F.array_sort(F.collect_set("row")).alias("rows"))
+        .agg(F.array_sort(F.concat(F.collect_set(numbered), F.collect_list(unnumbered))).alias("rows"))
         .select("conv_id", F.transform("rows", lambda r: F.struct(r["role"].alias("role"), r["text"].alias("text"))).alias("turns"))
     )
 

@@ -56,3 +56,10 @@ def test_conversations(spark):
     assert got[3].cost == 1 and [tuple(t) for t in got[3].turns] == [("user", "a\nb"), ("assistant", "")]
     assert all(parse(r.rendered) == [tuple(t) for t in r.turns] for r in got)
     assert format_conversations(df.limit(0)).count() == 0
+
+
+def test_equal_turns_without_a_number_all_stay(spark):
+    # Made-up turns: the user answers "yes" twice.
+    rows = [(1, None, "user", "yes"), (1, None, "user", "yes"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    (got,) = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert got.n_turns == 3 and "\n".join(t.text for t in got.turns if t.text) == "a\nyes\nyes"
