@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kessler.llm import chat, licences, line_dedup, mixing, packing, prefix_forest, quality, sharding, simhash, small_world
+from kessler.llm import (
+    chat,
+    collocations,
+    licences,
+    line_dedup,
+    mixing,
+    packing,
+    prefix_forest,
+    quality,
+    sharding,
+    simhash,
+    small_world,
+)
 from kessler.llm.tables import corpus_table
 
 #: One vector in this many asks for its neighbours.
@@ -63,3 +75,8 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in the packed training sequences."""
     return packing.packed_documents(corpus_table(spark, tables_dir, "documents"))
+
+
+def mined_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(corpus_table(spark, tables_dir, "documents"))
