@@ -2,21 +2,19 @@
 
 Texts are cut into pieces at punctuation and line ends. Every run of four words in a
 piece is an edge between its first and its last three words; its weight is how often it
-occurs. All counts come from one table with a row for each place where a word begins,
-holding up to four words from there:
-
-1. Edges are counted in blocks of text, then dealt out by their first two words.
-2. A shorter phrase occurs as often as edges flow out of its node, plus the pieces that
-   end with it. These ends are the rows with fewer than four words, so summing rows by
-   their first three, two and one words gives exact counts.
+occurs.
+
+1. Word pairs are counted by a hash of 64 bits. A phrase can't be more frequent than the
+   pairs in it, so a piece also ends between two words that rarely meet. This loses no
+   frequent phrase and leaves few edges.
+2. Each place where a word begins gives up to four words from there on, fewer near the
+   end of a piece. A shorter phrase occurs as often as edges flow out of its node, plus
+   the pieces that end with it; so summing these rows by their first three, two and one
+   words gives exact counts.
 3. Where everything that enters a node leaves by one edge, the node is only a stop on
    the way. Such unary paths are compacted into one passage with one count.
 4. A phrase is scored at its weakest cut. A phrase that mostly occurs inside a longer one
    is dropped; compacted passages stand in for the edges along them there.
-
-A word pair may start a large part of all edges. Pairs that are common in a sample of
-documents are dealt out by their third word as well. The sample decides only where rows
-are counted, never the counts.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,66 +42,82 @@ WORD_GAP = r"[ \t]"
 
 #: Text that one counted block holds, in bytes; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
-#: Documents looked at to find crowded pairs, the share of words that makes a pair crowded, and its parts.
-LAYOUT_DOCUMENTS = 2_000
-CROWDED_SHARE = 0.005
-CROWDED_PARTS = 64
+#: Bits of the table of frequent pairs: 16 for each pair, up to 32 MB. A fuller table only lets more pairs through.
+MOST_PAIR_BITS = 1 << 28
+_BITMAP_ROW = 1 << 15
 
 
-def edge_counts(langs: pa.Array, texts: pa.Array) -> pa.Table:
-    """``(lang, pair, rest, n)``: up to four words from every word on, within its piece.
-
-    ``pair`` holds the first two words and ``rest`` the others; near the end of a piece
-    there are fewer.
-    """
-    pieces = pc.split_pattern_regex(pc.ascii_lower(texts), PIECE_END)
+def _words(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
+    """Words of a batch ``(lang, text)``: their language, the word, the key of the pair that it begins, and
+    whether the next word follows it in the same piece."""
+    pieces = pc.split_pattern_regex(pc.ascii_lower(batch.column(1)), PIECE_END)
     words = pc.split_pattern_regex(pc.list_flatten(pieces), WORD_GAP)
     piece = pc.list_parent_indices(words)
-    lang = pc.take(langs, pc.take(pc.list_parent_indices(pieces), piece))
+    lang = pc.take(batch.column(0), pc.take(pc.list_parent_indices(pieces), piece))
     words = pc.list_flatten(words)
     real = pc.greater(pc.binary_length(words), 0)
     words, lang, piece = pc.filter(words, real), pc.filter(lang, real), pc.filter(piece, real).to_numpy()
-    ahead = [words]
-    for k in range(1, LONGEST):
-        same = np.zeros(len(words), bool)
-        same[: max(0, len(words) - k)] = piece[k:] == piece[:-k]
-        shifted = pa.concat_arrays([words.slice(k), pa.nulls(min(k, len(words)), words.type)])
-        ahead.append(pc.if_else(pa.array(same), shifted, pa.scalar(None, words.type)))
-    ahead[2] = pc.fill_null(ahead[2], "")
-    joined = [pc.binary_join_element_wise(a, b, " ", null_handling="skip") for a, b in (ahead[:2], ahead[2:])]
-    table = pa.table({"lang": lang, "pair": joined[0], "rest": joined[1]})
-    return table.group_by(["lang", "pair", "rest"], use_threads=False).aggregate([([], "count_all")])
+    follows = np.append(piece[1:] == piece[:-1], False)[: len(words)]
+    hashed = _hashes(words)
+    key = _hashes(lang) + hashed * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashed, -1) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return lang, words, key, follows
 
 
-def _edges(docs: DataFrame) -> DataFrame:
-    """Counted edges of ``docs(lang, text)``, summed within blocks of text only."""
+def _hashes(strings: pa.Array) -> np.ndarray:
+    coded = pc.dictionary_encode(strings)
+    each = np.array([xxhash.xxh64_intdigest(x) for x in coded.dictionary.to_pylist()], np.uint64)
+    return each[coded.indices.to_numpy()] if len(each) else np.empty(0, np.uint64)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
-            start = 0
-            while start < len(ends):
-                read = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, read + BLOCK_BYTES, "right")))
-                part = batch.slice(start, stop - start)
-                table = edge_counts(part.column(0), part.column(1)).combine_chunks()
-                yield from table.select(["lang", "pair", "rest", "count_all"]).rename_columns(["lang", "pair", "rest", "n"]).to_batches()
-                start = stop
-
-    return docs.mapInArrow(counted, "lang string, pair string, rest string, n long")
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BLOCK_BYTES`` of text."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(ends):
+            read = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, read + BLOCK_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
-def _crowded_pairs(docs: DataFrame) -> list[str]:
-    """Keys of the pairs that begin at one in 200 words or more of a sample; 200 at most."""
-    share = min(1.0, LAYOUT_DOCUMENTS / max(1, docs.count()))
-    sample = _edges(docs.sample(share, seed=1)).groupBy(_pair_key().alias("key")).agg(F.sum("n").alias("n"))
-    common = stored(sample, "pair-sample")
-    total = common.agg(F.sum("n")).first()[0] or 0
-    return [r.key for r in common.where(F.col("n") >= max(1, total * CROWDED_SHARE)).collect()]
 
+def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
+    """A bit table that has every pair of ``docs(lang, text)`` with ``min_count``, and few others."""
 
-def _pair_key() -> Column:
-    return F.concat_ws(" ", "lang", "pair")
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _blocks(batches):
+            _, _, key, follows = _words(batch)
+            pairs, n = np.unique(key[follows], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int32())], ["pair", "n"])
+
+    pairs = docs.mapInArrow(counted, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = stored(pairs.where(F.col("n") >= min_count).select("pair"), "frequent-pairs")
+    size = min(MOST_PAIR_BITS, max(_BITMAP_ROW, 1 << (16 * pairs.count()).bit_length()))
+    bit = F.col("pair").bitwiseAND(F.lit(size - 1).cast("long"))
+    rows = (
+        pairs.groupBy(F.shiftright(bit, 15).alias("row"))
+        .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(_BITMAP_ROW - 1).cast("long"))).alias("bits"))
+        .collect()
+    )
+    table = np.zeros((size // _BITMAP_ROW, _BITMAP_ROW // 8), np.uint8)
+    for r in rows:
+        table[r.row] = np.frombuffer(r.bits, np.uint8)
+    return table.ravel()
+
+
+def edge_counts(batch: pa.RecordBatch, table: np.ndarray) -> pa.Table:
+    """``(lang, gram, n)``: up to four words from every word of ``(lang, text)`` on, within its piece."""
+    lang, words, key, follows = _words(batch)
+    bit = (key & np.uint64(8 * len(table) - 1)).astype(np.int64)
+    follows = follows & (table[bit >> 3] >> (bit & 7) & 1).astype(bool)
+    grams, joined = [words], np.ones(len(words), bool)
+    for k in range(1, min(LONGEST, len(words))):
+        joined = joined & np.append(follows[k - 1 :], np.zeros(k - 1, bool))
+        shifted = pa.concat_arrays([words.slice(k), pa.nulls(k, words.type)])
+        grams.append(pc.if_else(pa.array(joined), shifted, pa.scalar(None, words.type)))
+    gram = pc.binary_join_element_wise(*grams, " ", null_handling="skip")
+    counts = pa.table({"lang": lang, "gram": gram}).group_by(["lang", "gram"], use_threads=False).aggregate([([], "count_all")])
+    return counts.select(["lang", "gram", "count_all"]).rename_columns(["lang", "gram", "n"])
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -110,30 +125,16 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text: str = "text
     rows = docs.select(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
     )
-    crowded = _crowded_pairs(rows)
-    part = F.when(_pair_key().isin(crowded), 1 + F.pmod(F.xxhash64("rest"), F.lit(CROWDED_PARTS))) if crowded else F.lit(None)
-    # Sums for three lengths of phrase meet in one task, hence more and smaller parts than usual.
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _edges(rows).withColumn("part", F.coalesce(part, F.lit(0)).cast("int")).repartition(parts, "lang", "pair", "part")
-    third = F.concat_ws(" ", "pair", F.substring_index("rest", " ", 1))
-    nodes = F.array_compact(
-        F.array(
-            F.col("pair"),
-            F.when(F.col("rest") != "", third),
-            F.when(F.contains("rest", F.lit(" ")), F.concat_ws(" ", "pair", "rest")),
-        )
-    )
-    flow = dealt.select("lang", "pair", "part", "n", F.explode(nodes).alias("phrase")).groupBy("lang", "pair", "part", "phrase").agg(F.sum("n").alias("n"))
-    # A crowded pair's own sum is spread over its parts, so it can't be judged yet.
-    several = F.contains("phrase", F.lit(" "))
-    frequent = F.when(several & ((F.col("n") >= min_count) | (F.col("part") > 0)), F.col("phrase"))
-    word = F.when(F.col("phrase") == F.col("pair"), F.substring_index("pair", " ", 1))
-    summed = (
-        flow.select("lang", "n", F.explode(F.array_compact(F.array(frequent, word))).alias("phrase"))
-        .groupBy("lang", "phrase")
-        .agg(F.sum("n").alias("n"))
-    )
-    return summed.where(~F.contains("phrase", F.lit(" ")) | (F.col("n") >= min_count))
+    table = frequent_pairs(rows, min_count)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _blocks(batches):
+            yield from edge_counts(batch, table).combine_chunks().to_batches()
+
+    edges = rows.mapInArrow(counted, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    begins = F.expr("transform(sequence(1, size(split(gram, ' '))), k -> substring_index(gram, ' ', k))")
+    flow = edges.select("lang", "n", F.explode(begins).alias("phrase")).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return flow.where(~F.contains("phrase", F.lit(" ")) | (F.col("n") >= min_count))
 
 
 def passages(counts: DataFrame) -> DataFrame:
@@ -229,7 +230,7 @@ def collocations(
     scored = _cuts(alone, frequent)
     # The best of each part first, so that no language is sorted whole in one task.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(CROWDED_PARTS))
+    part = F.pmod(F.xxhash64("phrase"), F.lit(64))
     best = scored.withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("place") <= top)
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -51,10 +51,9 @@ def made_up(seed, n=150):
     return rows + [("en", None), (None, ""), ("en", " .,; \n"), ("fr", "one two three")]
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_against_plain_counts(spark, monkeypatch, crowded):
-    if not crowded:
-        monkeypatch.setattr(collocations, "CROWDED_SHARE", 2.0)
+@pytest.mark.parametrize("bits", [1 << 28, 1 << 15])
+def test_against_plain_counts(spark, monkeypatch, bits):
+    monkeypatch.setattr(collocations, "MOST_PAIR_BITS", bits)
     rows = made_up(5)
     docs = spark.createDataFrame([(i, a, b, 7) for i, (a, b) in enumerate(rows)], "doc_id long, lang string, text string, n int")
     want = slow_counts(rows)
