@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kessler.llm import (
     chat,
     collocations,
+    language,
     licences,
     line_dedup,
     mixing,
@@ -80,3 +81,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mined_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together."""
     return collocations.collocations(corpus_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones that aren't held out."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    return language.predict_language(docs, language.fit_language(docs))
