@@ -135,7 +135,7 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         below = totals.select(F.col("node").alias("below"), *[F.col(v).alias(f"below_{v}") for v in values])
         expanded = chains.join(below, "below").select("node", *[(F.col(v) + F.col(f"below_{v}")).alias(v) for v in values])
         totals = stored(totals.union(expanded), "subtree-totals")
-    return tree.select("node").limit(0).join(tree.select("node", *values), "node") if totals is None else totals
+    return tree.select("node", *values).limit(0) if totals is None else totals
 
 
 def _compress(live: DataFrame, values: list[str], extras: list[str]) -> tuple[DataFrame, DataFrame]:
