@@ -1,30 +1,30 @@
 """Close-approach screening over state vectors.
 
-Pipeline: mask failed objects, find candidate pairs per time step with a grid
-equi-join, refine each candidate to its linear closest approach, drop pairs
-that move together, and keep each pair's closest hit.
-
-Candidate search. A pair can only come within the threshold during a step if
-it is within ``R = threshold + speed_bound * step / 2`` at the step's instant.
-Space is cut into cubes of side ``2R``; any pair within ``R`` lies in the same
-or in adjacent cubes. Each state is joined on ``(step, cube)`` against the
-states of its own cube and of those "forward" neighbours (half of the 26)
-whose shared faces are within ``R`` of it, so every unordered pair meets
-exactly once: same-cube pairs keep only ``a < b``, and of two adjacent cubes
-only one sees the other as forward. The join is a plain equi-join planned by
-Catalyst (sort-merge with adaptive skew splitting for crowded cubes); no
-Cartesian product is formed.
+Pipeline: mask failed objects, find pairs per time step with a grid equi-join,
+refine each to its linear closest approach, drop pairs that move together, and keep
+each pair's closest hit.
+
+Pair search. Two objects can only meet within half a step if they are no farther apart
+than the threshold plus what they cover in that time. Objects are therefore sorted into
+speed levels, each with a grid of cubes twice as wide as its fastest objects can reach.
+Every state is at home in one cube of its own level and looks into the few cubes of each
+level that its reach touches. So slow objects keep a fine grid however fast others are,
+and pairs of any speed are found. An unordered pair meets exactly once: within a level
+the state in the earlier cube looks, within a cube the one with the smaller id, and
+between two levels the states of one of them.
+
+The join is a plain equi-join on (step, level, cube), planned by Catalyst as a sort-merge
+join with adaptive skew splitting for crowded cubes; no Cartesian product is formed.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kessler.functions.time import MICROS_PER_SECOND
 from kessler.operators import marts
+from kessler.session import stored
 
 THRESHOLD_KM = 5.0
 STEP_S = 20.0
@@ -36,15 +36,16 @@ BLOCK_STEPS = 90
 _CUBE_BITS = 21
 _CUBE_BIAS = 1 << (_CUBE_BITS - 1)
 
-# Cube side as a multiple of the search radius. With cubes twice the radius a
-# state can only reach the neighbour cubes on its near side of each axis, so
-# it is copied to about 4.5 of the 14 candidate cubes instead of all 14.
+# Cube side as a multiple of the largest reach within a level. A state then touches at
+# most two cubes along each axis, and about 4.5 in all, its own included.
 CUBE_FACTOR = 2.0
 
-# Own cube and the 13 neighbours that are lexicographically after it.
-FORWARD_OFFSETS = [(0, 0, 0)] + [
-    o for o in itertools.product((-1, 0, 1), repeat=3) if o > (0, 0, 0)
-]
+# Level 0 holds speeds up to this, and every further level up to twice the one before:
+# high orbits, low orbits, and whatever is faster.
+SLOWEST_LEVEL_KMS = 4.0
+
+_AXES = ("x", "y", "z")
+_STATE = ("x", "y", "z", "vx", "vy", "vz")
 
 
 def search_radius_km(
@@ -88,122 +89,128 @@ def usable_states(states: DataFrame, block_steps: int = BLOCK_STEPS) -> DataFram
 
 
 def _pack(cx: Column, cy: Column, cz: Column) -> Column:
+    """One number for a cube; a cube with a greater number comes later in order of x, y, z."""
+
     def part(c: Column) -> Column:
         return (c + F.lit(_CUBE_BIAS)).cast("long")
 
     return F.shiftleft(part(cx), 2 * _CUBE_BITS) + F.shiftleft(part(cy), _CUBE_BITS) + part(cz)
 
 
-def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
-    """Per step, all unordered pairs within ``radius_km`` with both states attached.
+def _cube(side: Column) -> Column:
+    return _pack(*[F.floor(F.col(a) / side) for a in _AXES])
 
-    Output columns: ``step, t, norad_a, norad_b`` and ``ax..avz``, ``bx..bvz``
-    (``norad_a < norad_b``).
+
+def _meet(home: DataFrame, looking: DataFrame, near: Column) -> DataFrame:
+    """Pairs of states ``h_*`` and ``p_*`` that share a cube and are ``near``, the smaller id as ``a``.
+
+    Both sides grow with objects and steps, so neither is broadcast.
     """
-    r = float(radius_km)
-    side = F.lit(CUBE_FACTOR * r)
-    reach = F.lit(r * (1.0 + 1e-9))
-    cube = states.select(
-        "norad_cat_id", "step", "t", "x", "y", "z", "vx", "vy", "vz",
-        *[F.floor(F.col(a) / side).alias(f"c{a}") for a in ("x", "y", "z")],
+    met = home.join(looking.hint("merge"), ["step", "level", "cube"]).where(
+        (~F.col("own_cube") | (F.col("h_id") < F.col("p_id"))) & (F.col("h_id") != F.col("p_id")) & near
     )
-    home = cube.select(
+    first = F.col("h_id") < F.col("p_id")
+    return met.select(
         "step",
-        _pack(F.col("cx"), F.col("cy"), F.col("cz")).alias("cell"),
-        F.col("norad_cat_id").alias("h_id"),
         "t",
-        *[F.col(c).alias(f"h_{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
-    )
-    offsets = F.array(
-        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-          for dx, dy, dz in FORWARD_OFFSETS]
+        F.least("h_id", "p_id").alias("norad_a"),
+        F.greatest("h_id", "p_id").alias("norad_b"),
+        *[F.when(first, F.col(f"h_{c}")).otherwise(F.col(f"p_{c}")).alias(f"a{c}") for c in _STATE],
+        *[F.when(first, F.col(f"p_{c}")).otherwise(F.col(f"h_{c}")).alias(f"b{c}") for c in _STATE],
     )
 
-    def within_reach(a: str) -> Column:
-        # A neighbour cube along axis ``a`` can hold a partner only if the
-        # state lies within the search radius of the face they share.
-        d, lo = F.col(f"o.d{a}"), F.col(f"c{a}") * side
-        return (
-            (d == 0)
-            | ((d == 1) & (lo + side - F.col(a) <= reach))
-            | ((d == -1) & (F.col(a) - lo <= reach))
-        )
 
-    probe = (
-        cube.select("*", F.explode(offsets).alias("o"))
-        .where(within_reach("x") & within_reach("y") & within_reach("z"))
-        .select(
-            "step",
-            _pack(F.col("cx") + F.col("o.dx"), F.col("cy") + F.col("o.dy"), F.col("cz") + F.col("o.dz")).alias(
-                "cell"
-            ),
-            ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("same_cell"),
-            F.col("norad_cat_id").alias("p_id"),
-            *[F.col(c).alias(f"p_{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
-        )
-    )
-    # Both sides grow with objects x steps, so never broadcast: a sort-merge
-    # join spills and lets adaptive execution split crowded cells.
-    j = home.join(probe.hint("merge"), ["step", "cell"]).where(
-        ~F.col("same_cell") | (F.col("h_id") < F.col("p_id"))
+def _at_home(states: DataFrame) -> DataFrame:
+    """``states`` with ``level`` and ``side``, each in its own cube."""
+    return states.select(
+        "step", "level", _cube(F.col("side")).alias("cube"), "t", F.col("norad_cat_id").alias("h_id"), *[F.col(c).alias(f"h_{c}") for c in _STATE]
     )
-    h_first = F.col("h_id") < F.col("p_id")
 
-    def pick(first: str, second: str, c: str) -> Column:
-        return F.when(h_first, F.col(f"{first}_{c}")).otherwise(F.col(f"{second}_{c}"))
 
-    pairs = j.select(
+def _looking(states: DataFrame) -> DataFrame:
+    """``states`` once for every cube of ``target`` (level, side) that they look into, up to ``reach``.
+
+    In its own level a state looks into its own cube and later ones only.
+    """
+    side, own_level = F.col("target.side"), F.col("target.level") == F.col("level")
+    spans = [F.sequence(F.floor((F.col(a) - F.col("reach")) / side), F.floor((F.col(a) + F.col("reach")) / side)) for a in _AXES]
+    cubes = states.withColumn("own", _cube(side)).withColumn("cx", F.explode(spans[0]))
+    cubes = cubes.withColumn("cy", F.explode(spans[1])).withColumn("cz", F.explode(spans[2]))
+    cube = _pack(F.col("cx"), F.col("cy"), F.col("cz"))
+    return cubes.where(~own_level | (cube >= F.col("own"))).select(
         "step",
-        "t",
-        F.least("h_id", "p_id").alias("norad_a"),
-        F.greatest("h_id", "p_id").alias("norad_b"),
-        *[pick("h", "p", c).alias(f"a{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
-        *[pick("p", "h", c).alias(f"b{c}") for c in ("x", "y", "z", "vx", "vy", "vz")],
+        F.col("target.level").alias("level"),
+        cube.alias("cube"),
+        (own_level & (cube == F.col("own"))).alias("own_cube"),
+        F.col("norad_cat_id").alias("p_id"),
+        *[F.col(c).alias(f"p_{c}") for c in _STATE],
     )
-    dx, dy, dz = (F.col(f"b{c}") - F.col(f"a{c}") for c in ("x", "y", "z"))
-    dist2 = dx * dx + dy * dy + dz * dz
-    return pairs.where(dist2 <= F.lit(r * r))
 
 
-def reachable_pairs(
-    states: DataFrame,
-    step_s: float = STEP_S,
-    threshold_km: float = THRESHOLD_KM,
-    speed_bound_kms: float = SPEED_BOUND_KMS,
-) -> DataFrame:
-    """Candidate pairs that can pass within the threshold half a step from each instant.
+def _squared(columns: tuple[str, ...]) -> Column:
+    return sum((F.col(f"h_{c}") - F.col(f"p_{c}")) * (F.col(f"h_{c}") - F.col(f"p_{c}")) for c in columns)
+
+
+def candidate_pairs(states: DataFrame, radius_km: float) -> DataFrame:
+    """Per step, all unordered pairs within ``radius_km`` with both states attached.
 
-    The grid finds all pairs up to the speed bound. A faster pair needs a state faster
-    than half of it, which no bound orbit has for long; these few states are compared
-    with the others of their step, up to the distance that their speeds can close.
+    Output columns: ``step, t, norad_a, norad_b`` and ``ax..avz``, ``bx..bvz``
+    (``norad_a < norad_b``).
     """
-    radius = search_radius_km(threshold_km, step_s, speed_bound_kms)
-    axes = ("x", "y", "z", "vx", "vy", "vz")
-    speed = F.sqrt(F.col("vx") ** 2 + F.col("vy") ** 2 + F.col("vz") ** 2)
-    moving = states.withColumn("speed", speed)
-    is_fast = (F.col("speed") > speed_bound_kms / 2) & _finite("speed")
-    fast = moving.where(is_fast).select(
-        "step", "t", F.col("norad_cat_id").alias("f_id"), F.col("speed").alias("f_speed"), *[F.col(c).alias(f"f_{c}") for c in axes]
-    )
-    others = moving.select(
-        "step", F.col("norad_cat_id").alias("o_id"), F.col("speed").alias("o_speed"), is_fast.alias("o_fast"),
-        *[F.col(c).alias(f"o_{c}") for c in axes],
-    )
-    apart = F.sqrt(sum((F.col(f"f_{c}") - F.col(f"o_{c}")) ** 2 for c in ("x", "y", "z")))
-    reach = threshold_km + (F.col("f_speed") + F.col("o_speed")) * step_s / 2
-    met = fast.join(others, "step").where(
-        (F.col("f_id") != F.col("o_id")) & (~F.col("o_fast") | (F.col("f_id") < F.col("o_id"))) & (apart > radius) & (apart <= reach)
-    )
-    first = F.col("f_id") < F.col("o_id")
-    beyond = met.select(
-        "step",
-        "t",
-        F.least("f_id", "o_id").alias("norad_a"),
-        F.greatest("f_id", "o_id").alias("norad_b"),
-        *[F.when(first, F.col(f"f_{c}")).otherwise(F.col(f"o_{c}")).alias(f"a{c}") for c in axes],
-        *[F.when(first, F.col(f"o_{c}")).otherwise(F.col(f"f_{c}")).alias(f"b{c}") for c in axes],
-    )
-    return candidate_pairs(states, radius).unionByName(beyond)
+    r = float(radius_km)
+    placed = states.select("norad_cat_id", "step", "t", *_STATE, F.lit(0).alias("level"), F.lit(CUBE_FACTOR * r).alias("side"))
+    looking = placed.select("*", F.struct("level", "side").alias("target"), F.lit(r * (1.0 + 1e-9)).alias("reach"))
+    return _meet(_at_home(placed), _looking(looking), _squared(_AXES) <= F.lit(r * r))
+
+
+def _level_top(level: int) -> float:
+    return SLOWEST_LEVEL_KMS * 2.0**level
+
+
+def _looks(counts: dict[int, int], half_step: float, threshold_km: float) -> dict[int, list[tuple[int, float]]]:
+    """For each speed level the levels that its states look into, with the side of their cubes.
+
+    Of two levels, the one whose states would look into fewer cubes altogether does it.
+    """
+    side = {level: CUBE_FACTOR * (threshold_km + 2 * _level_top(level) * half_step) for level in counts}
+
+    def cubes(own: int, other: int) -> float:
+        reach = threshold_km + (_level_top(own) + _level_top(other)) * half_step
+        return counts[own] * (1 + 2 * reach / side[other]) ** 3
+
+    looks = {level: [(level, side[level])] for level in counts}
+    for low in counts:
+        for high in counts:
+            if low < high:
+                own, other = (low, high) if cubes(low, high) <= cubes(high, low) else (high, low)
+                looks[own].append((other, side[other]))
+    return looks
+
+
+def approaching_pairs(states: DataFrame, step_s: float = STEP_S, threshold_km: float = THRESHOLD_KM) -> DataFrame:
+    """All pairs that can pass within the threshold half a step from each instant, at any speed.
+
+    Same columns as :func:`candidate_pairs`. ``states`` is read three times, so it should be
+    a stored table. A state without a finite velocity has no closest approach and is left out.
+    """
+    half = step_s / 2.0
+    speed = F.sqrt(F.col("vx") * F.col("vx") + F.col("vy") * F.col("vy") + F.col("vz") * F.col("vz"))
+    moving = states.select("norad_cat_id", "step", "t", *_STATE, speed.alias("speed")).where(_finite("speed"))
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.col("speed") / SLOWEST_LEVEL_KMS))).cast("int")
+    levelled = moving.withColumn("level", F.coalesce(level, F.lit(0)))
+    looks = _looks({r.level: r.n for r in levelled.groupBy("level").agg(F.count("*").alias("n")).collect()}, half, threshold_km)
+    # One row for each speed level, of which there are a handful.
+    side, targets = F.lit(None).cast("double"), F.lit(None)
+    for own, found in looks.items():
+        into = [F.struct(F.lit(other).alias("level"), F.lit(s).alias("side"), F.lit(_level_top(other)).alias("top")) for other, s in found]
+        side = F.when(F.col("level") == own, F.lit(found[0][1])).otherwise(side)
+        targets = F.when(F.col("level") == own, F.array(*into)).otherwise(targets)
+    if not looks:
+        return candidate_pairs(states, threshold_km)
+    reach = (F.lit(threshold_km) + (F.col("speed") + F.col("target.top")) * half) * (1.0 + 1e-9)
+    looking = levelled.withColumn("target", F.explode(targets)).withColumn("reach", reach)
+    meeting = F.lit(threshold_km) + F.sqrt(_squared(_STATE[3:])) * half
+    return _meet(_at_home(levelled.withColumn("side", side)), _looking(looking), _squared(_AXES) <= meeting * meeting * (1.0 + 1e-9))
 
 
 def _relative(pairs: DataFrame) -> DataFrame:
@@ -254,9 +261,20 @@ def refine_closest_approach(
     speed_bound_kms: float = SPEED_BOUND_KMS,
     block_steps: int = BLOCK_STEPS,
 ) -> DataFrame:
-    """All hits per step and pair, co-moving pairs included, at any relative speed."""
-    usable = usable_states(states, block_steps)
-    return refine(reachable_pairs(usable, step_s, threshold_km, speed_bound_kms), step_s, threshold_km)
+    """Hits per step among the pairs of :func:`find_candidate_pairs`, co-moving pairs included."""
+    radius = search_radius_km(threshold_km, step_s, speed_bound_kms)
+    return refine(candidate_pairs(usable_states(states, block_steps), radius), step_s, threshold_km)
+
+
+def close_hits(
+    states: DataFrame, step_s: float = STEP_S, threshold_km: float = THRESHOLD_KM, block_steps: int = BLOCK_STEPS
+) -> DataFrame:
+    """All hits per step and pair at any relative speed, co-moving pairs included.
+
+    Usable states are stored once for the pair search, and so are the hits.
+    """
+    usable = stored(usable_states(states, block_steps).select("norad_cat_id", "step", "t", *_STATE), "usable-states")
+    return stored(refine(approaching_pairs(usable, step_s, threshold_km), step_s, threshold_km), "hits")
 
 
 def co_moving_pairs(hits: DataFrame, co_moving_kms: float = CO_MOVING_KMS) -> DataFrame:
@@ -290,7 +308,7 @@ def closest_per_pair(hits: DataFrame, co_moving_kms: float = CO_MOVING_KMS) -> D
 def screen_state_vectors(states: DataFrame, **params) -> DataFrame:
     """Closest approach of every pair passing within the threshold."""
     co = params.pop("co_moving_kms", CO_MOVING_KMS)
-    return closest_per_pair(refine_closest_approach(states, **params), co)
+    return closest_per_pair(close_hits(states, **params), co)
 
 
 def screening_summary(
@@ -358,7 +376,8 @@ def by_owner_pair(named: DataFrame) -> DataFrame:
     )
 
 
-_USABLE_SQL = """
+def _pairs_sql(near: str) -> str:
+    return f"""
 usable AS (
   SELECT s.* FROM state_vectors s
   LEFT JOIN (SELECT norad_cat_id, 90 * floor(min(step) / 90) AS dropped_from
@@ -370,10 +389,14 @@ usable AS (
     b.x - a.x AS rx, b.y - a.y AS ry, b.z - a.z AS rz,
     b.vx - a.vx AS wx, b.vy - a.vy AS wy, b.vz - a.vz AS wz
   FROM usable a JOIN usable b ON a.step = b.step AND a.norad_cat_id < b.norad_cat_id
-  WHERE (b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y) + (b.z - a.z) * (b.z - a.z)
-    <= 225.0 * 225.0
+  WHERE {near}
 )"""
 
+
+_CANDIDATE_SQL = _pairs_sql(
+    "(b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y) + (b.z - a.z) * (b.z - a.z) <= 225.0 * 225.0"
+)
+
 # Brute-force DuckDB statements: every pair of states per step, no grid.
 MASK_SQL = """
 SELECT norad_cat_id, min(step) AS first_error_step, arg_min(error, step) AS error,
@@ -382,14 +405,16 @@ FROM state_vectors WHERE error <> 0 GROUP BY 1
 """
 
 CANDIDATES_SQL = f"""
-WITH {_USABLE_SQL}
+WITH {_CANDIDATE_SQL}
 SELECT step, norad_a, norad_b, sqrt(rx * rx + ry * ry + rz * rz) AS dr_km,
   sqrt(wx * wx + wy * wy + wz * wz) AS dv_kms
 FROM pairs
 """
 
-HITS_SQL = f"""
-WITH {_USABLE_SQL},
+
+def _hits_sql(pairs_sql: str) -> str:
+    return f"""
+WITH {pairs_sql},
 timed AS (
   SELECT *, rx * wx + ry * wy + rz * wz AS rw, wx * wx + wy * wy + wz * wz AS ww FROM pairs
 ), solved AS (
@@ -406,6 +431,10 @@ timed AS (
 SELECT * FROM missed WHERE miss_km < 5.0
 """
 
+
+HITS_SQL = _hits_sql(_CANDIDATE_SQL)
+ANY_SPEED_HITS_SQL = _hits_sql(_pairs_sql("true"))
+
 CO_MOVING_SQL = f"""
 WITH hits AS ({HITS_SQL})
 SELECT norad_a, norad_b, count(*) AS co_moving_steps, min(miss_km) AS min_miss_km
@@ -413,7 +442,7 @@ FROM hits WHERE relative_speed_kms < 0.01 GROUP BY 1, 2
 """
 
 APPROACHES_SQL = f"""
-WITH hits AS ({HITS_SQL}),
+WITH hits AS ({ANY_SPEED_HITS_SQL}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY norad_a, norad_b ORDER BY miss_km, step) AS rn,
     bool_or(relative_speed_kms < 0.01) OVER (PARTITION BY norad_a, norad_b) AS slow

@@ -161,7 +161,7 @@ def build_tables(
     wh.write("build_owners_in_orbit", marts.build_owners_in_orbit(dim))
     approaches = None
     if states is not None:
-        hits = stored(screening.refine_closest_approach(states), "hits")
+        hits = screening.close_hits(states)
         approaches = screening.closest_per_pair(hits)
         summary = screening.screening_summary(
             states, approaches, screening.co_moving_pairs(hits), screening.failed_objects(states)

@@ -49,7 +49,7 @@ def screen_state_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the screening of the state-vector table."""
     states = _states(spark, tables_dir)
-    hits = screening.refine_closest_approach(states)
+    hits = screening.close_hits(states)
     return screening.screening_summary(
         states,
         screening.closest_per_pair(hits),

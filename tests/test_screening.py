@@ -126,3 +126,49 @@ def test_owner_pair_is_symmetric(spark):
     b = sorted(map(tuple, screening.by_owner_pair(swapped).collect()), key=str)
     assert a == b
     assert ("PRC", "US", 1, 3.0, 9.0) in a and ("US", None, 2, 1.0, 8.0) in a
+
+
+def test_pairs_of_any_speed_equal_brute_force(spark):
+    # Made-up states from standing still to far faster than any orbit, near cube borders too.
+    rng = random.Random(11)
+    rows = []
+    for step in range(3):
+        for norad in range(1, 160):
+            speed = rng.choice([0.0, 3.0, 4.0, 7.6, 7.6, 8.0, 10.5, 24.0, 200.0])
+            a, b = rng.uniform(0, 2 * math.pi), rng.uniform(-1, 1)
+            way = [speed * math.cos(a) * math.sqrt(1 - b * b), speed * math.sin(a) * math.sqrt(1 - b * b), speed * b]
+            at = [rng.choice([-330.0, 0.0, 330.0, rng.uniform(-900, 900)]) for _ in range(3)]
+            rows.append(_state(norad, step, at, way))
+        rows.append(_state(500, step, [0.0, 0.0, 0.0], [float("nan"), 0.0, 0.0]))
+    df = spark.createDataFrame(rows, STATE_VECTORS)
+    got = {(r.step, r.norad_a, r.norad_b): r.miss_km for r in screening.close_hits(df).collect()}
+    want = {}
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and a[0] < b[0] and a[6] == a[6] and b[6] == b[6]:
+                r, w = [[q - p for p, q in zip(a[i : i + 3], b[i : i + 3])] for i in (3, 6)]
+                ww = sum(x * x for x in w)
+                t = max(-10.0, min(10.0, -sum(x * y for x, y in zip(r, w)) / ww)) if ww else 0.0
+                miss = math.hypot(*[x + y * t for x, y in zip(r, w)])
+                if miss < 5:
+                    want[a[1], a[0], b[0]] = miss
+    assert got.keys() == want.keys() and len(want) > 20
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_fast_pair_is_screened_but_no_candidate(spark):
+    # Closing at 24 km/s, 230 km apart at the instant and 1 km at the closest.
+    rows = [_state(1, 0, [-115.0, 0.0, 0.0], [12.0, 0.0, 0.0]), _state(2, 0, [115.0, 1.0, 0.0], [-12.0, 0.0, 0.0])]
+    df = spark.createDataFrame(rows, STATE_VECTORS)
+    (hit,) = screening.screen_state_vectors(df).collect()
+    assert abs(hit.miss_km - 1.0) < 1e-9 and abs(hit.relative_speed_kms - 24.0) < 1e-9
+    assert screening.refine_closest_approach(df).count() == 0
+    hits = screening.close_hits(df)
+    summary = screening.screening_summary(df, screening.closest_per_pair(hits), screening.co_moving_pairs(hits), screening.failed_objects(df))
+    assert summary.first().speed_warning is True
+
+
+def test_rare_speeds_look_into_common_grids():
+    looks = screening._looks({0: 10, 1: 100_000, 2: 5}, 10.0, 5.0)
+    assert [level for level, _ in looks[1]] == [1]
+    assert {level for level, _ in looks[0]} >= {0, 1} and {level for level, _ in looks[2]} >= {1, 2}
