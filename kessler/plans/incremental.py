@@ -78,44 +78,50 @@ def merge_element_batch(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
     return elements.merge_sightings(prior.unionByName(batch))
 
 
-def upsert_element_rows(spark: SparkSession, path: str, batch_rows: DataFrame) -> int:
-    """Merge snapshot rows into the stored element sets; returns the keys merged.
+def merged_element_days(stored_days: DataFrame | None, batch_rows: DataFrame) -> tuple[int, DataFrame | None]:
+    """Merge snapshot rows into stored element sets: the keys merged, and the new contents of their epoch days.
 
-    Only the epoch days holding touched keys are read (partition pruning on
-    the few touched days) and rewritten; a missing table is created.
+    ``stored_days`` has :data:`ELEMENT_PARTITION`. Only the epoch days holding touched keys
+    are read (partition pruning on the few touched days).
     """
     batch_rows = batch_rows.checkpoint()
     days = [r[0] for r in batch_rows.select(utc_date("epoch").alias("d")).distinct().collect()]
     if not days:
-        return 0
-    exists = path_exists(spark, path)
-    if exists:
-        stored_days = spark.read.parquet(path).where(F.col(ELEMENT_PARTITION).isin(days))
+        return 0, None
+    if stored_days is not None:
+        stored_days = stored_days.where(F.col(ELEMENT_PARTITION).isin(days))
+        stored = stored_days.select(*elements.COLUMNS)
     else:
-        stored_days = None
-    stored = (
-        stored_days.select(*elements.COLUMNS)
-        if stored_days is not None
-        else spark.createDataFrame([], elements.build_element_sets(batch_rows).schema)
-    )
+        stored = batch_rows.sparkSession.createDataFrame([], elements.build_element_sets(batch_rows).schema)
     merged = merge_element_batch(stored, batch_rows).withColumn(ELEMENT_PARTITION, utc_date("epoch"))
     merged = merged.checkpoint()
     n = merged.count()
-    if stored_days is not None:
-        kept = stored_days.join(merged.select(*elements.KEY), elements.KEY, "left_anti")
-        rewrite = kept.select(*elements.COLUMNS, ELEMENT_PARTITION).unionByName(merged).checkpoint()
-    else:
-        rewrite = merged
-    _overwrite_partitions(rewrite, path, ELEMENT_PARTITION)
+    if stored_days is None:
+        return n, merged
+    kept = stored_days.join(merged.select(*elements.KEY), elements.KEY, "left_anti")
+    return n, kept.select(*elements.COLUMNS, ELEMENT_PARTITION).unionByName(merged).checkpoint()
+
+
+def upsert_element_rows(spark: SparkSession, path: str, batch_rows: DataFrame) -> int:
+    """Merge snapshot rows into the element sets stored at ``path``; returns the keys merged.
+
+    Only touched epoch days are rewritten; a missing table is created.
+    """
+    n, days = merged_element_days(spark.read.parquet(path) if path_exists(spark, path) else None, batch_rows)
+    if n:
+        _overwrite_partitions(days, path, ELEMENT_PARTITION)
     return n
 
 
+def unseen_snapshots(element_sets: DataFrame, gp_snapshots: DataFrame) -> DataFrame:
+    """Snapshot rows after the newest sighting in ``element_sets``."""
+    high = element_sets.agg(F.max("last_seen_at")).first()[0]
+    return new_snapshots(gp_snapshots, F.lit(high).cast("timestamp"))
+
+
 def refresh_element_sets(spark: SparkSession, path: str, gp_snapshots: DataFrame) -> int:
     """Upsert the stored element sets from snapshots after its newest sighting."""
-    high = spark.read.parquet(path).agg(F.max("last_seen_at")).first()[0]
-    h = F.lit(high) if high is not None else None
-    batch_rows = new_snapshots(gp_snapshots, h if h is not None else F.lit(None).cast("timestamp"))
-    return upsert_element_rows(spark, path, batch_rows)
+    return upsert_element_rows(spark, path, unseen_snapshots(spark.read.parquet(path), gp_snapshots))
 
 
 def merge_element_sets(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -4,7 +4,7 @@ Layout under a warehouse root::
 
     raw/                 gzip archive of usable downloads (+ _manifest)
     bronze/gp, bronze/satcat   rows ingested from downloads, by snapshot_date
-    tables/<name>        the warehouse tables
+    tables/, catalogue/  the warehouse tables, and which of their folders are current
     published/<stamp>    compacted copies and both feeds, made only when the checks pass
     unpublished/<stamp>  both feeds of a run that may not publish
 
@@ -12,6 +12,7 @@ The refresh ingests new downloads, then brings every table up to date:
 incrementally where a stored table exists (element sets, latest catalogue,
 change log, population) and by rebuild otherwise; it screens, runs the
 checks, and publishes a compacted copy and the feeds when all blocking checks pass.
+Readers see the tables of the last finished refresh until all of the next one's are written.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from kessler.plans import incremental
 from kessler.plans import ingest as ingest_jobs
 from kessler.plans import quality as quality_jobs
 from kessler.session import scratch_path, stored
-from kessler.sources.tables import TableSet, path_exists, read_snapshots
+from kessler.sources.tables import TableSet, read_snapshots
+from kessler.sources.versions import TableStore
 
 DEFAULT_LATE_DAY = dt.date(2026, 10, 14)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -61,15 +63,8 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-class Warehouse:
-    """Paths of one warehouse root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+class Warehouse(TableStore):
+    """The tables and paths of one warehouse root."""
 
     def bronze(self, source: str) -> str:
         return f"{self.root}/bronze/{source}"
@@ -78,15 +73,6 @@ class Warehouse:
     def raw(self) -> str:
         return f"{self.root}/raw"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table(name))
-
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.table(name))
-
-    def write(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").option("compression", "zstd").parquet(self.table(name))
-
 
 def _stored_file_bytes(spark: SparkSession, path: str) -> int:
     """Size of a stored table's files, also of one without rows."""
@@ -95,6 +81,56 @@ def _stored_file_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(p).getLength()
 
 
+def build_history_tables(wh: Warehouse, gp: DataFrame, satcat: DataFrame, today, full: bool = False) -> list[tuple]:
+    """Bring the tables that hold history, and the object dimension over them, up to date.
+
+    Returns report rows. Nothing is committed yet.
+    """
+    out = []
+
+    def extended(name: str, by: str, n: int, rows: DataFrame | None, status: str) -> None:
+        if n:
+            wh.replace_parts(name, rows, by)
+        out.append(("tables", name, n, status, "incremental"))
+
+    def built(name: str, rows: DataFrame, by: str | None = None) -> None:
+        wh.write(name, rows, by)
+        out.append(("tables", name, None, "built", "full"))
+
+    name, day = "build_element_sets", incremental.ELEMENT_PARTITION
+    if not full and wh.exists(name):
+        sets = wh.read(name)
+        extended(name, day, *incremental.merged_element_days(sets, incremental.unseen_snapshots(sets, gp)), "merged")
+    else:
+        built(name, elements.build_element_sets(gp).withColumn(day, utc_date("epoch")), day)
+
+    name = "build_catalogue_latest"
+    if not full and wh.exists(name):
+        wh.write(name, incremental.refresh_catalogue_latest(wh.read(name), satcat))
+        out.append(("tables", name, None, "upserted", "incremental"))
+    else:
+        built(name, catalogue.build_catalogue_latest(satcat))
+
+    name, day = "build_catalogue_changes", "snapshot_date"
+    if not full and wh.exists(name):
+        new = stored(catalogue.append_changes(wh.read(name), satcat, today), "new-changes")
+        extended(name, day, new.count(), new, "appended")
+    else:
+        built(name, catalogue.build_catalogue_changes(satcat, today), day)
+
+    name = "build_orbit_population"
+    if not full and wh.exists(name):
+        new = stored(marts.population_new_days(wh.read(name), satcat, today), "new-population")
+        extended(name, day, new.count(), new, "appended")
+    else:
+        built(name, marts.build_orbit_population(satcat, today), day)
+
+    wh.write("build_object_history", catalogue.build_object_history(wh.read("build_catalogue_changes")))
+    latest_sets = elements.latest_element_sets(wh.read("build_element_sets").select(*elements.COLUMNS))
+    wh.write("build_object_dimension", marts.build_object_dimension(wh.read("build_catalogue_latest"), latest_sets))
+    return out
+
+
 def build_tables(
     wh: Warehouse,
     gp: DataFrame,
@@ -104,55 +140,15 @@ def build_tables(
     screen_start: dt.datetime | None = None,
     full: bool = False,
 ) -> list[tuple]:
-    """Bring every warehouse table up to date; returns report rows.
+    """Bring every warehouse table up to date and show all to readers at once; returns report rows.
 
     Close approaches come from ``states`` when given, otherwise from
     propagating each object's latest element set from ``screen_start``. With
     ``full`` nothing stored is reused, which takes in snapshots that landed too
     late for the incremental runs.
     """
-    spark = wh.spark
-    out = []
-    sets_path = wh.table("build_element_sets")
-    if not full and wh.exists("build_element_sets"):
-        n = incremental.refresh_element_sets(spark, sets_path, gp)
-        out.append(("tables", "build_element_sets", n, "merged", "incremental"))
-    else:
-        incremental.write_element_sets(elements.build_element_sets(gp), sets_path, whole=True)
-        out.append(("tables", "build_element_sets", None, "built", "full"))
-    sets = incremental.read_element_sets(spark, sets_path)
-
-    if not full and wh.exists("build_catalogue_latest"):
-        fresh = incremental.refresh_catalogue_latest(wh.read("build_catalogue_latest"), satcat).checkpoint()
-        wh.write("build_catalogue_latest", fresh)
-        out.append(("tables", "build_catalogue_latest", None, "upserted", "incremental"))
-    else:
-        wh.write("build_catalogue_latest", catalogue.build_catalogue_latest(satcat))
-        out.append(("tables", "build_catalogue_latest", None, "built", "full"))
-
-    changes_path = wh.table("build_catalogue_changes")
-    if not full and wh.exists("build_catalogue_changes"):
-        n = incremental.refresh_catalogue_changes(spark, changes_path, satcat, today)
-        out.append(("tables", "build_catalogue_changes", n, "appended", "incremental"))
-    else:
-        incremental._overwrite_partitions(catalogue.build_catalogue_changes(satcat, today), changes_path, "snapshot_date", whole=True)
-        out.append(("tables", "build_catalogue_changes", None, "built", "full"))
-
-    pop_path = wh.table("build_orbit_population")
-    if not full and wh.exists("build_orbit_population"):
-        n = incremental.refresh_orbit_population(spark, pop_path, satcat, today)
-        out.append(("tables", "build_orbit_population", n, "appended", "incremental"))
-    else:
-        incremental._overwrite_partitions(marts.build_orbit_population(satcat, today), pop_path, "snapshot_date", whole=True)
-        out.append(("tables", "build_orbit_population", None, "built", "full"))
-
-    changes = spark.read.parquet(changes_path).select(*catalogue.CHANGE_COLUMNS)
-    wh.write("build_object_history", catalogue.build_object_history(changes))
-    latest_sets = elements.latest_element_sets(sets)
-    wh.write(
-        "build_object_dimension",
-        marts.build_object_dimension(wh.read("build_catalogue_latest"), latest_sets),
-    )
+    out = build_history_tables(wh, gp, satcat, today, full)
+    sets = wh.read("build_element_sets").select(*elements.COLUMNS)
     dim = wh.read("build_object_dimension")
     wh.write("detect_manoeuvres", elements.detect_manoeuvres(sets))
     wh.write("build_reentries", marts.build_reentries(dim, wh.read("build_object_history")))
@@ -167,7 +163,7 @@ def build_tables(
             states, approaches, screening.co_moving_pairs(hits), screening.failed_objects(states)
         )
     elif screen_start is not None:
-        approaches, summary = propagation.screen(latest_sets, screen_start)
+        approaches, summary = propagation.screen(elements.latest_element_sets(sets), screen_start)
     if approaches is not None:
         wh.write("screening_summary", summary)
         wh.write("close_approaches", approaches)
@@ -182,6 +178,7 @@ def build_tables(
         run = wh.read("screening_summary").first()
         fastest = f"fastest pair {run['fastest_kms']} km/s"
         out.append(("screening", "screening_summary", run["approaches"], "warned" if run["speed_warning"] else "passed", fastest))
+    wh.commit(str(today))
     return out
 
 
@@ -197,7 +194,7 @@ def write_feeds(wh: Warehouse, dest: str) -> None:
     ``objects/`` has a JSON line per object and ``header/`` the document that goes
     with them; ``statistics/`` has the statistics document.
     """
-    sets = incremental.read_element_sets(wh.spark, wh.table("build_element_sets"))
+    sets = wh.read("build_element_sets").select(*elements.COLUMNS)
     dimension, manoeuvres, named = (
         wh.read(n) for n in ("build_object_dimension", "detect_manoeuvres", "name_close_approaches")
     )
@@ -226,9 +223,8 @@ def compact_tables(wh: Warehouse, names: list[str], dest: str) -> DataFrame:
     spark = wh.spark
     rows = []
     for name in names:
-        src = wh.table(name)
-        df = spark.read.parquet(src)
-        before = _stored_file_bytes(spark, src)
+        df = wh.read(name)
+        before = wh.stored_bytes(name)
         files = max(1, math.ceil(before / TARGET_FILE_BYTES))
         keys = TABLE_KEYS[name]
         target = f"{dest.rstrip('/')}/{name}"
@@ -257,16 +253,16 @@ def refresh(
     screen_from: str = "states",
     screen_start: dt.datetime | None = None,
     full: bool = False,
-    fail_on_errors: bool = False,
+    fail_on_errors: bool = True,
 ) -> DataFrame:
     """One refresh over the captured downloads and snapshot tables of ``tables_dir``.
 
     ``screen_from`` is ``"states"`` (the state-vector table) or ``"elements"``
     (propagate the latest element sets from ``screen_start``, by default the
     current time in whole seconds). ``full`` rebuilds every table from all
-    snapshots. With ``fail_on_errors`` a run in which downloads failed publishes
-    nothing and raises :class:`~kessler.plans.ingest.IngestFailed` once everything
-    is saved; otherwise the report says so. ``publish=False`` writes no feeds either.
+    snapshots. A run in which downloads failed publishes nothing and raises
+    :class:`~kessler.plans.ingest.IngestFailed` once everything is saved; without
+    ``fail_on_errors`` only the report says so. ``publish=False`` writes no feeds either.
     """
     wh = Warehouse(spark, root)
     t = TableSet(spark, tables_dir)
@@ -316,7 +312,7 @@ def refresh(
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one refresh into a fresh warehouse under the shared checkpoint folder."""
-    return refresh(spark, tables_dir, scratch_path(spark, "warehouse"))
+    return refresh(spark, tables_dir, scratch_path(spark, "warehouse"), fail_on_errors=False)
 
 
 def full_refresh(

@@ -30,6 +30,7 @@ from kessler.schemas import CATALOGUE_FIELDS, TRACKED_FIELDS
 from kessler.session import scratch_path
 from kessler.sources import payloads
 from kessler.sources.tables import path_exists, read_stored, stream_table, table_path
+from kessler.sources.versions import read_current, replace
 
 
 # Manoeuvre pairs span at most three days (of minute boundaries).
@@ -42,33 +43,6 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _newest_version(spark: SparkSession, table: str) -> int:
-    """Number of the newest finished version of a table that a stream replaces; 0 before the first."""
-    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
-    fs = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return max((int(f.getPath().getParent().getName().split("-")[1]) for f in fs.globStatus(finished) or []), default=0)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest finished version of a table that a stream replaces; None before the first."""
-    newest = _newest_version(spark, table)
-    return spark.read.parquet(f"{table}/version-{newest}") if newest else None
-
-
-def _replace(df: DataFrame, table: str, written: list[str]) -> None:
-    """Write a table's next version, so that a stop halfway leaves the last one whole.
-
-    ``written`` lists the versions of this run. Its last two stay, for readers that
-    have just opened the one before; older ones of this run are removed.
-    """
-    path = f"{table}/version-{_newest_version(df.sparkSession, table) + 1}"
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    written.append(path)
-    if len(written) > 2:
-        old = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-        old.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
-
-
 # ---------------------------------------------------------------- element sets
 
 
@@ -115,7 +89,7 @@ def run_catalogue_latest_stream(spark: SparkSession, source: str, table: str, ch
             merged = stored.join(batch.select("norad_cat_id"), "norad_cat_id", "left_anti").unionByName(batch)
         else:
             merged = batch
-        _replace(merged.select(*catalogue.LATEST_COLUMNS), table, written)
+        replace(merged.select(*catalogue.LATEST_COLUMNS), table, written)
 
     _run(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -350,7 +324,7 @@ def run_manoeuvre_alert_stream(spark: SparkSession, source: str, root: str, chec
             raised = fresh.exceptAll(old).withColumn("action", F.lit("alert"))
             retracted = old.exceptAll(fresh).withColumn("action", F.lit("retract"))
             raised.unionByName(retracted).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
-        _replace(kept.select(*elements.MANOEUVRE_COLUMNS).unionByName(fresh), alerts_path, written)
+        replace(kept.select(*elements.MANOEUVRE_COLUMNS).unionByName(fresh), alerts_path, written)
 
     _run(stream.writeStream.foreachBatch(alert), checkpoint)
 

@@ -11,12 +11,12 @@ def _same(a, b):
 
 
 def test_refresh_twice_then_compact(spark, sf_small, scratch_dir):
-    first = refresh.refresh(spark, sf_small, scratch_dir)
+    first = refresh.refresh(spark, sf_small, scratch_dir, fail_on_errors=False)
     steps = {(r["step"], r["table_name"]): r for r in first.collect()}
     assert steps[("tables", "build_element_sets")]["status"] == "built"
     # The small catalogue sample fails the completeness check, so nothing is published.
     assert any(r["step"] == "publish" and r["status"] == "skipped" for r in first.collect())
-    second = {(r["step"], r["table_name"]): r for r in refresh.refresh(spark, sf_small, scratch_dir).collect()}
+    second = {(r["step"], r["table_name"]): r for r in refresh.refresh(spark, sf_small, scratch_dir, fail_on_errors=False).collect()}
     assert second[("tables", "build_element_sets")]["rows"] == 0
     assert second[("tables", "build_catalogue_changes")]["rows"] == 0
     wh = refresh.Warehouse(spark, scratch_dir)
@@ -45,7 +45,7 @@ def test_refresh_screening_by_propagation(spark, sf_small, scratch_dir):
     import datetime as dt
 
     start = dt.datetime(2026, 11, 5, tzinfo=dt.timezone.utc)
-    out = refresh.refresh(spark, sf_small, scratch_dir, publish=False, screen_from="elements", screen_start=start)
+    out = refresh.refresh(spark, sf_small, scratch_dir, publish=False, fail_on_errors=False, screen_from="elements", screen_start=start)
     assert any(r["table_name"] == "name_close_approaches" for r in out.collect())
     wh = refresh.Warehouse(spark, scratch_dir)
     assert set(wh.read("close_approaches").columns) >= {"norad_a", "norad_b", "tca", "miss_km", "screened_at"}
@@ -54,7 +54,7 @@ def test_refresh_screening_by_propagation(spark, sf_small, scratch_dir):
 def test_refresh_publishes_tables_and_feeds_when_checks_pass(spark, sf_small, scratch_dir, monkeypatch):
     # The small catalogue never passes the completeness check.
     monkeypatch.setattr(refresh.quality, "publish_allowed", lambda checks: True)
-    out = refresh.refresh(spark, sf_small, scratch_dir).collect()
+    out = refresh.refresh(spark, sf_small, scratch_dir, fail_on_errors=False).collect()
     (feeds,) = [r["detail"] for r in out if r["table_name"] == "feeds"]
     assert {r["table_name"] for r in out if r["step"] == "publish"} == {*refresh.TABLE_KEYS, "feeds"}
     checks = {r["detail"] for r in out if r["step"] == "checks"}

@@ -62,17 +62,18 @@ def test_line_ends_in_quotes_and_empty_lines(spark):
 
 
 def test_third_refresh_changes_nothing(spark, sf_small, scratch_dir):
-    wh = refresh.Warehouse(spark, scratch_dir)
     seen = []
     for _ in range(3):
-        refresh.refresh(spark, sf_small, scratch_dir, publish=False)
-        stored = {n: wh.table(n) for n in refresh.TABLE_KEYS} | {
+        refresh.refresh(spark, sf_small, scratch_dir, publish=False, fail_on_errors=False)
+        wh = refresh.Warehouse(spark, scratch_dir)
+        stored = {
             "gp": wh.bronze("gp"), "satcat": wh.bronze("satcat"), "manifest": f"{wh.raw}/_manifest", "report": wh.bronze("gp") + "_report"
         }
-        seen.append({n: sorted(map(str, spark.read.parquet(p).collect())) for n, p in stored.items()})
+        tables = {n: wh.read(n) for n in refresh.TABLE_KEYS} | {n: spark.read.parquet(p) for n, p in stored.items()}
+        seen.append({n: sorted(map(str, df.collect())) for n, df in tables.items()})
     assert seen[0] == seen[1] == seen[2]
     with pytest.raises(ingest.IngestFailed):
-        refresh.refresh(spark, sf_small, f"{scratch_dir}/strict", publish=False, fail_on_errors=True)
+        refresh.refresh(spark, sf_small, f"{scratch_dir}/strict", publish=False)
 
 
 def test_population_of_a_day_that_lands_late(spark, odd_dir, scratch_dir):
