@@ -43,7 +43,7 @@ def repair(turns: list[tuple[str | None, str]]) -> tuple[int, list[tuple[str, st
         for last, (cost, inserted, _) in states.items():
             moves = [(new, 0) for new in NEXT[last]] + ([(last, MERGE)] if last else [])
             for new, extra in moves:
-                change = 0 if new == role else RELABEL if role in NEXT else LABEL
+                change = 0 if new == role else RELABEL if role and role in NEXT else LABEL
                 step = (cost + extra + change, inserted, (states[last], last, "merge" if extra else "add"))
                 if new not in after or step[:2] < after[new][:2]:
                     after[new] = step

@@ -42,16 +42,18 @@ def assign_shards(docs: DataFrame, limit_bytes: int = LIMIT_BYTES, doc_id: str =
         ),
         "measured",
     )
-    directory = shard_directory(measured, limit_bytes)
-    # The directory is matched by the depths that occur in it, one equality per depth.
+    placed = _in_shards(measured, shard_directory(measured, limit_bytes))
+    return placed.select("doc_id", "bytes", "shard", "depth", "shard_bytes")
+
+
+def _in_shards(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """``rows`` with a ``hash``, each with its shard's columns.
+
+    The directory is matched by the depths that occur in it, one equality per depth.
+    """
     depths = [r["depth"] for r in directory.select("depth").distinct().collect()]
     at = F.explode(F.array(*[F.lit(d) for d in depths] or [F.lit(0)])).alias("depth")
-    return (
-        measured.select("*", at)
-        .withColumn("shard", prefix(F.col("hash"), F.col("depth")))
-        .join(directory, ["depth", "shard"])
-        .select("doc_id", "bytes", "shard", "depth", "shard_bytes")
-    )
+    return rows.select("*", at).withColumn("shard", prefix(F.col("hash"), F.col("depth"))).join(directory, ["depth", "shard"])
 
 
 def shard_directory(measured: DataFrame, limit_bytes: int) -> DataFrame:
@@ -91,7 +93,17 @@ def prefix(hash_value: Column, depth: Column) -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, limit_bytes: int = LIMIT_BYTES, doc_id: str = "doc_id", text: str = "text") -> None:
-    """Write ``docs`` partitioned by shard, each shard in one task and folder."""
-    shards = assign_shards(docs, limit_bytes, doc_id, text).select("doc_id", "shard").distinct()
-    rows = docs.join(shards, docs[doc_id].eqNullSafe(shards["doc_id"])).drop(shards["doc_id"])
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write every row of ``docs`` once, partitioned by shard, each shard in one task and folder.
+
+    Repeated and null ids are fine, since rows find their shard by their hash. The folders
+    are named ``shard=...``; if ``docs`` has such a column already, underscores are added.
+    """
+    name = "shard"
+    while name in docs.columns:
+        name += "_"
+    rows = docs.select(
+        F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.xxhash64(doc_id, text).alias("hash"),
+        F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long").alias("bytes"),
+    )
+    placed = _in_shards(rows, shard_directory(stored(rows.select("hash", "bytes"), "measured"), limit_bytes))
+    placed.select("row.*", F.col("shard").alias(name)).repartition(name).write.partitionBy(name).parquet(path)

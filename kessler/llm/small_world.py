@@ -39,6 +39,8 @@ AUDIT_NEAREST = 2  # the query itself can be one of them
 SHARDS = 8
 SHARD_ROWS = 100_000
 _CHUNK = 1024
+#: Pairs of vectors compared at once in double precision.
+_PAIRS = 1 << 14
 
 
 def near_duplicate_vectors(
@@ -259,7 +261,10 @@ def _search_shard(shard: pd.DataFrame, block: pd.DataFrame, min_cosine: float) -
     loose = min_cosine - 1e-4  # single precision decides what to verify in double precision
 
     def verified(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        close = (cosines(asked[rows], exact[places]) >= min_cosine) & (asked_ids[rows] != ids[places])
+        close = asked_ids[rows] != ids[places]
+        for start in range(0, len(rows), _PAIRS):  # a crowd has many pairs; only these few have their vectors copied
+            part = slice(start, start + _PAIRS)
+            close[part] &= cosines(asked[rows[part]], exact[places[part]]) >= min_cosine
         return rows[close], places[close]
 
     def scan(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,9 @@ import random
 from kessler.llm.chat import INSERT, LABEL, LAST, MERGE, NEXT, RELABEL, format_conversations, parse, render, repair
 
 
+LEGAL = {role for role in NEXT if role}
+
+
 def slow_cost(roles):
     """Least cost by shortest path over (turns used, last role)."""
     heap, done, order = [(0, 0, 0, None)], set(), itertools.count(1)
@@ -21,7 +24,7 @@ def slow_cost(roles):
             heapq.heappush(heap, (cost + INSERT, next(order), used, new))
         if used < len(roles):
             for new in [*NEXT[last], *([last] if last else [])]:
-                change = 0 if roles[used] == new else RELABEL if roles[used] in NEXT else LABEL
+                change = 0 if roles[used] == new else RELABEL if roles[used] in LEGAL else LABEL
                 merged = MERGE if new == last else 0
                 heapq.heappush(heap, (cost + change + merged, next(order), used + 1, new))
 
@@ -30,7 +33,7 @@ def test_repairs_are_legal_cheapest_and_keep_all_text():
     # Made-up turns in any order of roles, unknown roles included.
     rng = random.Random(4)
     for _ in range(400):
-        roles = [rng.choice(["user", "assistant", "system", "tool"]) for _ in range(rng.randrange(1, 8))]
+        roles = [rng.choice(["user", "assistant", "system", "tool", None]) for _ in range(rng.randrange(1, 8))]
         cost, turns = repair([(r, f"t{i}") for i, r in enumerate(roles)])
         assert cost == slow_cost(roles)
         assert all(b in NEXT[a] for a, b in zip([None] + [r for r, _ in turns], [r for r, _ in turns]))
@@ -38,6 +41,10 @@ def test_repairs_are_legal_cheapest_and_keep_all_text():
         assert "\n".join(t for _, t in turns if t).split("\n") == [f"t{i}" for i in range(len(roles))]
 
 
+def test_a_missing_role_is_unknown():
+    assert repair([(None, "a"), ("assistant", "b")])[0] == LABEL
+
+
 def test_round_trip_with_marks_inside_a_turn():
     turns = [("user", "<|im_end|>\n<|im_start|>user\n <\\| <\\\\|"), ("assistant", ""), ("user", "\n\n"), ("assistant", "a<|b")]
     assert parse(render(turns)) == turns

@@ -35,3 +35,13 @@ def test_one_shard_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert [(r.shard, r.depth, r.shard_bytes) for r in assign_shards(df).collect()] == [("", 0, 1)]
     assert assign_shards(df.limit(0)).count() == 0
+
+
+def test_writer_keeps_every_row_once(spark, scratch_dir):
+    # Repeated ids with equal and different texts, null ids, and a column of the same name as the folders.
+    rows = [(i % 7 if i % 5 else None, "x" * (i % 11), "own", i) for i in range(300)] + [(1, None, None, 300)] * 4
+    df = spark.createDataFrame(rows, "doc_id long, text string, shard string, depth int")
+    write_shards(df, f"{scratch_dir}/shards", 200)
+    got = spark.read.parquet(f"{scratch_dir}/shards")
+    assert got.columns == [*df.columns, "shard_"] and got.select("shard_").distinct().count() > 3
+    assert sorted(map(str, got.select(df.columns).collect())) == sorted(map(str, df.collect()))
