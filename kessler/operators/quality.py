@@ -2,8 +2,8 @@
 
 Table checks take named tables ``{name: DataFrame}`` so one check can scan
 several tables; their outputs carry the table name. Snapshot checks return
-one row with a ``passed`` flag. :func:`check_report` folds every check into
-one report and :func:`publish_allowed` gates publishing on it.
+one row with a ``passed`` flag. :func:`violations_by_row` counts the violations of
+several checks in one pass, and :func:`publish_allowed` gates publishing on a report.
 """
 
 from __future__ import annotations
@@ -130,10 +130,12 @@ def history_contiguous(history: DataFrame) -> DataFrame:
     ).select("norad_cat_id", "version", "valid_to", "next_valid_from")
 
 
+def perigee_above_apogee() -> F.Column:
+    return F.col("perigee_km") > F.col("apogee_km") + F.lit(PERIGEE_TOLERANCE_KM)
+
+
 def perigee_below_apogee(element_sets: DataFrame) -> DataFrame:
-    return element_sets.where(
-        F.col("perigee_km") > F.col("apogee_km") + F.lit(PERIGEE_TOLERANCE_KM)
-    ).select("norad_cat_id", "epoch", "perigee_km", "apogee_km")
+    return element_sets.where(perigee_above_apogee()).select("norad_cat_id", "epoch", "perigee_km", "apogee_km")
 
 
 def catalogue_complete(satcat: DataFrame, min_rows: int = MIN_CATALOGUE_ROWS) -> DataFrame:
@@ -176,34 +178,21 @@ def active_count_stable(
     )
 
 
-def check_report(
-    table_checks: dict[str, DataFrame], snapshot_checks: dict[str, tuple[DataFrame, str]]
-) -> DataFrame:
-    """One row per check: ``check_name, severity, failures, passed``.
-
-    ``table_checks`` maps names to violation tables (severity error);
-    ``snapshot_checks`` maps names to a one-row result with ``passed`` and a
-    severity.
-    """
+def violations_by_row(df: DataFrame, table: str, checks: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """``(check_name, table_name, column_names, violations)`` of ``(check, columns, count)``, all in one aggregate."""
+    counts = df.agg(*[count.cast("long").alias(f"n{i}") for i, (_, _, count) in enumerate(checks)])
     rows = [
-        df.agg(F.count("*").alias("failures")).select(
-            F.lit(name).alias("check_name"),
-            F.lit("error").alias("severity"),
-            "failures",
-            (F.col("failures") == 0).alias("passed"),
-        )
-        for name, df in table_checks.items()
+        F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.lit(columns).alias("column_names"), F.col(f"n{i}").alias("violations"))
+        for i, (check, columns, _) in enumerate(checks)
     ]
-    rows += [
-        df.select(
-            F.lit(name).alias("check_name"),
-            F.lit(sev).alias("severity"),
-            F.when(F.col("passed"), 0).otherwise(1).cast("long").alias("failures"),
-            F.col("passed"),
-        )
-        for name, (df, sev) in snapshot_checks.items()
-    ]
-    return _union(rows)
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def by_check(report: DataFrame) -> DataFrame:
+    """A report per table and column, summed to ``(check_name, severity, failures, passed)``."""
+    return report.groupBy(F.regexp_replace("check_name", "^check_", "").alias("check_name"), "severity").agg(
+        F.sum("violations").alias("failures"), F.every("passed").alias("passed")
+    )
 
 
 def publish_allowed(report: DataFrame) -> bool:

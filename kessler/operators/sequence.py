@@ -4,13 +4,13 @@ A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task, so one heavily observed object would serialise the job. Here the
 sequence is cut into buckets (for example the UTC day of the order column):
 
-1. ``lag`` inside ``(key, bucket)`` finds the predecessor of every row except
-   the first of each bucket;
-2. a pre-aggregated one-row-per-``(key, bucket)`` table holds each bucket's last
-   row, and a ``lag`` over those few rows per key gives the previous bucket's
-   last row, which is the predecessor of the bucket's first row.
+1. the rows of each ``(key, bucket)`` are gathered into one sorted array, in which every
+   row but the first has its predecessor beside it;
+2. a ``lag`` over the last rows of a key's buckets, one row each, finds the predecessor
+   of each bucket's first row.
 
-Both windows see bounded groups, and the result equals an unbucketed ``lag``.
+Both see bounded groups, and the result equals an unbucketed ``lag``. Both read the same
+gathered arrays, so Spark reads the input and shuffles it once.
 """
 
 from __future__ import annotations
@@ -29,32 +29,23 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and every ``carry`` column.
 
-    ``order`` must be unique and non-null within ``key``; rows that are the first
-    of their key get nulls.
+    ``order`` must be unique within ``key``; rows that are the first of their key get
+    nulls. Rows without a key or bucket have no place in a sequence and are left out.
     """
     cols = [order] + [c for c in carry if c != order]
-    b = "_seq_bucket"
-    base = df.withColumn(b, bucket)
-    inner = Window.partitionBy(key, b).orderBy(order)
-    within = base.select(
-        "*", *[F.lag(c).over(inner).alias(f"_in_{c}") for c in cols]
+    rest = [c for c in df.columns if c not in (key, order)]
+    days = (
+        df.select(key, bucket.alias("_bucket"), F.struct(order, *rest).alias("_row"))
+        .groupBy(key, "_bucket")
+        .agg(F.array_sort(F.collect_list("_row")).alias("_rows"))
+        # Said here, as the join below would say it for one side only, and both must stay alike.
+        .where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
     )
-    last_per_bucket = base.groupBy(key, b).agg(
-        F.max(F.struct(*[F.col(c) for c in cols])).alias("_last")
+    before = F.lag(F.element_at("_rows", -1)).over(Window.partitionBy(key).orderBy("_bucket"))
+    ends = days.select(key, "_bucket", before.alias("_before"))
+    previous = F.concat(F.array("_before"), F.slice("_rows", F.lit(1), F.size("_rows") - 1))
+    rows = days.join(ends, [key, "_bucket"]).select(key, F.explode(F.arrays_zip("_rows", previous.alias("_previous"))).alias("_pair"))
+    return rows.select(
+        *[F.col(c) if c == key else F.col(f"_pair._rows.{c}").alias(c) for c in df.columns],
+        *[F.col(f"_pair._previous.{c}").alias(prefix + c) for c in cols],
     )
-    outer = Window.partitionBy(key).orderBy(b)
-    prev_bucket = last_per_bucket.select(
-        key, b, F.lag("_last").over(outer).alias("_prev_last")
-    )
-    joined = within.join(prev_bucket, [key, b], "left")
-    first_in_bucket = F.col(f"_in_{order}").isNull()
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        *[
-            F.when(first_in_bucket, F.col(f"_prev_last.{c}"))
-            .otherwise(F.col(f"_in_{c}"))
-            .alias(prefix + c)
-            for c in cols
-        ],
-    )
-    return out

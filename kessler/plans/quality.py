@@ -133,57 +133,6 @@ def check_active_count_stable(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.active_count_stable(TableSet(spark, tables_dir).gp_snapshots)
 
 
-def quality_report(tables: dict[str, DataFrame], gp_snapshots: DataFrame, satcat_snapshots: DataFrame) -> DataFrame:
-    """Every table check over the named warehouse tables present, plus the snapshot checks."""
-    t = tables
-    ek, pk = quality.element_key(), quality.pair_key()
-    checks: dict[str, DataFrame] = {}
-    keyed = {n: t[n] for n in ("build_catalogue_latest", "build_object_dimension") if n in t}
-    if keyed:
-        checks["unique_keys"] = quality.unique_keys(keyed)
-    nn = [
-        (n, t[n], c)
-        for n, c in NOT_NULL
-        if n in t
-    ]
-    if nn:
-        checks["not_null"] = quality.not_null(nn)
-    av = [
-        (n, t[n], c, v)
-        for n, c, v in ACCEPTED
-        if n in t
-    ]
-    if av:
-        checks["accepted_values"] = quality.accepted_values(av)
-    vr = []
-    if "build_element_sets" in t:
-        s = t["build_element_sets"]
-        vr += [("build_element_sets", s, ek, *r) for r in SET_RANGES]
-    if "name_close_approaches" in t:
-        a = t["name_close_approaches"]
-        vr += [("name_close_approaches", a, pk, *r) for r in APPROACH_RANGES]
-    if vr:
-        checks["value_ranges"] = quality.value_ranges(vr)
-    uc = [
-        (n, t[n], k)
-        for n, k in COMBINATIONS
-        if n in t
-    ]
-    if uc:
-        checks["unique_combinations"] = quality.unique_combinations(uc)
-    if "build_object_history" in t:
-        checks["history_contiguous"] = quality.history_contiguous(t["build_object_history"])
-    if "build_element_sets" in t:
-        checks["perigee_below_apogee"] = quality.perigee_below_apogee(t["build_element_sets"])
-    return quality.check_report(
-        checks,
-        {
-            "catalogue_complete": (quality.catalogue_complete(satcat_snapshots), "error"),
-            "active_count_stable": (quality.active_count_stable(gp_snapshots), "warn"),
-        },
-    )
-
-
 def checked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The warehouse tables that checks read, each built once from those it depends on and stored."""
     t = TableSet(spark, tables_dir)
@@ -206,9 +155,8 @@ def checked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every table and snapshot check in one report (see :func:`quality.publish_allowed`)."""
-    t = TableSet(spark, tables_dir)
-    return quality_report(checked_tables(spark, tables_dir), t.gp_snapshots, t.satcat_snapshots)
+    """Every table and snapshot check, one row per check (see :func:`quality.publish_allowed`)."""
+    return quality.by_check(quality_check_report(spark, tables_dir))
 
 
 def quality_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,43 +168,40 @@ def quality_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_by_column(t: dict[str, DataFrame], gp_snapshots: DataFrame, satcat_snapshots: DataFrame) -> DataFrame:
     """Every check over the named warehouse tables present and the snapshots.
 
-    ``(check_name, table_name, column_names, violations, severity, passed)``.
+    ``(check_name, table_name, column_names, violations, severity, passed)``. All checks
+    that look at single rows share one pass over their table; only those that compare
+    rows with each other read it again.
     """
-    sets, approaches, history = "build_element_sets", "name_close_approaches", "build_object_history"
-    found = [
+    sets, history = "build_element_sets", "build_object_history"
+    by_row = [("check_not_null", n, c, F.count_if(F.col(c).isNull())) for n, c in NOT_NULL]
+    by_row += [("check_accepted_values", n, c, F.count_distinct(F.when(~F.col(c).isin(v), F.col(c)))) for n, c, v in ACCEPTED]
+    by_row += [
+        ("check_value_ranges", n, c, F.count_if(~F.col(c).between(low, high)))
+        for n, c, low, high in [(sets, *r) for r in SET_RANGES] + [("name_close_approaches", *r) for r in APPROACH_RANGES]
+    ]
+    by_row.append(("check_perigee_below_apogee", sets, "perigee_km", F.count_if(quality.perigee_above_apogee())))
+    found = [quality.violations_by_row(df, name, [(check, c, n) for check, table, c, n in by_row if table == name]) for name, df in t.items() if any(r[1] == name for r in by_row)]
+
+    compared = [
         ("check_unique_keys", n, "norad_cat_id", lambda df, n=n: quality.unique_keys({n: df}))
         for n in ("build_catalogue_latest", "build_object_dimension")
     ]
-    found += [("check_not_null", n, c, lambda df, c=c: df.where(F.col(c).isNull())) for n, c in NOT_NULL]
-    found += [
-        ("check_accepted_values", n, c, lambda df, c=c, v=v: df.where(F.col(c).isNotNull() & ~F.col(c).isin(v)).select(c).distinct())
-        for n, c, v in ACCEPTED
-    ]
-    found += [
-        ("check_value_ranges", n, r[0], lambda df, n=n, r=r: quality.value_ranges([(n, df, F.lit(""), *r)]))
-        for n, r in [(sets, r) for r in SET_RANGES] + [(approaches, r) for r in APPROACH_RANGES]
-    ]
-    found += [
+    compared += [
         ("check_unique_combinations", n, ",".join(c), lambda df, n=n, c=c: quality.unique_combinations([(n, df, c)]))
         for n, c in COMBINATIONS
     ]
-    found += [
+    compared += [
         ("check_history_contiguous", history, "valid_to", quality.history_contiguous),
-        ("check_perigee_below_apogee", sets, "perigee_km", quality.perigee_below_apogee),
         ("check_catalogue_complete", "satcat_snapshots", "snapshot_at", lambda df: quality.catalogue_complete(df).where("not passed")),
         ("check_active_count_stable", "gp_snapshots", "snapshot_at", lambda df: quality.active_count_stable(df).where("not passed")),
     ]
     t = t | {"satcat_snapshots": satcat_snapshots, "gp_snapshots": gp_snapshots}
-    rows = [
-        violations(t[table]).agg(F.count("*").alias("violations")).select(
-            F.lit(check).alias("check_name"),
-            F.lit(table).alias("table_name"),
-            F.lit(columns).alias("column_names"),
-            "violations",
-            F.lit("warn" if check == "check_active_count_stable" else "error").alias("severity"),
-            (F.col("violations") == 0).alias("passed"),
-        )
-        for check, table, columns, violations in found
+    found += [
+        quality.violations_by_row(violations(t[table]), table, [(check, columns, F.count("*"))])
+        for check, table, columns, violations in compared
         if table in t
     ]
-    return reduce(DataFrame.unionByName, rows)
+    warns = F.col("check_name") == "check_active_count_stable"
+    return reduce(DataFrame.unionByName, found).select(
+        "*", F.when(warns, "warn").otherwise("error").alias("severity"), (F.col("violations") == 0).alias("passed")
+    )

@@ -121,18 +121,29 @@ def test_trailing_week_views(spark, sf_mid):
     assert sum(by_type.values()) == week.count()
 
 
-def test_gate_opens_when_blocking_checks_pass_and_ignores_warnings(spark, sf_small):
-    from kessler.sources.tables import read_table
-
-    satcat = read_table(spark, sf_small, "satcat_snapshots")
-    gp = read_table(spark, sf_small, "gp_snapshots")
-    report = quality.check_report(
-        {"unique_keys": quality.unique_keys({"t": warehouse.catalogue_latest(spark, sf_small)})},
-        {
-            "catalogue_complete": (quality.catalogue_complete(satcat, min_rows=1), "error"),
-            "always_warns": (quality.active_count_stable(gp, min_change_pct=1e9), "warn"),
-        },
+def test_gate_opens_when_blocking_checks_pass_and_ignores_warnings(spark):
+    # A made-up report.
+    rows = [("check_a", "t", "x", 0, "error", True), ("check_a", "t", "y", 0, "error", True), ("check_b", "t", "x", 1, "warn", False)]
+    columns = "check_name string, table_name string, column_names string, violations long, severity string, passed boolean"
+    report = spark.createDataFrame(rows, columns)
+    assert quality.publish_allowed(report) and quality.publish_allowed(quality.by_check(report))
+    failed = report.union(spark.createDataFrame([("check_a", "u", "x", 3, "error", False)], columns))
+    assert not quality.publish_allowed(failed)
+    assert {(r.check_name, r.failures, r.passed) for r in quality.by_check(failed).collect()} == {("a", 3, False), ("b", 1, False)}
+
+
+def test_checks_of_single_rows_share_one_scan(spark, sf_small, scratch_dir):
+    # Made-up sets: one with a null id, an impossible eccentricity and its perigee above its apogee.
+    good = warehouse.element_sets(spark, sf_small).where("eccentricity between 0 and 0.9 and perigee_km < apogee_km").limit(20)
+    bad = good.limit(1).withColumns({"norad_cat_id": F.lit(None).cast("long"), "eccentricity": F.lit(2.0), "perigee_km": F.col("apogee_km") + 1})
+    good.unionByName(bad).write.parquet(f"{scratch_dir}/sets")
+    sets = spark.read.parquet(f"{scratch_dir}/sets")
+    report = qjobs.report_by_column(
+        {"build_element_sets": sets}, spark.createDataFrame([], GP_SNAPSHOTS), spark.createDataFrame([], SATCAT_SNAPSHOTS)
     )
-    rows = {r["check_name"]: r for r in report.collect()}
-    assert rows["catalogue_complete"]["passed"] and not rows["always_warns"]["passed"]
-    assert quality.publish_allowed(report) is True
+    found = {(r.check_name, r.column_names): r.violations for r in report.collect()}
+    assert found["check_not_null", "norad_cat_id"] == found["check_value_ranges", "eccentricity"] == 1
+    assert found["check_perigee_below_apogee", "perigee_km"] == 1 and found["check_not_null", "epoch"] == 0
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    # Eight checks look at single rows, and one compares rows.
+    assert len(found) == 10 and plan.count("Relation [") == 2

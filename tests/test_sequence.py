@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kessler.functions.time import utc_date
 from kessler.operators.sequence import with_previous
+from kessler.plans import warehouse
 
 
 def test_previous_row_equals_plain_lag_with_a_hot_key(spark):
@@ -28,3 +29,10 @@ def test_previous_row_equals_plain_lag_with_a_hot_key(spark):
     a = sorted(map(tuple, got.select("id", "ts", "v", "prev_ts", "prev_v").collect()), key=repr)
     b = sorted(map(tuple, want.collect()), key=repr)
     assert a == b
+
+
+def test_consecutive_sets_come_from_one_scan(spark, sf_small):
+    found = warehouse.manoeuvres(spark, sf_small)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
