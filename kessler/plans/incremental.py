@@ -32,6 +32,7 @@ DEFAULT_CUTOFF = "2026-10-21 00:00:00"
 DEFAULT_SPLIT_DAY = dt.date(2026, 10, 21)
 DEFAULT_HIGH_WATER = "2026-10-28 00:00:00"
 ELEMENT_PARTITION = "epoch_date"
+DOWNLOAD = ["source_group", "snapshot_at"]
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str, whole: bool = False) -> None:
@@ -211,6 +212,24 @@ def split_late(gp_snapshots: DataFrame, high_water: F.Column) -> tuple[DataFrame
     return gp_snapshots.where(~late), gp_snapshots.where(late)
 
 
+def downloads(gp_snapshots: DataFrame) -> DataFrame:
+    """``(source_group, snapshot_at)`` of every download that has rows."""
+    return gp_snapshots.select(*DOWNLOAD).distinct()
+
+
+def late_snapshots(gp_snapshots: DataFrame, taken: DataFrame, high_water: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Snapshot rows that landed too late, and the downloads taken in now.
+
+    ``taken`` has the downloads that earlier runs took in. A row is late if its download
+    isn't among them, though it is no newer than the high-water mark; such rows wait for a
+    full refresh. Two columns tell which downloads there are; only late ones are read whole.
+    """
+    accepted, before = split_late(gp_snapshots, high_water)
+    missed = downloads(before).join(taken, DOWNLOAD, "left_anti")
+    late = before.join(missed, DOWNLOAD, "left_semi").select(gp_snapshots.columns)
+    return late, taken.union(downloads(accepted))
+
+
 def split_late_snapshots(spark: SparkSession, tables_dir: str, high_water: str = DEFAULT_HIGH_WATER) -> DataFrame:
     """Every snapshot row flagged late (at or before the mark) or accepted."""
     gp = TableSet(spark, tables_dir).gp_snapshots

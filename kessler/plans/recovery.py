@@ -14,7 +14,7 @@ from kessler.sources.tables import TableSet
 
 REFRESH_DAYS = [dt.date(2026, 10, 14), dt.date(2026, 10, 21), dt.date(2026, 10, 28), dt.date(2026, 11, 5)]
 STOPPED_DAY = dt.date(2026, 10, 28)
-STOP_AFTER = 3
+STOP_AFTER = 4
 
 HISTORY_TABLES = [
     "build_element_sets", "build_catalogue_latest", "build_catalogue_changes",

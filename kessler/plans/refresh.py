@@ -100,9 +100,16 @@ def build_history_tables(wh: Warehouse, gp: DataFrame, satcat: DataFrame, today,
     name, day = "build_element_sets", incremental.ELEMENT_PARTITION
     if not full and wh.exists(name):
         sets = wh.read(name)
-        extended(name, day, *incremental.merged_element_days(sets, incremental.unseen_snapshots(sets, gp)), "merged")
+        newest = F.lit(sets.agg(F.max("last_seen_at")).first()[0]).cast("timestamp")
+        extended(name, day, *incremental.merged_element_days(sets, incremental.new_snapshots(gp, newest)), "merged")
+        late, taken = incremental.late_snapshots(gp, wh.read("element_downloads"), newest)
+        wh.write("late_element_snapshots", late)
+        wh.write("element_downloads", taken)
+        out.append(("tables", "late_element_snapshots", wh.read("late_element_snapshots").count(), "put aside", "until a full refresh"))
     else:
         built(name, elements.build_element_sets(gp).withColumn(day, utc_date("epoch")), day)
+        wh.write("element_downloads", incremental.downloads(gp))
+        wh.write("late_element_snapshots", gp.limit(0))
 
     name = "build_catalogue_latest"
     if not full and wh.exists(name):

@@ -44,6 +44,21 @@ def test_rehearsal_report(spark, sf_small):
     assert {(days.index(r.refresh_at), days.index(r.state_of)) for r in rows} == {(0, 0), (1, 1), (2, 1), (3, 3)}
 
 
+def test_late_rows_are_put_aside_until_a_full_refresh(spark, odd_dir, scratch_dir):
+    gp, satcat = (read_table(spark, odd_dir, n) for n in ("gp_snapshots", "satcat_snapshots"))
+    late = F.col("snapshot_date") == F.lit(dt.date(2026, 10, 14))
+    first_week = gp.where("snapshot_date < '2026-10-20'")
+    refreshed = []
+    for rows, full in ((first_week.where(~late), False), (gp, False), (gp, False), (gp, True)):
+        wh = refresh.Warehouse(spark, scratch_dir)
+        refresh.build_history_tables(wh, rows, satcat, dt.date(2026, 11, 5), full)
+        wh.commit()
+        refreshed.append(refresh.Warehouse(spark, scratch_dir).read("late_element_snapshots"))
+    want = _rows(gp.where(late))
+    assert [r.count() for r in refreshed] == [0, len(want), len(want), 0] and len(want) > 0
+    assert _rows(refreshed[2]) == want
+
+
 def test_parts_of_a_table(spark, scratch_dir):
     rows = lambda *r: spark.createDataFrame(list(r), "id long, day string, v string")
     store = TableStore(spark, scratch_dir)
