@@ -11,6 +11,14 @@ from kessler.operators import elements
 SAME_ENCOUNTER_S = 600
 
 
+def encounters(predictions: DataFrame, same_encounter_s: int = SAME_ENCOUNTER_S) -> DataFrame:
+    """Distinct ``predictions`` with ``encounter``, numbered from 1 within each pair by predicted time."""
+    by_time = Window.partitionBy("norad_a", "norad_b").orderBy("tca", "screened_at")
+    apart = F.unix_micros("tca") - F.lag(F.unix_micros("tca")).over(by_time)
+    starts = F.coalesce((apart > same_encounter_s * MICROS_PER_SECOND).cast("int"), F.lit(1))
+    return predictions.withColumn("starts", starts).withColumn("encounter", F.sum("starts").over(by_time)).drop("starts")
+
+
 def conjunction_trend(history: DataFrame, same_encounter_s: int = SAME_ENCOUNTER_S) -> DataFrame:
     """Each prediction with its change since the last run that predicted the same encounter.
 
@@ -21,14 +29,7 @@ def conjunction_trend(history: DataFrame, same_encounter_s: int = SAME_ENCOUNTER
     rows = history.select("norad_a", "norad_b", "screened_at", "tca", "miss_km").distinct()
     # One row per run, four a day: small enough to number in one task.
     runs = rows.select("screened_at").distinct().withColumn("run", F.row_number().over(Window.orderBy("screened_at")))
-    pair = Window.partitionBy("norad_a", "norad_b")
-    by_time = pair.orderBy("tca", "screened_at")
-    apart = F.unix_micros("tca") - F.lag(F.unix_micros("tca")).over(by_time)
-    numbered = (
-        rows.join(runs, "screened_at")
-        .withColumn("starts", F.coalesce((apart > same_encounter_s * MICROS_PER_SECOND).cast("int"), F.lit(1)))
-        .withColumn("encounter", F.sum("starts").over(by_time))
-    )
+    numbered = encounters(rows.join(runs, "screened_at"), same_encounter_s)
     by_run = Window.partitionBy("norad_a", "norad_b", "encounter").orderBy("run")
 
     def since(column) -> F.Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kessler.operators import screening, trends
+from kessler.operators import forecasts, ground, screening, trends
 from kessler.plans import warehouse
 from kessler.sources.tables import TableSet, table_path
 
@@ -79,3 +79,19 @@ def manoeuvres_before_approaches(spark: SparkSession, tables_dir: str) -> DataFr
     """Manoeuvres made after a close approach was predicted and before it took place."""
     history = spark.read.parquet(table_path(tables_dir, "screening_history"))
     return trends.manoeuvres_before_approaches(warehouse.manoeuvres(spark, tables_dir), history)
+
+
+def approach_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much predictions of close approaches still change, and how many are withdrawn, by hours of warning."""
+    return forecasts.approach_forecast_accuracy(spark.read.parquet(table_path(tables_dir, "screening_history")))
+
+
+def elements_behind_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prediction with the age of its element sets and the newer ones that came before the encounter."""
+    history = spark.read.parquet(table_path(tables_dir, "screening_history"))
+    return forecasts.elements_behind_approaches(history, TableSet(spark, tables_dir).gp_snapshots)
+
+
+def ground_station_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each object passes over the ground stations."""
+    return ground.station_passes(_states(spark, tables_dir))

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kessler.operators import catalogue, elements, graph, low_orbit, marts
+from kessler.operators import breakups, catalogue, elements, graph, ground, low_orbit, marts
 from kessler.session import stored
 from kessler.sources.tables import TableSet
 
@@ -104,6 +104,16 @@ def low_orbit_crowding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return low_orbit.low_orbit_crowding(object_dimension(spark, tables_dir))
 
 
+def new_debris_by_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Launches whose debris was listed only after tracking began."""
+    return breakups.new_debris_by_launch(object_dimension(spark, tables_dir), object_history(spark, tables_dir))
+
+
+def geostationary_slot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geostationary objects that share a slot or drift into each other's within 30 days."""
+    return ground.slot_conflicts(elements.latest_from_snapshots(_tables(spark, tables_dir).gp_snapshots))
+
+
 def orbit_population(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:
     """Objects in orbit per completed day, type and regime."""
     return marts.build_orbit_population(_tables(spark, tables_dir).satcat_snapshots, today)
