@@ -59,8 +59,9 @@ def mix(
     ``source`` and ``row_hash``.
 
     Documents are taken whole. All of a source's documents are used equally often,
-    some once more; the one that fills the rest of the target best comes last, so a
-    source misses its target by a fraction of a document. Null and empty texts have
+    some once more. What is then left of the target is filled with further documents,
+    the longest that fit first, so a source misses its target by less than its shortest
+    remaining document. Null and empty texts have
     no words and are used with their neighbours. A null source is a source. Rows
     repeated in full are used equally often. Sources without a row in ``plan`` are
     left out of the mix and of the result.
@@ -94,22 +95,32 @@ def mix(
     placed = placed.withColumn("offset", F.col("before") + F.col("before_bucket")).drop("before", "before_bucket")
     placed = join_null_safe(placed, targets, ["source"])
     words = F.col("size") * F.col("copies")
-    fits = F.col("offset") + words <= F.col("rest")
-    placed = stored(placed.withColumn("extra", fits), "placed")
+    # The others can't fill the last pass without a document longer than what it leaves out.
+    needed = (words > F.col("source_size") - F.col("rest")) & (words <= F.col("rest"))
+    needed_words = join_null_safe(rows, targets, ["source"]).where(needed).groupBy("source").agg(F.sum(words).alias("needed_words"))
+    placed = join_null_safe(placed, needed_words, ["source"], "left")
+    fits = F.col("offset") + words <= F.col("rest") - F.coalesce("needed_words", F.lit(0))
+    placed = stored(placed.withColumn("extra", needed | fits), "placed")
 
     gaps = placed.groupBy("source").agg(
-        (F.first("rest") - F.coalesce(F.max(F.when(F.col("extra"), F.col("offset") + words)), F.lit(0))).alias("gap")
+        (F.first("rest") - F.sum(F.when(F.col("extra"), words).otherwise(0))).alias("gap")
     )
-    left = join_null_safe(placed.where(~F.col("extra")), gaps, ["source"])
-    filler = (
-        left.where(F.abs(words - F.col("gap")) < F.col("gap"))
+    left = join_null_safe(placed.where(~F.col("extra")).withColumn("words", words), gaps, ["source"])
+    fillers = stored(_fillers(left), "fillers")
+    still_open = join_null_safe(
+        left, fillers.groupBy("source").agg(F.sum("words").alias("filled")), ["source"], "left"
+    ).withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0)))
+    still_open = join_null_safe(still_open, fillers.select("source", "row_hash", "doc_id"), ["source", "row_hash", "doc_id"], "left_anti")
+    miss = F.abs(F.col("words") - F.col("gap"))
+    last = (
+        still_open.where(miss < F.col("gap"))
         .groupBy("source")
-        .agg(F.min(F.struct(F.abs(words - F.col("gap")).alias("miss"), "row_hash", "doc_id")).alias("filler"))
-    )
-    chosen = join_null_safe(placed, filler, ["source"], "left")
-    is_filler = F.coalesce(
-        (F.col("filler.row_hash") == F.col("row_hash")) & F.col("filler.doc_id").eqNullSafe(F.col("doc_id")), F.lit(False)
+        .agg(F.min(F.struct(miss.alias("miss"), "row_hash", "doc_id")).alias("last"))
+        .select("source", "last.row_hash", "last.doc_id")
     )
+    filling = fillers.select("source", "row_hash", "doc_id").unionByName(last).withColumn("fills", F.lit(True))
+    chosen = join_null_safe(placed, filling, ["source", "row_hash", "doc_id"], "left")
+    is_filler = F.coalesce("fills", F.lit(False))
     uses = F.col("passes") + (F.col("extra") | is_filler).cast("int")
     return (
         chosen.withColumn("uses", uses)
@@ -122,6 +133,33 @@ def mix(
     )
 
 
+def _fillers(left: DataFrame) -> DataFrame:
+    """``(source, row_hash, doc_id, words)``: documents that fill each source's ``gap``, the longest that fit first.
+
+    How many documents of each length are taken follows from their counts alone; the
+    documents themselves are then the first ones of that length by hash.
+    """
+    fitting = left.where((F.col("words") > 0) & (F.col("words") <= F.col("gap")))
+    lengths = fitting.groupBy("source", "words").agg(F.count("*").alias("n"), F.first("gap").alias("gap"))
+    by_length = lengths.groupBy("source").agg(
+        F.first("gap").cast("double").alias("gap"), F.sort_array(F.collect_list(F.struct("words", "n")), asc=False).alias("lengths")
+    )
+    nothing = F.array().cast("array<struct<words:bigint,n:bigint>>")
+
+    def take(state: Column, length: Column) -> Column:
+        n = F.least(length["n"], F.floor(state["gap"] / length["words"]))
+        taken = F.when(n > 0, F.array(F.struct(length["words"].alias("words"), n.alias("n")))).otherwise(nothing)
+        return F.struct((state["gap"] - n * length["words"]).alias("gap"), F.concat(state["taken"], taken).alias("taken"))
+
+    filled = F.aggregate("lengths", F.struct(F.col("gap"), nothing.alias("taken")), take)
+    wanted = by_length.select("source", F.inline(filled["taken"]))
+    found = join_null_safe(fitting.select("source", "words", "bucket", "row_hash", "doc_id"), wanted, ["source", "words"])
+    for group in (["source", "words", "bucket"], ["source", "words"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("row_hash", "doc_id"))
+        found = found.withColumn("place", place).where("place <= n")
+    return found.select("source", "row_hash", "doc_id", "words")
+
+
 def source_targets(rows: DataFrame, plan: DataFrame, budget: float, max_passes: int) -> DataFrame:
     """Word target of each source, with its full passes and the rest of a pass.
 

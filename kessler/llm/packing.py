@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kessler.session import stored
@@ -32,6 +32,8 @@ from kessler.session import stored
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 BLOCK_PIECES = 4096
+#: Documents whose full-length pieces share a task.
+LONG_DOCUMENTS = 64
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: How the vocabulary's texts are cut before pairs are merged.
@@ -77,14 +79,18 @@ def tokenised_pieces(
     with_ids: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
+    place: Column | None = None,
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` and, if asked for, ``ids`` of every piece.
 
+    ``place``, a number that orders the documents, is added as a column if given.
+
     A document's first piece takes what the others, all of full length, leave.
     """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary of fixed size
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    placed = place is not None
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids + ["place"] * placed
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,10 +106,13 @@ def tokenised_pieces(
             arrays = [batch.column(0).take(pa.array(at, pa.int32()))] + [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
             if with_ids:
                 arrays.append(pa.array([np.frombuffer(p, "<u4").astype(np.int32) for p in parts], pa.list_(pa.int32())))
+            if placed:
+                arrays.append(batch.column(2).take(pa.array(at, pa.int32())))
             yield pa.RecordBatch.from_arrays(arrays, names)
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), *([] if place is None else [place.cast("long").alias("place")]))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema += ", place long" * placed
     return rows.mapInArrow(cut, schema)
 
 
@@ -195,3 +204,57 @@ def sequences(packed: DataFrame) -> DataFrame:
     part = F.struct("offset", "ids", "doc_id")
     parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))
     return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
+
+
+def stored_place() -> Column:
+    """Number of a row in a table that was written in order: by file, then by row (up to 8 million a file)."""
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    return F.shiftleft(F.coalesce(file.try_cast("long"), F.lit(0)), 23) + F.col("_metadata.row_index")
+
+
+def sequences_in_order(
+    docs: DataFrame,
+    ranks_path: str | None = None,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """``(sequence_id, ids, doc_ids)``: training sequences that follow the order of ``docs``.
+
+    ``docs`` has to be read from Parquet files that one job wrote in order. Documents
+    are packed with their neighbours, ``BLOCK_PIECES`` at a time, and a sequence is
+    numbered by its middle piece, so training in order of ``sequence_id`` keeps the
+    order of the documents but for one block. ``doc_ids`` lists the sequence's pieces.
+    Full-length pieces fill a sequence each and are put in groups of their own, so
+    that very long documents don't gather in one task.
+    """
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    pieces = tokenised_pieces(docs, path, sequence_tokens, with_ids=True, doc_id=doc_id, text=text, place=stored_place())
+
+    def assemble(block: pa.Table) -> pa.Table:
+        lengths, number = block["length"].to_numpy(), block["number"].to_numpy()
+        ascending = np.lexsort((number, lengths))
+        sequence, offset = best_two_fit(lengths[ascending], sequence_tokens)
+        seats = np.lexsort((offset, sequence))
+        rows, starts = ascending[seats], np.searchsorted(sequence[seats], np.arange(sequence.max() + 2))
+        tokens = np.concatenate(([0], np.cumsum(lengths[rows])))[starts]
+        seated, number = block.take(rows), number[rows]
+        middle = [np.sort(number[a:b])[(b - a) // 2] for a, b in zip(starts, starts[1:])]
+        ids = seated["ids"].combine_chunks().flatten()
+        return pa.table(
+            {
+                "sequence_id": pa.array(middle, pa.int64()),
+                "ids": pa.ListArray.from_arrays(pa.array(tokens, pa.int32()), ids),
+                "doc_ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), seated["doc_id"].combine_chunks()),
+            }
+        )
+
+    full = F.col("length") == sequence_tokens
+    blocks = [
+        F.floor(F.col("place") / BLOCK_PIECES).alias("block"),
+        F.when(full, F.floor(F.col("place") / LONG_DOCUMENTS)).otherwise(-1).alias("long_documents"),
+    ]
+    numbered = pieces.select("doc_id", "length", "ids", (F.shiftleft("place", 20) + F.col("piece")).alias("number"), *blocks)
+    return numbered.groupBy("block", "long_documents").applyInArrow(
+        assemble, "sequence_id long, ids array<int>, doc_ids array<long>"
+    )

@@ -66,3 +66,17 @@ def test_curriculum_follows_the_ramps(docs):
 def test_empty_table(docs):
     df = docs[1].limit(0)
     assert mix(df, source_plan(df)).count() == 0
+
+
+def test_gap_behind_a_very_long_document_is_filled(spark):
+    # Made-up sizes: a document with a third of all words blocks the last pass of its source.
+    for seed in range(3):
+        rng = random.Random(seed)
+        sizes = [3000] + [rng.randrange(20, 200) for _ in range(60)]
+        rows = [(i, f"{seed} " + "w " * (n - 1), s, 0) for s in ("a", "b", "c") for i, n in enumerate(sizes)]
+        df = spark.createDataFrame(rows, SCHEMA)
+        taken = {}
+        for r in mix(df, source_plan(df)).collect():
+            assert r.taken <= 2 * r.size
+            taken.setdefault(r.source, [r.target, 0])[1] += r.taken
+        assert all(abs(words - target) < 20 for target, words in taken.values())
