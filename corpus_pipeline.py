@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept and returns documents with
-the same columns; the last returns the place of every document's tokens in the
-packed sequences.
+the same columns; the last returns the training sequences: their token ids and the
+documents in them, numbered in the order of the curriculum.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return packing.packed_documents(docs)
+    """Pack all documents into training sequences that keep the order of the curriculum."""
+    return packing.sequences_in_order(docs)
 
 
 STAGES = [
