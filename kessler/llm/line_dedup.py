@@ -1,14 +1,15 @@
 """Removing runs of lines that already occurred earlier in the corpus.
 
 Lines are hashed, and a window is the shortest run of lines with ``min_words`` words
-that starts or ends at a given line. The least line hash in a window is its
+that starts or ends at a given line. The line with the least hash in a window is its
 fingerprint: the same run of lines has the same fingerprint wherever it stands, so
-every repeated run of ``min_words`` words or more is found.
+every repeated run of ``min_words`` words or more has one that stands at several places.
 
-Windows with one fingerprint are joined by position to the first place where their
-lines occur. A match extends both ways through the windows that begin or end at the
-neighbouring lines, so it reaches exactly as far as the lines repeat. All places but
-the first lose these lines. Short common lines stay, unless they lie in such a run.
+Windows around other fingerprints, which are most, are set aside. The rest are joined to
+the first place where their lines occur. A match extends both ways through the windows
+that begin or end at the neighbouring lines, so it reaches exactly as far as the lines
+repeat. All places but the first lose these lines. Short common lines stay, unless they
+lie in such a run.
 
 Only the first place is kept per window, summed up before the shuffle, so a passage
 that occurs in a third of all documents makes no pairs of documents.
@@ -46,7 +47,7 @@ def windows(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarr
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(fingerprints, contents)`` of windows: the least line hash, and a hash of all lines in order.
+    """``(fingerprints, contents)`` of windows: the first line with the least hash, and a hash of all lines in order.
 
     Both come from tables over all lines, so windows that hold many blank lines cost
     no more than others.
@@ -58,34 +59,35 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tu
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
     contents = (sums[last + 1] - sums[first]) * back[first]
 
-    # The least hash of a window is the lesser of two overlapping spans of a power of two.
-    size, least = last - first + 1, np.empty(len(first), np.uint64)
-    span, width = hashes, 1
+    # Lines in order of hash, then place. A window's least is the lesser of two overlapping spans of a power of two.
+    size, least = last - first + 1, np.empty(len(first), np.int64)
+    span, width = np.unique(hashes, return_inverse=True)[1] * len(hashes) + np.arange(len(hashes)), 1
     while width <= size.max(initial=0):
         here = (size >= width) & (size < 2 * width)
         least[here] = np.minimum(span[first[here]], span[last[here] - width + 1])
         span, width = np.minimum(span[:-width], span[width:]), 2 * width
-    return least, contents
+    return least % len(hashes), contents
 
 
 def _window_rows(min_words: int):
-    names = ["doc_id", "row_hash", "first_line", "last_line", "fingerprint", "lines"]
+    names = ["doc_id", "row_hash", "first_line", "last_line", "fingerprint_line", "fingerprint", "lines"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, first, last, least, content = [], [], [], [], []
+            source, first, last, at_line, least, content = [], [], [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 hashes, starts, ends = windows(text.as_py() or "", min_words)
                 source += [i] * len(starts)
                 first.append(starts)
                 last.append(ends)
                 fingerprints, contents = window_hashes(hashes, starts, ends)
-                least.append(fingerprints)
+                at_line.append(fingerprints)
+                least.append(hashes[fingerprints])
                 content.append(contents)
             if source:
                 at = pa.array(source, pa.int32())
                 hashed = [pa.array(np.concatenate(x).view(np.int64)) for x in (least, content)]
-                spans = [pa.array(np.concatenate(x).astype(np.int32)) for x in (first, last)]
+                spans = [pa.array(np.concatenate(x).astype(np.int32)) for x in (first, last, at_line)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *spans, *hashed], names)
 
     return rows
@@ -102,10 +104,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
     found = stored(
         rows.mapInArrow(
             _window_rows(min_words),
-            "doc_id long, row_hash long, first_line int, last_line int, fingerprint long, lines long",
+            "doc_id long, row_hash long, first_line int, last_line int, fingerprint_line int, fingerprint long, lines long",
         ),
         "line-windows",
     )
+    stands = F.struct("doc_id", "row_hash", "fingerprint_line")
+    repeated = found.groupBy("fingerprint").agg(F.min(stands).alias("least"), F.max(stands).alias("greatest"))
+    repeated = repeated.where("least <> greatest").select("fingerprint")
+    found = stored(found.join(repeated, "fingerprint", "left_semi"), "repeated-windows")
     # Null ids come last, so that a document with an id keeps its lines.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash", "first_line", "last_line")
     first = stored(

@@ -62,7 +62,7 @@ def test_window_hashes_depend_on_the_lines_alone():
     text = "\n".join(rng.choice(["", "", "a b", "c", "d e f g"]) for _ in range(3000))
     hashes, first, last = windows(text, 5)
     least, contents = window_hashes(hashes, first, last)
-    assert [int(x) for x in least] == [int(hashes[a : b + 1].min()) for a, b in zip(first, last)]
+    assert least.tolist() == [a + int(hashes[a : b + 1].argmin()) for a, b in zip(first, last)]
     by_lines, by_content = {}, {}
     for a, b, content in zip(first, last, contents):
         lines = hashes[a : b + 1].tobytes()
