@@ -7,7 +7,9 @@ good and bad, of which a share ``prior`` is good. The risk on bad documents is t
 risk on unlabelled text less the share that good documents cause. It can't be
 negative, and training corrects the network where its estimate falls below zero.
 
-The prior is the share of good ones among the documents labelled for training.
+The prior is estimated from positives and unlabelled text alone, so no document has to be
+labelled bad: a first network tells the two apart, and among the texts it finds most
+like the positives, unlabelled ones are as frequent as the good share lets them be.
 
 Training uses at most ``SAMPLE_ROWS`` good and as many unlabelled documents, picked by
 a hash of their id. Scoring reads every text in full.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAMPLE_ROWS = 12_000
+PRIOR_ROWS = 4_000
 THRESHOLD = 0.3
 FOLDS = 5
 HIDDEN = 24
@@ -66,9 +69,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 class QualityModel:
-    """A network with one hidden layer over standardised descriptions."""
+    """A network with one hidden layer over standardised descriptions.
 
-    def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 3):
+    Without a ``prior`` it tells positives from unlabelled text instead of good from bad.
+    """
+
+    def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float | None, seed: int = 3):
         every = np.vstack([good, unlabelled])
         self.mean, self.spread = every.mean(axis=0), every.std(axis=0) + 1e-3
         rng = np.random.default_rng(seed)
@@ -84,8 +90,9 @@ class QualityModel:
     def _scaled(self, rows: np.ndarray) -> np.ndarray:
         return np.clip((rows - self.mean) / self.spread, -8, 8)
 
-    def _fit(self, good: np.ndarray, unlabelled: np.ndarray, prior: float) -> None:
+    def _fit(self, good: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> None:
         """Full-batch Adam on the non-negative risk with logistic loss."""
+        contrast, prior = prior is None, prior or 0.0
         rows = np.vstack([good, unlabelled])
         is_good = np.arange(len(rows)) < len(good)
         first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
@@ -97,7 +104,9 @@ class QualityModel:
             bad_risk = as_bad[~is_good].mean() - prior * as_bad[is_good].mean()
             # Slope of the loss by margin: "bad" costs chance, "good" costs chance - 1.
             bad_slope = np.where(is_good, -prior * chance / len(good), chance / len(unlabelled))
-            if bad_risk >= 0:
+            if contrast:
+                slope = np.where(is_good, (chance - 1) / len(good), chance / len(unlabelled))
+            elif bad_risk >= 0:
                 slope = bad_slope + np.where(is_good, prior * (chance - 1) / len(good), 0)
             else:
                 slope = -bad_slope
@@ -117,6 +126,33 @@ class QualityModel:
         return 1 / (1 + np.exp(-(hidden @ self.weights[2] + self.weights[3])))
 
 
+def good_share(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled, from descriptions of both.
+
+    Networks score the texts that they weren't trained on, ``PRIOR_ROWS`` of each kind at most. Above
+    any score, the share of unlabelled texts over that of positives bounds the good share
+    from above. The tightest bound counts, chosen with regard to how many texts it rests
+    on, and less twice its standard error, because too high a share lets bad texts pass.
+    """
+    if len(good) < FOLDS or len(unlabelled) < FOLDS:
+        return 0.5
+    kinds = [rows[:: -(-len(rows) // PRIOR_ROWS)] for rows in (good, unlabelled)]
+    folds = [np.arange(len(rows)) % FOLDS for rows in kinds]
+    scores = [np.empty(len(rows)) for rows in kinds]
+    for fold in range(FOLDS):
+        model = QualityModel(*[rows[at != fold] for rows, at in zip(kinds, folds)], None)
+        for rows, at, score in zip(kinds, folds, scores):
+            score[at == fold] = model.score(rows[at == fold])
+    positives, others = map(np.sort, scores)
+    above = 1 - np.arange(len(positives)) / len(positives)
+    others_above = 1 - np.searchsorted(others, positives) / len(others)
+    doubt = np.sqrt(np.log(40) / 2 / len(positives)) + np.sqrt(np.log(40) / 2 / len(others))
+    best = np.argmin((others_above + doubt) / above)
+    bound = min(0.99, others_above[best] / above[best])
+    error = np.sqrt(bound * (1 - bound) * (1 / len(positives) + 1 / len(others)))
+    return float(max(0.01, bound - 2 * error))
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -138,7 +174,7 @@ def fit_quality(
         .agg((F.avg(quality) >= 0.5).alias("good"))
         .where("doc_id is not null")
     )
-    labelled, good = trusted.agg(F.count("*"), F.count_if("good")).first()
+    good = trusted.where("good").count()
     if not good:
         return None
     usable = docs.where(F.col(doc_id).isNotNull() & ~held_out(F.col(doc_id)))
@@ -155,7 +191,7 @@ def fit_quality(
     unlabelled = sample(texts.where(place < shares[1]))
     if not len(positives):
         return None
-    return QualityModel(positives, unlabelled, min(0.99, good / labelled))
+    return QualityModel(positives, unlabelled, good_share(positives, unlabelled))
 
 
 def quality_score(text: Column, model: QualityModel | None) -> Column:

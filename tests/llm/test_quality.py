@@ -25,6 +25,14 @@ def test_held_out_accuracy(tables):
     assert sum(r.predicted == r.quality for r in test) / len(test) > 0.95
 
 
+def test_only_good_documents_labelled(tables):
+    docs, labels = tables
+    rows = score_documents(docs, fit_quality(docs, labels.where("quality = 1"))).join(labels, "doc_id").where("held_out").collect()
+    for quality in (0, 1):
+        right = [r.predicted == quality for r in rows if r.quality == quality]
+        assert sum(right) > 0.9 * len(right)
+
+
 def test_held_out_labels_are_never_read(tables):
     docs, labels = tables
     spoiled = labels.withColumn("quality", F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, 1 - F.col("quality")).otherwise(F.col("quality")))
