@@ -10,10 +10,11 @@ The search works on distinct fingerprints, so exact copies never meet each other
 1. Each fingerprint gets a row of the pivot table: its Hamming distances to fixed
    reference fingerprints. By the triangle inequality two fingerprints within
    ``max_distance`` bits differ by no more than that in any coordinate.
-2. Candidate pairs come from an equi-join. The 64 bits are cut into
-   ``max_distance + 2`` bands; at most ``max_distance`` of them can differ, so
-   close fingerprints agree in some pair of bands. No pair within the distance is
-   missed.
+2. Candidate pairs come from an equi-join. The 64 bits are cut into bands, of which
+   at most ``max_distance`` can differ, so close fingerprints agree in all the others
+   and no pair within the distance is missed. More bands give longer keys, which
+   fewer distant fingerprints share, but more of them; the number follows the size
+   of the table (see :func:`band_count`).
 3. Pairs whose pivot coordinates differ by more than ``max_distance`` anywhere are
    discarded, and the rest are verified by counting differing bits.
 
@@ -26,6 +27,8 @@ for links between different leaders. The groups are the same as with all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -120,12 +123,24 @@ def pivot_distances(bits: Column, pivots: int) -> Column:
     return F.array(*[F.bit_count(bits.bitwiseXOR(F.xxhash64(F.lit(i)))).cast("tinyint") for i in range(pivots)])
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int, pivots: int) -> DataFrame:
+def band_count(fingerprints: int, max_distance: int) -> int:
+    """Number of bands that gives the fewest rows and candidate pairs for so many distinct fingerprints."""
+
+    def work(bands: int) -> float:
+        keys, key_bits = comb(bands, max_distance), 64 * (bands - max_distance) // bands
+        return keys * fingerprints * (1 + fingerprints / 2 ** (key_bits + 1))
+
+    return min(range(max_distance + 2, max_distance + 6), key=work)
+
+
+def fingerprint_links(distinct: DataFrame, max_distance: int, pivots: int, bands: int | None = None) -> DataFrame:
     """Links ``(src, dst)`` that connect all fingerprints within ``max_distance`` bits.
 
-    ``distinct`` holds ``bits`` and ``pivot_distances``, one row per fingerprint.
+    ``distinct`` holds ``bits`` and ``pivot_distances``, one row per fingerprint. The
+    groups are the same for any number of ``bands`` above ``max_distance``.
     """
-    banded = distinct.select("bits", "pivot_distances", F.explode(_band_pairs(F.col("bits"), max_distance)).alias("band"))
+    keys = _band_keys(F.col("bits"), bands or band_count(distinct.count(), max_distance), max_distance)
+    banded = distinct.select("bits", F.explode(keys).alias("band"))
     leaders = stored(banded.groupBy("band").agg(F.min("bits").alias("leader")), "leaders")
     near_leader = F.when(_differing_bits("bits", "leader") <= max_distance, F.col("leader"))
     # A fingerprint that is near none of its bands' leaders leads itself.
@@ -134,7 +149,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, pivots: int) -> Da
     members = stored(
         distinct.join(led, "bits")
         .select("bits", "leader", "pivot_distances")
-        .withColumn("band", F.explode(_band_pairs(F.col("bits"), max_distance))),
+        .withColumn("band", F.explode(keys)),
         "members",
     )
     # Bands whose members all have one leader hold nothing left to connect.
@@ -159,19 +174,18 @@ def _differing_bits(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def _band_pairs(bits: Column, max_distance: int) -> Column:
-    """Every pair of the fingerprint's bands as one number each: the pair's place and its bits."""
-    bands = max_distance + 2
+def _band_keys(bits: Column, bands: int, max_distance: int) -> Column:
+    """Every choice of all but ``max_distance`` bands as one number each: the choice's place and its bits."""
     edges = [64 * i // bands for i in range(bands + 1)]
+    widths = [high - low for low, high in zip(edges, edges[1:])]
     parts = [
-        F.shiftrightunsigned(bits, edges[i]).bitwiseAND(F.lit((1 << (edges[i + 1] - edges[i])) - 1).cast("long"))
-        for i in range(bands)
+        F.shiftrightunsigned(bits, low).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
+        for low, width in zip(edges, widths)
     ]
-    pairs = [(i, j) for i in range(bands) for j in range(i)]
-    width = max(edges[i + 1] - edges[i] for i in range(bands))
-    return F.array(
-        *[
-            F.lit(place << (2 * width)).cast("long").bitwiseOR(F.shiftleft(parts[i], width)).bitwiseOR(parts[j])
-            for place, (i, j) in enumerate(pairs)
-        ]
-    )
+    keys = []
+    for place, chosen in enumerate(combinations(range(bands), bands - max_distance)):
+        key = F.lit(place).cast("long")
+        for i in chosen:
+            key = F.shiftleft(key, widths[i]).bitwiseOR(parts[i])
+        keys.append(key)
+    return F.array(*keys)

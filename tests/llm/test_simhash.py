@@ -7,7 +7,7 @@ import xxhash
 
 from pyspark.sql import functions as F
 
-from kessler.llm.simhash import fingerprint_links, near_duplicates, pivot_distances
+from kessler.llm.simhash import band_count, fingerprint_links, near_duplicates, pivot_distances
 from kessler.operators.graph import component_roots
 
 
@@ -82,3 +82,30 @@ def test_links_without_a_near_leader(spark):
     roots = {x: x for x in signed} | {r.node: r.root for r in component_roots(links).collect()}
     assert roots[close[0]] == roots[close[1]]
     assert sum(root == roots[close[0]] for root in roots.values()) == 2
+
+
+def test_same_groups_for_any_number_of_bands(spark):
+    rng = random.Random(5)
+    bits = set()
+    for _ in range(150):  # made-up fingerprints in chains of up to 5 changed bits
+        x = rng.getrandbits(64)
+        for _ in range(rng.randrange(1, 6)):
+            bits.add(x)
+            for _ in range(rng.randrange(1, 6)):
+                x ^= 1 << rng.randrange(64)
+    bits = sorted(x - 2**64 if x >> 63 else x for x in bits)
+    group = {x: x for x in bits}
+    for i, x in enumerate(bits):
+        for y in bits[:i]:
+            if ((x ^ y) % 2**64).bit_count() <= 4 and group[x] != group[y]:
+                old, new = group[x], group[y]
+                group = {k: new if g == old else g for k, g in group.items()}
+    expected = {frozenset(x for x in bits if group[x] == g) for g in group.values()}
+    df = spark.createDataFrame([(x,) for x in bits], "bits long").withColumn("pivot_distances", pivot_distances(F.col("bits"), 16))
+    for bands in (6, 7, 9):
+        roots = {x: x for x in bits} | {r.node: r.root for r in component_roots(fingerprint_links(df, 4, 16, bands)).collect()}
+        assert {frozenset(x for x in bits if roots[x] == g) for g in roots.values()} == expected
+
+
+def test_keys_grow_with_the_table():
+    assert [band_count(n, 4) for n in (0, 10**5, 10**7, 10**9)] == [6, 6, 7, 8]
