@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -80,11 +81,19 @@ class TableStore:
         """Replace a table, stored in a folder for each value of ``by`` if that is given."""
         self._tables[name] = (df.schema.json(), self._written(name, df, by))
 
-    def replace_parts(self, name: str, df: DataFrame, by: str) -> None:
-        """Replace those parts of a table that ``df`` has rows for; other folders stay as they are."""
-        fields, folders = self._tables[name]
+    def parts(self, name: str) -> list[str]:
+        """The values that a table has a folder for, as text in order; none before its first write."""
+        return sorted(f.split("=")[-1] for f in self._tables.get(name, ("", []))[1])
+
+    def replace_parts(self, name: str, df: DataFrame, by: str, emptied: Iterable = ()) -> None:
+        """Replace those parts of a table that ``df`` has rows for; other folders stay as they are.
+
+        Parts for the values in ``emptied`` go even if ``df`` has no rows for them. A missing
+        table is created.
+        """
+        fields, folders = self._tables.get(name, (df.schema.json(), []))
         new = self._written(name, df, by)
-        replaced = {f.split("/")[1] for f in new}
+        replaced = {f.split("/")[1] for f in new} | {f"{by}={value}" for value in emptied}
         self._tables[name] = (fields, [f for f in folders if f.split("/")[1] not in replaced] + new)
 
     def commit(self, state: str | None = None) -> None:

@@ -8,10 +8,9 @@ leaves a table that equals the batch build over all input seen:
   each micro-batch merges into the epoch days it touches (``foreachBatch``);
 * the latest catalogue keeps the newest row per object in the streaming
   state store and upserts the keys each micro-batch changes;
-* the change log appends the days a micro-batch closes, seeded with each
-  object's newest stored state (recomputing only if a day closes late);
-* the daily population counts a day when a later day's row has arrived, and
-  again if rows of that day land late;
+* the change log and the daily population keep each object's last row per
+  day; a day counts once a later day's row has arrived, and again if rows of
+  that day land late;
 * payload ingest parses each micro-batch and skips payloads already written.
 """
 
@@ -30,7 +29,7 @@ from kessler.schemas import CATALOGUE_FIELDS, TRACKED_FIELDS
 from kessler.session import scratch_path
 from kessler.sources import payloads
 from kessler.sources.tables import path_exists, read_stored, stream_table, table_path
-from kessler.sources.versions import read_current, replace
+from kessler.sources.versions import TableStore, read_current, replace
 
 
 # Manoeuvre pairs span at most three days (of minute boundaries).
@@ -104,79 +103,63 @@ def stream_catalogue_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ change log
 
 
-def _store_batch_rows(batch: DataFrame, batch_id: int, columns: list[str], path: str) -> set:
-    """Keep a batch's catalogue rows by batch and UTC day; a replayed batch replaces its own. Returns its days."""
-    rows = batch.select(*columns).withColumns({"batch_id": F.lit(batch_id), "day": utc_date("snapshot_at")})
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "day")
-        .parquet(path)
+def _last_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each object's last row per UTC day. Taking the last of last rows gives the same, in any order."""
+    return (
+        rows.groupBy("norad_cat_id", utc_date("snapshot_at").alias("snapshot_date"))
+        .agg(F.max(F.struct("snapshot_at", *columns)).alias("last"))
+        .select("norad_cat_id", "snapshot_date", "last.*")
     )
-    if not path_exists(batch.sparkSession, f"{path}/batch_id={batch_id}"):
-        return set()
-    kept = batch.sparkSession.read.parquet(path).where(F.col("batch_id") == batch_id)
-    return {r[0] for r in kept.select("day").distinct().collect()}
 
 
-def _days_to_close(rows: DataFrame, batch_days: set, closed: set) -> tuple[list, dt.date]:
-    """Days before the newest one that this batch changed or that were never closed, and the newest."""
-    days = {r[0] for r in rows.select("day").distinct().collect()}
-    newest = max(days)
-    return sorted(d for d in days if d < newest and (d in batch_days or d not in closed)), newest
+def _merge_days(store: TableStore, batch: DataFrame, columns: list[str]) -> tuple[list[dt.date], dt.date | None]:
+    """Merge a batch into the stored table ``days``: each object's last row per UTC day.
+
+    Returns the closed days whose results may differ now, and the newest day, which is
+    still open. Only the batch's own days are read and written. Rows without a time are
+    left out.
+    """
+    fresh = _last_rows(batch.where(F.col("snapshot_at").isNotNull()), columns).checkpoint()
+    touched = {r[0] for r in fresh.select("snapshot_date").distinct().collect()}
+    open_before = {dt.date.fromisoformat(d) for d in store.parts("days")[-1:]}
+    if not touched:
+        return [], None
+    if open_before:
+        stored = store.read("days").where(F.col("snapshot_date").isin(list(touched)))
+        fresh = _last_rows(stored.unionByName(fresh), columns)
+    store.replace_parts("days", fresh, "snapshot_date")
+    newest = max(touched | open_before)
+    return sorted(d for d in touched | open_before if d < newest), newest
 
 
 def run_catalogue_changes_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
     """Close UTC days as later days arrive and keep the change log of closed days.
 
-    State lives in tables under ``root``: ``rows`` (catalogue rows by batch and
-    day), ``changes`` (by ``snapshot_date``) and ``daily`` (each object's attribute
-    hash per closed day). A day counts as closed once it is in ``daily``, which is
-    written last, so a batch that stopped halfway closes its days again.
-
-    When newly closed days all follow the days already closed, which is the usual
-    case, each object's first new day is compared with its newest stored hash and
-    only the new day partitions are written. A day that closes out of order makes
-    the log be recomputed from the daily hashes, so any arrival order gives the
-    batch result.
+    Read the log with ``TableStore(spark, root).read("changes")``. Beside it the store keeps
+    one row per object and day, not the catalogue rows themselves. The log is worked out
+    again from the earliest day that a batch closes or adds to; what came before is known
+    from the log. So days in order cost one day each, and a late day the days since then.
+    Both tables change together, and merging a batch twice changes nothing, so a stop at
+    any point does no harm.
     """
     stream = stream_table(spark, source, "satcat_snapshots", max_files)
-    rows_path, daily_path, changes_path = f"{root}/rows", f"{root}/daily", f"{root}/changes"
-    cols = ["norad_cat_id", "snapshot_at", *TRACKED_FIELDS]
 
     def close_days(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        batch_days = _store_batch_rows(batch, batch_id, cols, rows_path)
-        if not batch_days:
+        store = TableStore(batch.sparkSession, root)
+        changed, newest = _merge_days(store, batch, TRACKED_FIELDS)
+        if newest is None:
             return
-        rows = s.read.parquet(rows_path)
-        had = path_exists(s, daily_path)
-        closed = {r[0] for r in s.read.parquet(daily_path).select("snapshot_date").distinct().collect()} if had else set()
-        touched, _ = _days_to_close(rows, batch_days, closed)
-        if not touched:
-            return
-        daily = catalogue.daily_last(rows.where(F.col("day").isin(touched)), TRACKED_FIELDS).withColumn(
-            "attr_hash", catalogue.attr_hash(*TRACKED_FIELDS)
-        ).checkpoint()
-        if not closed or touched[0] > max(closed):
+        if changed:
+            day, first = F.col("snapshot_date"), changed[0]
             seed = None
-            if path_exists(s, changes_path):
-                before = s.read.parquet(changes_path).where(F.col("snapshot_date") < F.lit(touched[0]))
+            if store.exists("changes"):
+                before = store.read("changes").where(day < F.lit(first))
                 seed = before.groupBy("norad_cat_id").agg(F.max_by("attr_hash", "snapshot_date").alias("prev_hash"))
-            new = catalogue.keep_changes(daily.select(*catalogue.CHANGE_COLUMNS), seed).checkpoint()
-            incremental._overwrite_partitions(new, changes_path, "snapshot_date")
-        else:
-            others = s.read.parquet(daily_path).where(~F.col("snapshot_date").isin(touched))
-            hashed = others.select(*catalogue.CHANGE_COLUMNS).unionByName(daily.select(*catalogue.CHANGE_COLUMNS))
-            (
-                catalogue.keep_changes(hashed)
-                .checkpoint()
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy("snapshot_date")
-                .parquet(changes_path)
-            )
-        incremental._overwrite_partitions(daily, daily_path, "snapshot_date")
+            since = store.read("days").where((day >= F.lit(first)) & (day < F.lit(newest)))
+            log = catalogue.keep_changes(since.withColumn("attr_hash", catalogue.attr_hash(*TRACKED_FIELDS)), seed)
+            again = [d for d in store.parts("days") if str(first) <= d]
+            store.replace_parts("changes", log, "snapshot_date", emptied=again)
+        store.commit()
 
     _run(stream.writeStream.foreachBatch(close_days), checkpoint)
 
@@ -185,35 +168,31 @@ def stream_catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue change log kept from the catalogue table read as a stream."""
     root = scratch_path(spark, "stream-catalogue-changes")
     run_catalogue_changes_stream(spark, table_path(tables_dir, "satcat_snapshots"), root, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/changes").select(*catalogue.CHANGE_COLUMNS)
+    return TableStore(spark, root).read("changes").select(*catalogue.CHANGE_COLUMNS)
 
 
 # ------------------------------------------------------------------ population
 
 
-def run_daily_population_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
+def run_daily_population_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
     """Count each UTC day's objects in orbit once a later day has arrived.
 
-    Catalogue rows are kept by batch and day in ``<table>_rows``. A batch counts the
-    days that it closes, and counts anew a closed day that it brings late rows for,
-    replacing that day's partition; so days may land in any order.
+    Read the counts with ``TableStore(spark, root).read("population")``. A batch counts the
+    days that it closes, and counts anew a closed day that it brings late rows for, from
+    the stored last row per object and day; so days may land in any order.
     """
     stream = stream_table(spark, source, "satcat_snapshots", max_files)
-    rows_path = f"{table.rstrip('/')}_rows"
-    cols = ["norad_cat_id", "snapshot_at", "object_type", "decay_date", "perigee_km", "apogee_km", "period_min"]
+    columns = ["object_type", "decay_date", "perigee_km", "apogee_km", "period_min"]
 
     def count_days(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        batch_days = _store_batch_rows(batch, batch_id, cols, rows_path)
-        if not batch_days:
+        store = TableStore(batch.sparkSession, root)
+        changed, newest = _merge_days(store, batch, columns)
+        if newest is None:
             return
-        rows = s.read.parquet(rows_path)
-        had = path_exists(s, table)
-        counted = {r[0] for r in s.read.parquet(table).select("snapshot_date").distinct().collect()} if had else set()
-        touched, newest = _days_to_close(rows, batch_days, counted)
-        if touched:
-            days = rows.where(F.col("day").isin(touched)).withColumn("snapshot_date", F.col("day"))
-            incremental._overwrite_partitions(marts.build_orbit_population(days, newest), table, "snapshot_date")
+        if changed:
+            days = store.read("days").where(F.col("snapshot_date").isin(changed))
+            store.replace_parts("population", marts.build_orbit_population(days, newest), "snapshot_date", emptied=changed)
+        store.commit()
 
     _run(stream.writeStream.foreachBatch(count_days), checkpoint)
 
@@ -221,8 +200,8 @@ def run_daily_population_stream(spark: SparkSession, source: str, table: str, ch
 def stream_daily_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily population appended by a stream as each UTC day closes."""
     root = scratch_path(spark, "stream-daily-population")
-    run_daily_population_stream(spark, table_path(tables_dir, "satcat_snapshots"), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select("snapshot_date", "object_type", "orbit_regime", "objects")
+    run_daily_population_stream(spark, table_path(tables_dir, "satcat_snapshots"), root, f"{root}/checkpoint")
+    return TableStore(spark, root).read("population").select("snapshot_date", "object_type", "orbit_regime", "objects")
 
 
 # -------------------------------------------------------------- payload ingest

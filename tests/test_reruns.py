@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kessler.operators import catalogue, marts
-from kessler.plans import incremental, ingest, refresh, warehouse
+from kessler.plans import ingest, refresh, warehouse
 from kessler.sources import payloads
 from kessler.sources.tables import read_table
+from kessler.sources.versions import TableStore
 from kessler.streaming import jobs
 from tests.oracle import spark_rows
 from tests.test_streaming import _land, _split
@@ -84,31 +85,38 @@ def test_population_of_a_day_that_lands_late(spark, odd_dir, scratch_dir):
         jobs.run_daily_population_stream(spark, f"{scratch_dir}/in", table, ck, max_files=1)
     satcat = read_table(spark, odd_dir, "satcat_snapshots")
     newest = satcat.agg(F.max("snapshot_at")).first()[0].date()
-    _same(spark.read.parquet(table).select("snapshot_date", "object_type", "orbit_regime", "objects"), marts.build_orbit_population(satcat, newest))
+    _same(TableStore(spark, table).read("population").select("snapshot_date", "object_type", "orbit_regime", "objects"), marts.build_orbit_population(satcat, newest))
 
 
-@pytest.mark.parametrize("stop_at", ["changes", "daily"])
+@pytest.mark.parametrize("stop_at", ["days", "changes", "commit"])
 def test_change_log_after_a_stop_between_writes(spark, odd_dir, scratch_dir, monkeypatch, stop_at):
     files = _split(odd_dir, "satcat_snapshots", f"{scratch_dir}/in", 4, "snapshot_at")
     _land(files[:1])
     run = lambda: jobs.run_catalogue_changes_stream(spark, f"{scratch_dir}/in", scratch_dir, f"{scratch_dir}/ck", max_files=1)
     run()
     _land(files[1:])
-    write = incremental._overwrite_partitions
 
-    def stop(df, path, partition):
-        if path.endswith(stop_at):
-            raise RuntimeError("stopped")
-        write(df, path, partition)
-
-    monkeypatch.setattr(incremental, "_overwrite_partitions", stop)
-    with pytest.raises(Exception, match="stopped"):
-        run()
-    monkeypatch.setattr(incremental, "_overwrite_partitions", write)
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    def write_until_stop(self, name, *args, **kwargs):
+        write(self, name, *args, **kwargs)
+        if name == stop_at:
+            stop()
+
+    write = TableStore.replace_parts
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "replace_parts", write_until_stop)
+        if stop_at == "commit":
+            m.setattr(TableStore, "commit", stop)
+        before = TableStore(spark, scratch_dir).read("days").count()
+        with pytest.raises(Exception, match="stopped"):
+            run()
+        assert TableStore(spark, scratch_dir).read("days").count() == before
     run()
     satcat = read_table(spark, odd_dir, "satcat_snapshots")
     newest = satcat.agg(F.max("snapshot_at")).first()[0].date()
-    _same(spark.read.parquet(f"{scratch_dir}/changes").select(*catalogue.CHANGE_COLUMNS), catalogue.build_catalogue_changes(satcat, newest))
+    _same(TableStore(spark, scratch_dir).read("changes").select(*catalogue.CHANGE_COLUMNS), catalogue.build_catalogue_changes(satcat, newest))
 
 
 @pytest.mark.parametrize("job, scans", [(warehouse.reentries, 0), (warehouse.owners_in_orbit, 0), (warehouse.object_dimension, 1)])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kessler.operators import catalogue, elements, marts
 from kessler.plans import ingest
-from kessler.schemas import GP_SNAPSHOTS
+from kessler.schemas import GP_SNAPSHOTS, SATCAT_SNAPSHOTS
 from kessler.sources.tables import read_table
+from kessler.sources.versions import TableStore
 from kessler.streaming import jobs
 from tests.oracle import spark_rows
 
@@ -69,7 +70,7 @@ def test_catalogue_changes_stream_days_out_of_order(spark, odd_dir, scratch_dir)
     satcat = read_table(spark, odd_dir, "satcat_snapshots")
     newest_day = satcat.agg(F.max("snapshot_at")).first()[0].date()
     _same(
-        spark.read.parquet(scratch_dir + "/changes").select(*catalogue.CHANGE_COLUMNS),
+        TableStore(spark, scratch_dir).read("changes").select(*catalogue.CHANGE_COLUMNS),
         catalogue.build_catalogue_changes(satcat, newest_day),
     )
 
@@ -83,7 +84,7 @@ def test_daily_population_stream_in_day_order(spark, odd_dir, scratch_dir):
     jobs.run_daily_population_stream(spark, scratch_dir + "/in", table, ck, max_files=1)
     satcat = read_table(spark, odd_dir, "satcat_snapshots")
     newest_day = satcat.agg(F.max("snapshot_at")).first()[0].date()
-    got = spark.read.parquet(table).select("snapshot_date", "object_type", "orbit_regime", "objects")
+    got = TableStore(spark, table).read("population").select("snapshot_date", "object_type", "orbit_regime", "objects")
     _same(got, marts.build_orbit_population(satcat, newest_day))
 
 
@@ -158,7 +159,7 @@ def test_catalogue_changes_stream_in_day_order(spark, odd_dir, scratch_dir):
     satcat = read_table(spark, odd_dir, "satcat_snapshots")
     newest_day = satcat.agg(F.max("snapshot_at")).first()[0].date()
     _same(
-        spark.read.parquet(scratch_dir + "/changes").select(*catalogue.CHANGE_COLUMNS),
+        TableStore(spark, scratch_dir).read("changes").select(*catalogue.CHANGE_COLUMNS),
         catalogue.build_catalogue_changes(satcat, newest_day),
     )
 
@@ -174,3 +175,22 @@ def test_manoeuvre_alert_stream_with_late_sets_in_odd_rows(spark, odd_dir, scrat
     jobs.run_manoeuvre_alert_stream(spark, scratch_dir + "/in", scratch_dir, ck, max_files=1)
     want = elements.detect_manoeuvres(elements.build_element_sets(read_table(spark, odd_dir, "gp_snapshots")))
     _same(jobs.read_current(spark, scratch_dir + "/alerts").select(*elements.MANOEUVRE_COLUMNS), want)
+
+
+def test_late_day_takes_back_the_change_after_it(spark, sf_small, scratch_dir):
+    # Made-up catalogue rows of one object: its status turns on day 3, and day 2, which lands late, has the new status already.
+    row = read_table(spark, sf_small, "satcat_snapshots").first()
+    start = dt.datetime(2026, 10, 1, 2, tzinfo=dt.timezone.utc)
+
+    def log_days(*days_and_status):
+        made = [
+            row.asDict() | {"snapshot_at": start + dt.timedelta(days=d), "snapshot_date": (start + dt.timedelta(days=d)).date(), "ops_status_code": s}
+            for d, s in days_and_status
+        ]
+        spark.createDataFrame(made, SATCAT_SNAPSHOTS).coalesce(1).write.mode("append").parquet(scratch_dir + "/in")
+        jobs.run_catalogue_changes_stream(spark, scratch_dir + "/in", scratch_dir, scratch_dir + "/ck")
+        return sorted((r.snapshot_date.day, r.ops_status_code) for r in TableStore(spark, scratch_dir).read("changes").collect())
+
+    assert log_days((0, "+"), (2, "-"), (4, "-")) == [(1, "+"), (3, "-")]
+    assert log_days((1, "-")) == [(1, "+"), (2, "-")]
+    assert TableStore(spark, scratch_dir).read("days").count() == 4
