@@ -95,11 +95,23 @@ PAYLOADS = T.StructType(
     ]
 )
 
+SCREENING_HISTORY = T.StructType(
+    [
+        T.StructField("norad_a", T.LongType()),
+        T.StructField("norad_b", T.LongType()),
+        T.StructField("screened_at", T.TimestampType()),
+        T.StructField("tca", T.TimestampType()),
+        T.StructField("miss_km", T.DoubleType()),
+        T.StructField("relative_speed_kms", T.DoubleType()),
+    ]
+)
+
 TABLES = {
     "gp_snapshots": GP_SNAPSHOTS,
     "satcat_snapshots": SATCAT_SNAPSHOTS,
     "state_vectors": STATE_VECTORS,
     "payloads": PAYLOADS,
+    "screening_history": SCREENING_HISTORY,
 }
 
 # Catalogue attributes whose changes make a new history version.
