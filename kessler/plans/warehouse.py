@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kessler.operators import breakups, catalogue, elements, graph, ground, low_orbit, marts
+from kessler.operators import breakups, catalogue, elements, graph, ground, low_orbit, marts, object_types
 from kessler.session import stored
 from kessler.sources.tables import TableSet
 
@@ -72,6 +72,11 @@ def object_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.build_object_dimension(catalogue_latest(spark, tables_dir), latest)
 
 
+def probable_object_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each tracked object in orbit is a payload, debris or a rocket body, judged from its orbit."""
+    return object_types.predict_types(object_dimension(spark, tables_dir), _tables(spark, tables_dir).gp_snapshots)
+
+
 def catalogued_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue columns of the object dimension, without reading element sets."""
     return marts.catalogued_objects(catalogue_latest(spark, tables_dir))
