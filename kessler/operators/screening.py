@@ -19,6 +19,8 @@ join with adaptive skew splitting for crowded cubes; no Cartesian product is for
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,15 +174,15 @@ def _level_top(level: int) -> float:
     return SLOWEST_LEVEL_KMS * 2.0**level
 
 
-def _looks(counts: dict[int, int], half_step: float, threshold_km: float) -> dict[int, list[tuple[int, float]]]:
+def _looks(counts: dict[int, int], half_step: float, threshold_km: float, radius_km: float = math.inf) -> dict[int, list[tuple[int, float]]]:
     """For each speed level the levels that its states look into, with the side of their cubes.
 
     Of two levels, the one whose states would look into fewer cubes altogether does it.
     """
-    side = {level: CUBE_FACTOR * (threshold_km + 2 * _level_top(level) * half_step) for level in counts}
+    side = {level: CUBE_FACTOR * min(threshold_km + 2 * _level_top(level) * half_step, radius_km) for level in counts}
 
     def cubes(own: int, other: int) -> float:
-        reach = threshold_km + (_level_top(own) + _level_top(other)) * half_step
+        reach = min(threshold_km + (_level_top(own) + _level_top(other)) * half_step, radius_km)
         return counts[own] * (1 + 2 * reach / side[other]) ** 3
 
     looks = {level: [(level, side[level])] for level in counts}
@@ -192,8 +194,10 @@ def _looks(counts: dict[int, int], half_step: float, threshold_km: float) -> dic
     return looks
 
 
-def approaching_pairs(states: DataFrame, step_s: float = STEP_S, threshold_km: float = THRESHOLD_KM) -> DataFrame:
-    """All pairs that can pass within the threshold half a step from each instant, at any speed.
+def approaching_pairs(
+    states: DataFrame, step_s: float = STEP_S, threshold_km: float = THRESHOLD_KM, radius_km: float = math.inf
+) -> DataFrame:
+    """All pairs within ``radius_km`` that can pass within the threshold half a step from each instant, at any speed.
 
     Same columns as :func:`candidate_pairs`. ``states`` is read three times, so it should be
     a stored table. A state without a finite velocity has no closest approach and is left out.
@@ -203,7 +207,7 @@ def approaching_pairs(states: DataFrame, step_s: float = STEP_S, threshold_km: f
     moving = states.select("norad_cat_id", "step", "t", *_STATE, speed.alias("speed")).where(_finite("speed"))
     level = F.greatest(F.lit(0), F.ceil(F.log2(F.col("speed") / SLOWEST_LEVEL_KMS))).cast("int")
     levelled = moving.withColumn("level", F.coalesce(level, F.lit(0)))
-    looks = _looks({r.level: r.n for r in levelled.groupBy("level").agg(F.count("*").alias("n")).collect()}, half, threshold_km)
+    looks = _looks({r.level: r.n for r in levelled.groupBy("level").agg(F.count("*").alias("n")).collect()}, half, threshold_km, radius_km)
     # One row for each speed level, of which there are a handful.
     side, targets = F.lit(None).cast("double"), F.lit(None)
     for own, found in looks.items():
@@ -212,10 +216,11 @@ def approaching_pairs(states: DataFrame, step_s: float = STEP_S, threshold_km: f
         targets = F.when(F.col("level") == own, F.array(*into)).otherwise(targets)
     if not looks:
         return candidate_pairs(states, threshold_km)
-    reach = (F.lit(threshold_km) + (F.col("speed") + F.col("target.top")) * half) * (1.0 + 1e-9)
+    reach = F.least(F.lit(threshold_km) + (F.col("speed") + F.col("target.top")) * half, F.lit(radius_km)) * (1.0 + 1e-9)
     looking = levelled.withColumn("target", F.explode(targets)).withColumn("reach", reach)
     meeting = F.lit(threshold_km) + F.sqrt(_squared(_STATE[3:])) * half
-    return _meet(_at_home(levelled.withColumn("side", side)), _looking(looking), _squared(_AXES) <= meeting * meeting * (1.0 + 1e-9))
+    near = (_squared(_AXES) <= F.lit(radius_km * radius_km)) & (_squared(_AXES) <= meeting * meeting * (1.0 + 1e-9))
+    return _meet(_at_home(levelled.withColumn("side", side)), _looking(looking), near)
 
 
 def _relative(pairs: DataFrame) -> DataFrame:
@@ -266,9 +271,13 @@ def refine_closest_approach(
     speed_bound_kms: float = SPEED_BOUND_KMS,
     block_steps: int = BLOCK_STEPS,
 ) -> DataFrame:
-    """Hits per step among the pairs of :func:`find_candidate_pairs`, co-moving pairs included."""
+    """Hits per step among the pairs of :func:`find_candidate_pairs`, co-moving pairs included.
+
+    Most of those pairs are too slow to meet in half a step, so only the others are looked at.
+    """
     radius = search_radius_km(threshold_km, step_s, speed_bound_kms)
-    return refine(candidate_pairs(usable_states(states, block_steps), radius), step_s, threshold_km)
+    usable = stored(usable_states(states, block_steps).select("norad_cat_id", "step", "t", *_STATE), "usable-states")
+    return refine(approaching_pairs(usable, step_s, threshold_km, radius), step_s, threshold_km)
 
 
 def close_hits(

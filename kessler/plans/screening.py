@@ -38,7 +38,9 @@ def refine_closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_moving_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs moving together, excluded from approach results."""
-    return screening.co_moving_pairs(refine_closest_approach(spark, tables_dir))
+    # Partners that drift apart this slowly are within the threshold at every step, or nearly.
+    hits = screening.refine_closest_approach(_states(spark, tables_dir), speed_bound_kms=screening.CO_MOVING_KMS)
+    return screening.co_moving_pairs(hits)
 
 
 def screen_state_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

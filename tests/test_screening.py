@@ -172,3 +172,24 @@ def test_rare_speeds_look_into_common_grids():
     looks = screening._looks({0: 10, 1: 100_000, 2: 5}, 10.0, 5.0)
     assert [level for level, _ in looks[1]] == [1]
     assert {level for level, _ in looks[0]} >= {0, 1} and {level for level, _ in looks[2]} >= {1, 2}
+
+
+def test_co_moving_search_looks_only_as_far_as_slow_pairs_can_be(spark, scratch_dir, monkeypatch):
+    rows = [
+        # Made-up states: 1 and 2 drift together from beyond the threshold, 3 stays near them, 4 crosses fast.
+        _state(1, 0, [7000.0, 0.0, 0.0], [0.0, 7.5, 0.0]),
+        _state(2, 0, [7005.05, 0.0, 0.0], [-0.009, 7.5, 0.0]),
+        _state(3, 0, [7000.0, 90.0, 0.0], [0.0, 7.5, 0.0]),
+        _state(4, 0, [7000.0, 0.0, 50.0], [0.0, 7.5, -7.0]),
+    ]
+    spark.createDataFrame(rows, STATE_VECTORS).write.parquet(f"{scratch_dir}/state_vectors.parquet")
+    compared = []
+
+    def counted(pairs, *args, refine=screening.refine):
+        compared.append(pairs.count())
+        return refine(pairs, *args)
+
+    monkeypatch.setattr(screening, "refine", counted)
+    assert [(r["norad_a"], r["norad_b"]) for r in jobs.co_moving_pairs(spark, scratch_dir).collect()] == [(1, 2)]
+    assert {(r["norad_a"], r["norad_b"]) for r in jobs.refine_closest_approach(spark, scratch_dir).collect()} == {(1, 2), (1, 4), (2, 4)}
+    assert compared == [1, 3]
