@@ -93,7 +93,11 @@ def pair_key() -> F.Column:
 
 
 def unique_combinations(checks: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
-    """Key combinations occurring more than once; null equals null."""
+    """Key combinations occurring more than once; null equals null.
+
+    Nearly all keys differ, so hash tables would hold every one of them, twice over. With a
+    text among its results, Spark aggregates sorted rows instead and holds one key at a time.
+    """
 
     def text(c: str) -> F.Column:
         return F.coalesce(F.col(c).cast("string"), F.lit("null"))
@@ -101,10 +105,10 @@ def unique_combinations(checks: list[tuple[str, DataFrame, list[str]]]) -> DataF
     return _union(
         [
             df.groupBy(*cols)
-            .agg(F.count("*").alias("occurrences"))
+            .agg(F.count("*").alias("occurrences"), F.min(F.lit(name)).alias("table_name"))
             .where(F.col("occurrences") > 1)
             .select(
-                F.lit(name).alias("table_name"),
+                "table_name",
                 F.lit(",".join(cols)).alias("key_columns"),
                 F.concat_ws("|", *[text(c) for c in cols]).alias("key_value"),
                 "occurrences",

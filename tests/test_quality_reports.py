@@ -147,3 +147,11 @@ def test_checks_of_single_rows_share_one_scan(spark, sf_small, scratch_dir):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     # Eight checks look at single rows, and one compares rows.
     assert len(found) == 10 and plan.count("Relation [") == 2
+
+
+def test_repeated_keys_are_found_without_hash_tables_of_all_keys(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, None)], "k long, v string")
+    found = quality.unique_combinations([("t", df, ["k"]), ("t", df.distinct(), ["k", "v"])])
+    assert {tuple(r) for r in found.collect()} == {("t", "k", "1", 2), ("t", "k", "null", 2)}
+    counted = quality.unique_combinations([("t", df, ["k"])])
+    assert "HashAggregate" not in counted._jdf.queryExecution().executedPlan().toString()
